@@ -1,0 +1,17 @@
+-- The ten premium and tier KPIs per channel, team and month of 2015 and 2016.
+WITH agent_totals AS (
+    SELECT channel, branch, aracde, partnum, teamnum, mon, sum(gmbf) AS gmbf, sum(bzbf) AS bzbf
+    FROM ${reported_entries}
+    GROUP BY channel, branch, aracde, partnum, teamnum, mon, agntnum
+), kpis (kpi_name, lowest) AS (
+    VALUES ('规模保费', -10000000), ('标准保费', -10000000), ('活动人力', 0), ('千P人力', 1000),
+           ('3千P人力', 3000), ('1万P人力', 10000), ('2万P人力', 20000), ('3万P人力', 30000),
+           ('5万P人力', 50000), ('10万P人力', 100000)
+)
+SELECT channel, branch, aracde, partnum, teamnum, kpi_name, mon,
+       sum(CASE WHEN bzbf NOT BETWEEN lowest AND 10000000 THEN 0
+                WHEN kpi_name = '规模保费' THEN gmbf
+                WHEN kpi_name = '标准保费' THEN bzbf
+                ELSE 1 END) AS figure
+FROM agent_totals, kpis
+GROUP BY ALL

@@ -1,0 +1,19 @@
+"""The part of the ledger that the sales reports cover."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldtally.operators.production import monthly_entries
+from fieldtally.periods import history_months
+from fieldtally.sources.tables import Source, scan_table
+
+
+def reported_entries(spark: SparkSession, source: Source, run_time: datetime) -> DataFrame:
+    """The entries of the reported channels since January of last year, with their ``mon``."""
+    return monthly_entries(scan_table(spark, source, "premium_entries"), history_months(run_time))
+
+
+def agent_entries(spark: SparkSession, source: Source, run_time: datetime) -> DataFrame:
+    """Those of the reported entries that name their seller."""
+    return reported_entries(spark, source, run_time).where("agntnum IS NOT NULL")
