@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.sources.scratch import materialize, materialize_counting
+from fieldtally.sources.scratch import materialize
 
 # Baskets up to this size are paired directly; larger ones are cut into tiles of this size.
 TILE_ITEMS = 128
@@ -18,8 +18,8 @@ def repeated_pairs(contents: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
     one basket that a pair may be short of is then looked up.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large, large_count = materialize_counting(sizes.where(F.col("size") > tile_items))
-    if not large_count:
+    large = materialize(sizes.where(F.col("size") > tile_items))
+    if large.isEmpty():
         return _count_pairs(_pairs(contents)).where("together >= 2")
 
     in_small = contents.join(large, "basket", "anti")

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 # Summaries are merged in this many groups first, so that no task receives all of them.
 _MERGE_GROUPS = 256
-# A summary of n counters overstates a count by less than 3.5 / n of all rows.
+# A summary of n counters is off by less than 3.5 / n of all rows.
 _COUNTERS_PER_HIT = 10
+# Keys are listed from a little below the threshold, so that none is lost right at it.
+_LISTED_FROM = 0.9
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """The text ``keys`` that make up at least ``share`` of the ``total`` number of rows.
 
-    ``occurrences`` is never too low, so no such key is missed. It is too high by less than half
-    of ``share`` of the total, so a key slightly below the threshold may be listed.
+    No such key is missed. ``occurrences`` may be off by up to half of ``share`` of the total, so
+    a key with at least half of that share may be listed as well.
     """
     most_hits = math.ceil(1 / share)
     counters = most_hits * _COUNTERS_PER_HIT
@@ -24,11 +26,13 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFra
         rows.select(F.to_json(F.array(*keys)).alias("key"), F.spark_partition_id().alias("part"))
         .groupBy(F.col("part") % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(key, {counters}) AS top"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(top, {counters}) AS top", "sum(n) AS total")
+        # Spark fails on combining no summaries at all; with a key, empty input has no group.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(top, {counters}) AS top"), F.sum("n").alias("total"))
     )
     return (
         summary.selectExpr(f"inline(approx_top_k_estimate(top, {2 * most_hits}))", "total")
-        .where(f"count >= {share:.12f} * total")
+        .where(f"count >= {share * _LISTED_FROM:.12f} * total")
         .selectExpr("from_json(item, 'array<string>') AS key", "count AS occurrences", "total")
         .selectExpr(*(f"key[{n}] AS {name}" for n, name in enumerate(keys)), "occurrences", "total")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.sources.scratch import materialize, materialize_counting
+from fieldtally.sources.scratch import materialize
 
 # The extra node through which PageRank spreads score evenly. No real node has an empty id.
 _POOL = ""
@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pass, whatever its diameter, and a node of any degree costs only an aggregation.
     """
     merges = []
-    edges, remaining = materialize_counting(_undirected(edges))
-    while remaining or not merges:
+    edges = materialize(_undirected(edges))
+    while not merges or not edges.isEmpty():
         merge = materialize(_merge_targets(edges, salt=len(merges)))
         merges.append(merge)
         contracted = (
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merge.toDF("dst", "new_dst"), "dst")
             .selectExpr("new_src AS src", "new_dst AS dst")
         )
-        edges, remaining = materialize_counting(_undirected(contracted))
+        edges = materialize(_undirected(contracted))
 
     # Going from the last and smallest merge back to the first joins the full node list only once.
     labels = merges.pop()
@@ -66,11 +66,12 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     apart, which makes an iteration one join and one aggregation, with nothing collected in between.
     """
     links = materialize(links)
-    nodes, node_count = materialize_counting(
+    nodes = materialize(
         links.selectExpr("stack(2, dst, weight, 0L, src, 0L, weight) AS (node, inward, outward)")
         .groupBy("node")
         .agg(F.sum("inward").alias("in_weight"), F.sum("outward").alias("out_weight"))
     )
+    node_count = nodes.count()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.sources.scratch import materialize, materialize_counting
+from fieldtally.sources.scratch import materialize
 
 _HOPS = 4
 
@@ -26,8 +26,8 @@ def chain_roots(links: DataFrame) -> DataFrame:
             "parent IS NULL AS rooted",
         )
     )
-    reach, deepest_found = 1, True
-    while deepest_found:
+    reach, finished = 1, False
+    while not finished:
         reach *= _HOPS
         onward = state.toDF("ahead", "further", "more_steps", "ends")
         walkers = state.where("NOT rooted")
@@ -35,10 +35,9 @@ def chain_roots(links: DataFrame) -> DataFrame:
             walkers = walkers.join(onward, "ahead").selectExpr(
                 "node", "further AS ahead", "steps + more_steps AS steps", "ends AS rooted"
             )
+        state = materialize(state.where("rooted").union(walkers))
         # All depths below ``reach`` are known now. If the last has no node, no deeper one has.
-        state, deepest_found = materialize_counting(
-            state.where("rooted").union(walkers), F.expr(f"rooted AND steps = {reach - 1}")
-        )
+        finished = state.where(f"rooted AND steps = {reach - 1}").isEmpty()
     return state.selectExpr(
         "node", "IF(rooted, ahead, NULL) AS root", "IF(rooted, steps, NULL) AS depth"
     )
@@ -64,7 +63,8 @@ def downline_totals(links: DataFrame, values: Sequence[str]) -> DataFrame:
     on_loops = links.join(subtrees.where("on_loop"), "node", "semi").selectExpr(
         "node", "parent", *(f"{value} AS own_{value}" for value in values)
     )
-    loops, loop_nodes = materialize_counting(on_loops.join(below, "node", "left").fillna(0))
+    loops = materialize(on_loops.join(below, "node", "left").fillna(0))
+    loop_nodes = loops.count()
     if not loop_nodes:
         return below
     in_trees = below.join(loops, "node", "anti")
@@ -78,14 +78,14 @@ def _subtree_totals(links: DataFrame, values: Sequence[str]) -> DataFrame:
     nodes one, two and three times that far above.
     """
     state = links.selectExpr("node", "parent", "parent AS ahead", "0L AS height", *values)
-    reach, tallest_found = 1, True
-    while tallest_found:
+    reach, finished = 1, False
+    while not finished:
         paths = state.withColumnRenamed("ahead", "hop_1")
         for hop in range(1, _HOPS):
             onward = state.selectExpr(f"node AS hop_{hop}", f"ahead AS hop_{hop + 1}").dropna()
             paths = paths.join(onward, f"hop_{hop}", "left")
         receivers = F.array("node", *(f"hop_{hop}" for hop in range(1, _HOPS)))
-        gathered = (
+        state = materialize(
             paths.select("*", F.posexplode(receivers).alias("hop", "receiver"))
             .where("receiver IS NOT NULL")
             .groupBy(F.col("receiver").alias("node"))
@@ -98,7 +98,7 @@ def _subtree_totals(links: DataFrame, values: Sequence[str]) -> DataFrame:
         )
         reach *= _HOPS
         # Heights stop at reach - 1. If no node is just below that, only loops have got there.
-        state, tallest_found = materialize_counting(gathered, F.col("height") == reach - 2)
+        finished = state.where(F.col("height") == reach - 2).isEmpty()
     return state.withColumn("on_loop", F.col("height") == reach - 1)
 
 
@@ -114,8 +114,8 @@ def _loop_totals(loops: DataFrame, loop_nodes: int, values: Sequence[str]) -> Da
         .join(parents, "parent")
         .selectExpr("node", "parent AS ahead", "parent AS loop_id", "surplus")
     )
-    reach, renamed = 1, True
-    while renamed and reach < loop_nodes:
+    reach, finished = 1, False
+    while not finished:
         onward = state.toDF("ahead", "further", "further_id", "further_surplus")
         walkers = state.selectExpr("*", "loop_id AS former_id")
         for hop in range(1, _HOPS):
@@ -127,8 +127,9 @@ def _loop_totals(loops: DataFrame, loop_nodes: int, values: Sequence[str]) -> Da
                 "former_id",
             )
         reach *= _HOPS
-        state, renamed = materialize_counting(walkers, F.expr("loop_id != former_id"))
-        state = state.drop("former_id")
+        walkers = materialize(walkers)
+        finished = reach >= loop_nodes or walkers.where("loop_id != former_id").isEmpty()
+        state = walkers.drop("former_id")
 
     members = loops.join(state, "node")
     whole = members.groupBy("loop_id").agg(

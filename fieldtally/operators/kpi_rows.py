@@ -26,7 +26,7 @@ from fieldtally.config import (
 from fieldtally.functions.amounts import AMOUNT
 from fieldtally.functions.dates import in_periods
 from fieldtally.functions.literals import local_time, quoted
-from fieldtally.periods import is_day
+from fieldtally.periods import is_day, with_prior_year
 from fieldtally.sources.schemas import KPI_ROWS
 
 
@@ -55,6 +55,20 @@ def periods_of(slices: Iterable[Slice]) -> list[int]:
     return sorted({piece.kpi_mon for piece in slices})
 
 
+def touched_slices(sales: DataFrame, periods: Iterable[int], kpis: Sequence[Kpi]) -> list[Slice]:
+    """The slices of ``periods`` that ``sales`` count for, directly or as the year before.
+
+    ``sales`` have a reported ``channel`` and a ``period`` of those years, so few pairs come back.
+    """
+    pairs = sales.select("channel", "period").distinct().collect()
+    sold = {(CATEGORIES[channel], period) for channel, period in pairs}
+    return [
+        piece
+        for piece in kpi_grid(periods, kpis)
+        if any((piece.category, period) in sold for period in with_prior_year([piece.kpi_mon]))
+    ]
+
+
 def in_slices(slices: Iterable[Slice]) -> Column:
     """Whether a row is in one of ``slices``. KPIs with the same periods share one test."""
     periods = defaultdict(set)

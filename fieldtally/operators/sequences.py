@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_number
-from fieldtally.sources.scratch import materialize, materialize_counting
+from fieldtally.sources.scratch import materialize
 
 # The largest group that is sorted by a single task.
 MAX_WINDOW_ROWS = 500_000
@@ -50,7 +50,7 @@ def running_sums(
     block: Column,
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """For each of ``values``, add its sum so far and its sum over the whole group.
+    """For each of ``values``, never null, add its sum so far and its sum over the whole group.
 
     They are named ``<name>_so_far`` and ``<name>_overall``; rows that tie in ``order`` share them.
     A group of more than ``max_window_rows`` is cut into blocks that are summed side by side.
@@ -58,8 +58,8 @@ def running_sums(
     """
     group = F.struct(*keys)
     sizes = rows.groupBy(*keys).count().where(F.col("count") > max_window_rows)
-    large, large_count = materialize_counting(sizes.select(group.alias("_group")))
-    if not large_count:
+    large = materialize(sizes.select(group.alias("_group")))
+    if large.isEmpty():
         return _summed_by_window(rows, keys, order, values)
 
     keyed = rows.withColumn("_group", group)
@@ -104,13 +104,11 @@ def _summed_by_block(
         )
     )
     within_block = Window.partitionBy("_group", "_block").orderBy("_step")
+    so_far = {n: F.zeroifnull(f"{n}_before") + F.sum(n).over(within_block) for n in values}
     sums = steps.join(blocks, ["_group", "_block"]).select(
         "_group",
         "_step",
-        *(
-            (F.zeroifnull(f"{name}_before") + F.sum(name).over(within_block)).alias(f"{name}_so_far")
-            for name in values
-        ),
+        *(so_far[name].alias(f"{name}_so_far") for name in values),
         *(f"{name}_overall" for name in values),
     )
     return rows.withColumn("_step", F.struct(*order)).join(sums, ["_group", "_step"]).drop("_step")

@@ -21,9 +21,9 @@ def yoy_compare(
 ) -> DataFrame:
     """Sum figures per key for each of ``periods`` and for the same period a year earlier.
 
-    ``rows`` carry their month or day in ``period``. ``amounts`` and ``counts`` map a name to the SQL
-    expression to sum, which gives the columns ``<name>_this`` and ``<name>_last`` beside ``keys``
-    and ``kpi_mon``. A key that has rows in only one of the two years gets 0 for the other.
+    ``rows`` carry their month or day in ``period``. ``amounts`` and ``counts`` map a name to the
+    SQL expression to sum, which gives the columns ``<name>_this`` and ``<name>_last`` beside
+    ``keys`` and ``kpi_mon``. A key that has rows in only one of the two years gets 0 for the other.
 
     Null keys equal each other, except in ``unpaired_if_null``: two units with an unknown code need
     not be the same unit, so they keep a separate row for each year.

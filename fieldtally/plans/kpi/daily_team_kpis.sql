@@ -1,23 +1,6 @@
-WITH agent_totals AS (
-    SELECT channel, branch, aracde, partnum, teamnum, sale_day,
-           sum(coalesce(gmbf, 0)) AS gmbf, sum(coalesce(bzbf, 0)) AS bzbf
-    FROM premium_entries
+WITH counted AS (
+    SELECT *, sale_day AS mon, 20161202 AS kpi_mon FROM premium_entries
     WHERE channel IN ('YX', 'SZ') AND sale_day IN (20161202, 20151202)
-    GROUP BY channel, branch, aracde, partnum, teamnum, sale_day, agntnum
-), kpis (kpi_name, lowest) AS (
-    VALUES ('规模保费', -10000000), ('标准保费', -10000000), ('活动人力', 0), ('千P人力', 1000),
-           ('3千P人力', 3000), ('1万P人力', 10000), ('2万P人力', 20000), ('3万P人力', 30000),
-           ('5万P人力', 50000), ('10万P人力', 100000)
-), production AS (
-    SELECT channel, branch, aracde, partnum, teamnum, kpi_name, sale_day, 20161202 AS kpi_mon,
-           sum(CASE WHEN bzbf NOT BETWEEN lowest AND 10000000 THEN 0
-                    WHEN kpi_name = '规模保费' THEN gmbf
-                    WHEN kpi_name = '标准保费' THEN bzbf
-                    ELSE 1 END) AS figure
-    FROM agent_totals, kpis
-    GROUP BY ALL
 ),
-this_year AS (SELECT * FROM production WHERE sale_day = 20161202),
-last_year AS (SELECT * FROM production WHERE sale_day = 20151202),
-coded AS ${paired_years}
+coded AS ${team_production}
 SELECT *, TIMESTAMP '2016-12-02 10:00:00' AS processing_time FROM ${named_team_rows}

@@ -121,6 +121,27 @@ def compare_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     return cells.selectExpr(*cell, f"{outcome} AS outcome", "this_delta", "last_delta")
 
 
+def kpi_prior_year_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Where a month's figure for last year differs from what was published for that month.
+
+    Refreshes recompute the comparison figures but never the months of earlier years, so the two
+    drift apart as late entries arrive. Branches are compared where both months are stored.
+    """
+    rows = _stored_base_rows(spark, source).where(is_monthly("kpi_mon"))
+    keys = ["category", "branch", "kpi_name"]
+    compared = rows.selectExpr(
+        *keys,
+        """stack(2, kpi_mon, coalesce(last_mon, 0), NULL,
+                    kpi_mon + 100, NULL, coalesce(this_mon, 0)) AS (kpi_mon, quoted, published)""",
+    )
+    return (
+        compared.groupBy(*keys, "kpi_mon")
+        .agg(*(F.sum(side).cast(AMOUNT).alias(side) for side in ("published", "quoted")))
+        .where("published != quoted")
+        .withColumn("drift", F.expr(f"CAST(quoted - published AS {AMOUNT})"))
+    )
+
+
 def kpi_tier_order_check(spark: SparkSession, source: Source) -> DataFrame:
     """Stored teams with more agents in a tier than in the one below, which cannot be right."""
     cell = ("category", *UNIT_NAMES, "kpi_mon")

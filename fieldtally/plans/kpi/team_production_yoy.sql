@@ -1,4 +1,2 @@
-WITH production AS ${team_month_production},
-this_year AS (SELECT *, mon AS kpi_mon FROM production WHERE mon > 201600),
-last_year AS (SELECT *, mon + 100 AS kpi_mon FROM production WHERE mon < 201600)
-SELECT * FROM ${paired_years}
+WITH counted AS (SELECT *, 201600 + mon % 100 AS kpi_mon FROM ${reported_entries})
+SELECT * FROM ${team_production}

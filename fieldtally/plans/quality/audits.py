@@ -1,17 +1,29 @@
 """Audits of the source tables: what would be misnamed, merged or miscounted without a warning."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.config import DEPARTMENT, TEAM, TEAM_CODES, VISIT_PATTERN
+from fieldtally.config import (
+    CHANNELS,
+    DEFAULT_RUN_TIME,
+    DEPARTMENT,
+    STANDARD_PREMIUM,
+    TEAM,
+    TEAM_CODES,
+    VISIT_PATTERN,
+)
 from fieldtally.functions.amounts import count_where, tally, total
+from fieldtally.functions.dates import day_in_periods, in_periods, month_of_day
 from fieldtally.functions.literals import quoted
 from fieldtally.functions.text import first_field, later_fields, report_id_of
+from fieldtally.operators.headcount import serving_at_opening
 from fieldtally.operators.naming import display_names
-from fieldtally.operators.production import premium_totals
+from fieldtally.operators.production import CHANNEL_TEAM, counts_for, premium_totals
 from fieldtally.operators.visits import filter_lines, matches
+from fieldtally.periods import history_months, with_prior_year, ytd_months
 from fieldtally.plans.kpi.measures import read_lookups
 from fieldtally.sources.tables import Source, scan_table
 
@@ -82,6 +94,61 @@ def out_of_service_production(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unreported_premium_audit(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Reconcile each branch's ledger with its monthly KPIs: what is reported, and why not the rest.
+
+    Every entry has exactly one ``outcome``, so the rows add up to the whole ledger.
+    """
+    months = with_prior_year(ytd_months(run_time))
+    excluded = (
+        F.when(F.isnull("channel") | ~F.col("channel").isin(*CHANNELS), "other_channel")
+        .when(F.isnull("sale_day"), "no_day")
+        .when(~day_in_periods("sale_day", months), "outside_months")
+    )
+    entries = scan_table(spark, source, "premium_entries").withColumns(
+        {"excluded": excluded, "mon": month_of_day("sale_day")}
+    )
+    outcome = f"coalesce(excluded, IF({counts_for(STANDARD_PREMIUM)}, 'reported', 'beyond_limit'))"
+    return (
+        premium_totals(entries, *CHANNEL_TEAM, "agntnum", "mon", "excluded")
+        .groupBy("branch", F.expr(f"{outcome} AS outcome"))
+        .agg(
+            tally("entries").alias("entries"),
+            total("gmbf").alias("gmbf"),
+            total("bzbf").alias("bzbf"),
+        )
+    )
+
+
+def snapshot_roster_audit(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Per month, how far the snapshot and the roster agree on who was in service on the first day.
+
+    Supervisors are counted from the one and the opening headcount from the other, so a ratio of the
+    two is only as good as this agreement. ``surplus_rows`` are repeat listings of an agent.
+    """
+    months = history_months(run_time)
+    listed = scan_table(spark, source, "agent_history").where(in_periods("mon", months))
+    serving = serving_at_opening(scan_table(spark, source, "agents"), months)
+    return (
+        listed.selectExpr("mon", "agntnum", "false AS on_roster")
+        .union(serving.selectExpr("mon", "agntnum", "true"))
+        .where("agntnum IS NOT NULL")
+        .groupBy("mon", "agntnum")
+        .agg(F.bool_or("on_roster").alias("serves"), count_where("NOT on_roster").alias("listings"))
+        .groupBy("mon")
+        .agg(
+            count_where("serves AND listings > 0").alias("in_both"),
+            count_where("listings = 0").alias("roster_only"),
+            count_where("NOT serves").alias("snapshot_only"),
+            tally("listings - 1", where="listings > 1").alias("surplus_rows"),
+        )
+    )
+
+
 def namesake_unit_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Display names that several departments or teams share, so that the roll-ups merge them."""
     totals = premium_totals(scan_table(spark, source, "premium_entries"), *TEAM_CODES)

@@ -12,7 +12,7 @@ from fieldtally.operators.visits import parse_lines
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, PREMIUM_ENTRIES, TEXT, TIME, schema_of
 from fieldtally.sources.scratch import new_folder
-from fieldtally.sources.tables import Source, require_declared_schema, scan_table
+from fieldtally.sources.tables import Source, scan_table
 
 ACCEPTED_ENTRIES = schema_of(*PREMIUM_ENTRIES, copies=LONG, sale_mon=INT)
 REJECTED_ENTRIES = schema_of(*PREMIUM_ENTRIES, copies=LONG, status=TEXT)
@@ -44,8 +44,8 @@ def premium_entry_ingest(
     Entries that the target already holds are skipped, so deliveries may overlap or be repeated.
     ``copies`` is how often an entry occurred in the delivery that first brought it.
     """
-    require_declared_schema(spark, source, "premium_entries")
-    entries = scan_table(spark, source, "premium_entries").withColumn("status", _entry_status())
+    delivery = scan_table(spark, source, "premium_entries", strict=True)
+    entries = delivery.withColumn("status", _entry_status())
     accepted, quarantine = ledger_tables(spark, target or new_folder(spark, "ledger"))
     usable = entries.where("status = 'ok'").drop("status")
     _add_unseen(accepted, usable.withColumn("sale_mon", month_of_day("sale_day")))

@@ -12,13 +12,18 @@ from fieldtally.config import (
     TEAM_CODES,
     TIER_KPIS,
 )
-from fieldtally.functions.amounts import count_where, growth, tally, total
+from fieldtally.functions.amounts import count_where, growth, ratio, tally, total
 from fieldtally.functions.dates import day_of_time, next_month
 from fieldtally.functions.literals import each_number
 from fieldtally.functions.sketches import distinct_sketch, estimated_distinct
-from fieldtally.operators.production import agent_period_totals, premium_totals, production_yoy
+from fieldtally.operators.production import (
+    agent_period_totals,
+    monthly_entries,
+    premium_totals,
+    production_yoy,
+)
 from fieldtally.operators.yoy import yoy_compare
-from fieldtally.periods import month_key, ytd_days, ytd_months
+from fieldtally.periods import month_key, with_prior_year, ytd_days, ytd_months
 from fieldtally.plans.sales.inputs import agent_entries, reported_entries
 from fieldtally.plans.sales.teams import PREMIUM_COLUMNS
 from fieldtally.sources.tables import Source, scan_table
@@ -43,6 +48,29 @@ def daily_premium_yoy_series(
     )
 
 
+def branch_month_to_date_pace(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Each branch's standard premium so far this month, beside the same days of last year.
+
+    The KPI table sets the unfinished month against the whole of last year's, which always looks
+    like a fall. ``projected`` is where the month ends if it goes on as it did last year.
+    """
+    month = [month_key(run_time)]
+    entries = monthly_entries(scan_table(spark, source, "premium_entries"), with_prior_year(month))
+    amounts = {"so_far": f"IF(sale_day % 100 <= {run_time.day}, bzbf, NULL)", "month": "bzbf"}
+    keys = ["channel", "branch"]
+    return yoy_compare(entries.withColumnRenamed("mon", "period"), keys, month, amounts).select(
+        *keys,
+        F.col("kpi_mon").alias("mon"),
+        "so_far_this",
+        "so_far_last",
+        "month_last",
+        growth("so_far_this", "so_far_last").alias("growth"),
+        (ratio("so_far_this", "so_far_last") * F.col("month_last")).alias("projected"),
+    )
+
+
 def area_premium_year_to_date(
     spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 WITH agent_totals AS (
     SELECT {channel: channel, branch: branch, aracde: aracde, partnum: partnum, teamnum: teamnum}
                AS team,
-           mon, agntnum, sum(gmbf) AS gross, sum(bzbf) AS standard
-    FROM ${reported_entries} GROUP BY ALL
+           sale_day // 100 AS mon, agntnum, sum(gmbf) AS gross, sum(coalesce(bzbf, 0)) AS standard
+    FROM premium_entries
+    WHERE channel IN ('YX', 'SZ') AND sale_day // 10000 BETWEEN 2014 AND 2016
+      AND sale_day // 100 % 100 BETWEEN 1 AND 12 AND sale_day % 100 BETWEEN 1 AND 31
+    GROUP BY ALL
 ), teams AS (
     SELECT team, mon, sum(gross) FILTER (abs(standard) <= 10000000) AS gmbf,
            sum(standard) FILTER (abs(standard) <= 10000000) AS bzbf

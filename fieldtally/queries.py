@@ -1,5 +1,11 @@
 """Every job and report in one place. Each can be called with just a session and a source."""
 
+from fieldtally.models.anomalies import premium_anomaly_alerts
+from fieldtally.models.attrition import agent_attrition_scores
+from fieldtally.models.forecast import team_premium_forecast
+from fieldtally.models.recommendations import report_recommendations
+from fieldtally.models.sections import report_section_suggestions
+from fieldtally.models.segments import agent_production_segments
 from fieldtally.plans.kpi.maintenance import (
     daily_team_kpis,
     kpi_channel_merge,
@@ -22,10 +28,12 @@ from fieldtally.plans.kpi.refresh import (
     kpi_cube_build,
     kpi_cube_evening_refresh,
     kpi_cube_refresh,
+    kpi_late_entry_refresh,
     kpi_refresh_resume,
 )
 from fieldtally.plans.kpi.review import (
     branch_kpi_scorecard,
+    kpi_prior_year_check,
     kpi_restatement_diff,
     kpi_rollup_reconciliation,
     kpi_slice_coverage,
@@ -49,7 +57,9 @@ from fieldtally.plans.portal.usage import (
 from fieldtally.plans.quality.audits import (
     namesake_unit_audit,
     out_of_service_production,
+    snapshot_roster_audit,
     unknown_code_audit,
+    unreported_premium_audit,
     visit_year_filter_audit,
 )
 from fieldtally.plans.quality.ingest import premium_entry_ingest, visit_log_ingest
@@ -65,6 +75,7 @@ from fieldtally.plans.sales.agents import (
 from fieldtally.plans.sales.branches import (
     approx_selling_agents_rollup,
     area_premium_year_to_date,
+    branch_month_to_date_pace,
     daily_premium_yoy_series,
     late_posting_impact,
     premium_by_grade,
@@ -99,8 +110,10 @@ from fieldtally.streaming.portal import (
 
 __all__ = [
     "agent_assignment_spells",
+    "agent_attrition_scores",
     "agent_leaderboard",
     "agent_monthly_production",
+    "agent_production_segments",
     "agent_qualifying_streaks",
     "approx_agent_premium_quantiles",
     "approx_frequent_requests",
@@ -109,6 +122,7 @@ __all__ = [
     "area_activity_rates",
     "area_premium_year_to_date",
     "branch_kpi_scorecard",
+    "branch_month_to_date_pace",
     "daily_premium_yoy_series",
     "daily_team_kpis",
     "headcount_movement",
@@ -121,7 +135,9 @@ __all__ = [
     "kpi_derived_rebuild",
     "kpi_fill_headless",
     "kpi_grand_totals",
+    "kpi_late_entry_refresh",
     "kpi_level_rollups",
+    "kpi_prior_year_check",
     "kpi_purge_daily_rows",
     "kpi_refresh_resume",
     "kpi_restatement_diff",
@@ -137,6 +153,7 @@ __all__ = [
     "opening_headcount_yoy",
     "out_of_service_production",
     "policy_reversal_rates",
+    "premium_anomaly_alerts",
     "premium_by_current_team",
     "premium_by_grade",
     "premium_entry_ingest",
@@ -146,10 +163,13 @@ __all__ = [
     "report_directory",
     "report_index_page",
     "report_navigation_rank",
+    "report_recommendations",
+    "report_section_suggestions",
     "report_usage_yoy",
     "report_visit_counts",
     "roster_snapshot_upsert",
     "section_usage_monthly",
+    "snapshot_roster_audit",
     "stream_daily_team_premium",
     "stream_hourly_report_traffic",
     "stream_kpi_slice_upsert",
@@ -161,6 +181,7 @@ __all__ = [
     "team_league_table",
     "team_lineage_groups",
     "team_premium_backfill",
+    "team_premium_forecast",
     "team_premium_yoy",
     "team_range_production",
     "team_tier_counts_yoy",
@@ -169,6 +190,7 @@ __all__ = [
     "tier_migration_matrix",
     "top_reports_per_section",
     "unknown_code_audit",
+    "unreported_premium_audit",
     "visit_log_ingest",
     "visit_year_filter_audit",
 ]

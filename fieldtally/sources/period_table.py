@@ -49,6 +49,13 @@ class PeriodTable:
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         return self.current().read(periods)
 
+    def read_existing(self) -> DataFrame:
+        """All rows, for a reader to whom a table that was never written means a wrong path."""
+        version = self.current()
+        if not version.number:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return version.read()
+
     @contextmanager
     def change(self) -> Iterator["Version"]:
         """Edit a draft of the next version, which is published if the block ends without error."""

@@ -1,14 +1,24 @@
 """Reading the source tables from wherever they live."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.sources.database import Database
 from fieldtally.sources.schemas import TABLES, conform
 
-# A folder holding ``<table>.parquet``, a SQL database, or DataFrames by table name.
-Source = str | Database | Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class Overlay:
+    """A source in which some ``tables`` are replaced by DataFrames."""
+
+    base: "Source"
+    tables: Mapping[str, DataFrame]
+
+
+# A folder holding ``<table>.parquet``, a SQL database, DataFrames by table name, or a mix.
+Source = str | Database | Mapping[str, DataFrame] | Overlay
 
 # The integer column on which each large table is read from a database over several connections.
 _SPLIT_COLUMNS = {
@@ -27,26 +37,36 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read a source table with its declared schema."""
-    if isinstance(source, Database):
-        return conform(source.read(spark, name, _SPLIT_COLUMNS.get(name)), TABLES[name])
-    if isinstance(source, Mapping):
-        return conform(source[name], TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
+def origin_of(source: Source, name: str) -> Source:
+    """The folder, database or mapping that a table comes from."""
+    while isinstance(source, Overlay):
+        source = source.tables if name in source.tables else source.base
+    return source
 
 
-def require_declared_schema(spark: SparkSession, source: Source, name: str) -> None:
-    """Fail unless a table has exactly its declared columns and types, in any order.
+def scan_table(spark: SparkSession, source: Source, name: str, strict: bool = False) -> DataFrame:
+    """Read a source table with its declared schema.
 
-    Reading Parquet with a declared schema would turn a missing column into nulls without a word.
+    A Parquet column that is missing then reads as nulls. If ``strict``, the table must have exactly
+    the declared columns and types, in any order, which costs a look at every file.
     """
-    if isinstance(source, Database):
-        stored = source.read(spark, name)
-    elif isinstance(source, Mapping):
-        stored = source[name]
+    origin = origin_of(source, name)
+    if isinstance(origin, Database):
+        stored = origin.read(spark, name, _SPLIT_COLUMNS.get(name))
+    elif isinstance(origin, Mapping):
+        if name not in origin:
+            raise LookupError(f"the source has no table {name}")
+        stored = origin[name]
+    elif strict:
+        stored = spark.read.parquet(table_path(origin, name), mergeSchema=True)
     else:
-        stored = spark.read.parquet(table_path(source, name), mergeSchema=True)
+        return spark.read.schema(TABLES[name]).parquet(table_path(origin, name))
+    if strict:
+        _require_declared_schema(stored, name)
+    return conform(stored, TABLES[name])
+
+
+def _require_declared_schema(stored: DataFrame, name: str) -> None:
     found = {f"{column.lower()} {kind}" for column, kind in stored.dtypes}
     declared = {f"{field.name} {field.dataType.simpleString()}" for field in TABLES[name]}
     if found != declared:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.sources.database import Database
 from fieldtally.sources.schemas import TABLES
-from fieldtally.sources.tables import Source, table_path
+from fieldtally.sources.tables import Source, origin_of, table_path
 
 # State that is never evicted has to live on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -36,10 +37,11 @@ class Feed:
     max_bytes: int = 8 * 2**30
 
     def read(self, spark: SparkSession, source: Source, name: str) -> DataFrame:
-        if self.path is None and not isinstance(source, str):
+        origin = origin_of(source, name)
+        if self.path is None and isinstance(origin, Database | Mapping):
             raise ValueError(f"name the folder in which {name} files arrive: Feed(path=...)")
         # As a pattern, the default path may be a single file as well as a folder.
-        path = self.path or table_path(source, f"{{{name}}}")
+        path = self.path or table_path(origin, f"{{{name}}}")
         if self.max_files is None:
             reader = spark.readStream.option("maxBytesPerTrigger", self.max_bytes)
         else:

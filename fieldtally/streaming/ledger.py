@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.config import CATEGORIES, DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT, TIERS
+from fieldtally.config import DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT, TIERS
 from fieldtally.functions.amounts import total
 from fieldtally.functions.dates import month_of_day, real_date
-from fieldtally.operators.kpi_rows import Slice, in_slices, is_base_row, kpi_grid, periods_of
+from fieldtally.operators.kpi_rows import in_slices, is_base_row, periods_of, touched_slices
 from fieldtally.operators.naming import leader_names
 from fieldtally.operators.production import (
     CHANNEL_TEAM,
@@ -136,7 +136,7 @@ def stream_kpi_slice_upsert(
         with scratch_scope(spark):
             added = materialize(agent_period_totals(entries, months))
             agents.add(added, batch_id)
-            slices = _touched_slices(added, months)
+            slices = touched_slices(added, months, PREMIUM_KPIS)
         if not slices:
             return
         touched = periods_of(slices)
@@ -147,14 +147,3 @@ def stream_kpi_slice_upsert(
 
     feed.run(feed.read(spark, source, "premium_entries"), on_batch, table.path)
     return table.read()
-
-
-def _touched_slices(added: DataFrame, months: list[int]) -> list[Slice]:
-    """The premium slices that new totals count for, in their own month or as the year before."""
-    changed = added.select("channel", "period").distinct().collect()
-    sold = {(CATEGORIES[channel], period) for channel, period in changed}
-    return [
-        piece
-        for piece in kpi_grid(months, PREMIUM_KPIS)
-        if any((piece.category, period) in sold for period in with_prior_year([piece.kpi_mon]))
-    ]

@@ -104,7 +104,7 @@ def rows_of(result: DataFrame | pa.Table) -> Counter:
 
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
-    """Same columns, types and rows as the plain SQL gives. Only doubles may differ in last digits."""
+    """The same columns, types and rows as the plain SQL gives; doubles agree to nine digits."""
     expected, actual = pa.table(connect(folder).sql(plain_sql(name))), result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
 
