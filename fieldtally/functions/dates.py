@@ -34,10 +34,11 @@ def is_real_month(period: str) -> Column:
     return is_monthly(period) & F.expr(f"{period} % 100 BETWEEN 1 AND 12")
 
 
-def real_date(day: str) -> Column:
-    """The date that a day key names; null for a key such as 0 or 20160231."""
-    text = f"concat_ws('-', {day} div 10000, {day} div 100 % 100, {day} % 100)"
-    return F.when(is_daily(day), F.expr(f"try_cast({text} AS date)"))
+def is_real_day(day: str) -> Column:
+    """Whether a key names a calendar day; false for null and for keys such as 0 or 20160231."""
+    month_length = f"day(last_day(make_date({day} div 10000, {day} div 100 % 100, 1)))"
+    in_month = F.expr(f"{day} % 100 >= 1 AND ({day} % 100 <= 28 OR {day} % 100 <= {month_length})")
+    return F.when(is_real_month(f"({day} div 100)"), in_month).otherwise(False)
 
 
 def month_of_day(day: str) -> Column:

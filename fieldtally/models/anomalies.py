@@ -1,18 +1,19 @@
-"""Days on which a team's premium is too far from its usual level to be published unchecked."""
+"""Days on which a team's premium is too far above its usual level to be published unchecked."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.config import DEFAULT_RUN_TIME, PREMIUM_KPIS, STANDARD_PREMIUM
-from fieldtally.functions.amounts import tally, total
+from fieldtally.config import DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT
+from fieldtally.functions.amounts import total
 from fieldtally.functions.literals import quoted
-from fieldtally.operators.production import CHANNEL_TEAM, counts_for, premium_totals
+from fieldtally.operators.production import CHANNEL_TEAM
 from fieldtally.plans.sales.inputs import reported_entries
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import Source
 
+_AMOUNTS = tuple(kpi.amount for kpi in PREMIUM_KPIS)
 # The channel's typical team counts for as much as this many days of a team's own history.
 _PRIOR_DAYS = 10
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -29,75 +30,61 @@ def premium_anomaly_alerts(
 ) -> DataFrame:
     """Flag the days on which a team's gross or standard premium is unusually large, either way.
 
-    Only what would reach the KPIs is judged: totals beyond the premium limit are left out anyway.
     Each team's usual level and spread are learned from the median and quartiles of its selling
     days on a log scale, which the errors themselves hardly move. ``score`` is the day's distance
-    above ``usual`` in standard deviations, and ``agntnum`` the seller of the largest part of it.
+    above ``usual`` in standard deviations. A ``largest_entry`` close to the day's ``premium``
+    points to a keying error rather than a good day. Entries beyond the premium limit are ignored,
+    as the KPIs leave those out anyway.
     """
     days = materialize(_team_days(reported_entries(spark, source, run_time)))
+    judged = ", ".join(
+        f"{quoted(kpi.label)}, {a}, largest_{a}, expm1(level_{a}), "
+        f"({_magnitude(a)} - level_{a}) / greatest(spread_{a}, {_LEAST_SPREAD})"
+        for kpi, a in zip(PREMIUM_KPIS, _AMOUNTS, strict=True)
+    )
+    verdict = "kpi_name, premium, largest_entry, usual, score"
     return (
-        days.join(_usual_levels(days), ["team", "kpi_name"])
-        .withColumn("score", F.expr("(magnitude - level) / spread"))
+        days.withColumn("team", F.struct(*CHANNEL_TEAM))
+        .join(_usual_levels(days), "team")
+        .selectExpr("team.*", "sale_day", "entries", f"stack(2, {judged}) AS ({verdict})")
         .where(F.col("score") >= threshold)
-        .selectExpr(
-            "team.*",
-            "sale_day",
-            "kpi_name",
-            "IF(premium < 0, 'reversal', 'spike') AS kind",
-            "premium",
-            "expm1(level) AS usual",
-            "score",
-            "entries",
-            "agntnum",
-        )
+        .withColumn("kind", F.expr("IF(premium < 0, 'reversal', 'spike')"))
     )
 
 
+def _magnitude(amount: str) -> str:
+    return f"IF({amount} = 0, NULL, log1p(abs(double({amount}))))"
+
+
 def _team_days(entries: DataFrame) -> DataFrame:
-    """Each premium KPI per team and selling day, with its logarithm and its largest seller."""
-    amounts = [kpi.amount for kpi in PREMIUM_KPIS]
-    figures = ", ".join(f"{quoted(k.label)}, {k.amount}, top_{k.amount}" for k in PREMIUM_KPIS)
     return (
-        premium_totals(entries, *CHANNEL_TEAM, "sale_day", "agntnum")
-        .where(counts_for(STANDARD_PREMIUM))
+        entries.where(f"bzbf IS NULL OR abs(bzbf) <= {PREMIUM_LIMIT}")
         .groupBy(*CHANNEL_TEAM, "sale_day")
         .agg(
-            tally("entries").alias("entries"),
-            *(total(amount).alias(amount) for amount in amounts),
-            *(F.expr(f"max(struct(abs({a}), agntnum)).agntnum AS top_{a}") for a in amounts),
+            F.count("*").alias("entries"),
+            *(total(amount).alias(amount) for amount in _AMOUNTS),
+            *(F.max(F.abs(amount)).alias(f"largest_{amount}") for amount in _AMOUNTS),
         )
-        .selectExpr(
-            f"struct({', '.join(CHANNEL_TEAM)}) AS team",
-            "sale_day",
-            "entries",
-            f"stack({len(amounts)}, {figures}) AS (kpi_name, premium, agntnum)",
-        )
-        .where("premium != 0")
-        .withColumn("magnitude", F.expr("log1p(abs(premium))"))
     )
 
 
 def _usual_levels(days: DataFrame) -> DataFrame:
-    """Each team's ``level`` and ``spread``, drawn towards its channel's while it has few days."""
+    """Each team's level and spread per amount, drawn towards its channel's if it has few days."""
+    figures = {f"level_{a}": f"{a}[1]" for a in _AMOUNTS}
+    figures |= {f"spread_{a}": f"({a}[2] - {a}[0]) / {_QUARTILE_RANGE}" for a in _AMOUNTS}
+    # The calendar bounds the days of a team, so their quartiles can be exact.
+    quartiles = (F.percentile(F.expr(_magnitude(a)), [0.25, 0.5, 0.75]).alias(a) for a in _AMOUNTS)
     own = materialize(
-        days.groupBy("team", "kpi_name")
-        .agg(F.count("*").alias("days"), F.percentile("magnitude", [0.25, 0.5, 0.75]).alias("q"))
-        .selectExpr(
-            "team",
-            "team.channel",
-            "kpi_name",
-            "days",
-            "q[1] AS own_level",
-            f"(q[2] - q[0]) / {_QUARTILE_RANGE} AS own_spread",
-        )
-    )
-    typical = own.groupBy("channel", "kpi_name").agg(
-        *(F.expr(f"sum(own_{x} * days) / sum(days) AS typical_{x}") for x in ("level", "spread"))
+        days.groupBy(*CHANNEL_TEAM)
+        .agg(F.count("*").alias("days"), *quartiles)
+        .selectExpr(*CHANNEL_TEAM, "days", *(f"{sql} AS {name}" for name, sql in figures.items()))
     )
-    level, spread = (
-        f"(own_{x} * days + typical_{x} * {_PRIOR_DAYS}) / (days + {_PRIOR_DAYS})"
-        for x in ("level", "spread")
+    typical = own.groupBy("channel").agg(
+        *(F.expr(f"sum({x} * days) / sum(nvl2({x}, days, NULL)) AS typical_{x}") for x in figures)
     )
-    return own.join(typical, ["channel", "kpi_name"]).selectExpr(
-        "team", "kpi_name", f"{level} AS level", f"greatest({spread}, {_LEAST_SPREAD}) AS spread"
+    blended = (
+        f"({x} * days + typical_{x} * {_PRIOR_DAYS}) / (days + {_PRIOR_DAYS}) AS {x}"
+        for x in figures
     )
+    teams = own.join(materialize(typical), "channel").withColumn("team", F.struct(*CHANNEL_TEAM))
+    return teams.selectExpr("team", *blended)

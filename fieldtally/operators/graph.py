@@ -14,14 +14,14 @@ _ITERATIONS_PER_PLAN = 10
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named after the smallest node, and its ``size``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever
-    of itself and its neighbours hashes lowest. The graph shrinks by a constant factor with each
-    pass, whatever its diameter, and a node of any degree costs only an aggregation.
+    A variant of randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a
+    nearby node with a low hash. The graph shrinks by a constant factor with each pass, whatever its
+    diameter, and a node of any degree costs only an aggregation.
     """
     merges = []
     edges = materialize(_undirected(edges))
     while not merges or not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, salt=len(merges)))
+        merge = _merge_targets(edges, salt=len(merges))
         merges.append(merge)
         contracted = (
             edges.join(merge.toDF("src", "new_src"), "src")
@@ -48,14 +48,25 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    """Each node's choice among itself and its neighbours, followed on to that node's own choice."""
-    lots = (f"struct(xxhash64({end}, {salt}) AS lot, {end} AS node)" for end in ("src", "dst"))
-    choices = (
-        edges.selectExpr(f"least({', '.join(lots)}) AS best", "explode(array(src, dst)) AS node")
+    """Each ``node`` with the ``target`` that it merges into.
+
+    Stepping to the lowest neighbour again and again ends up swinging between two nodes. The lower
+    of the second and third step is therefore the same for nearly all nodes around such a pair.
+    """
+    lots = ", ".join(
+        f"{end}, struct(xxhash64({other}, {salt}) AS lot, {other} AS id)"
+        for end, other in (("src", "dst"), ("dst", "src"))
+    )
+    lowest = materialize(
+        edges.selectExpr(f"stack(2, {lots}) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.expr("min(best).node AS choice"))
+        .agg(F.min("neighbour").alias("step_1"))
     )
-    return choices.join(choices.toDF("choice", "target"), "choice").select("node", "target")
+    walks = lowest
+    for step in (1, 2):
+        onward = lowest.toDF("at", f"step_{step + 1}")
+        walks = walks.withColumn("at", F.col(f"step_{step}.id")).join(onward, "at")
+    return walks.selectExpr("node", "least(step_2, step_3).id AS target")
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

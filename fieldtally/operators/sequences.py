@@ -50,11 +50,12 @@ def running_sums(
     block: Column,
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """For each of ``values``, never null, add its sum so far and its sum over the whole group.
+    """For each of ``values``, never null, add three sums within the row's group.
 
-    They are named ``<name>_so_far`` and ``<name>_overall``; rows that tie in ``order`` share them.
-    A group of more than ``max_window_rows`` is cut into blocks that are summed side by side.
-    ``block`` is an expression over the ``order`` columns that never falls as they rise.
+    ``<name>_tied`` covers the rows that tie with it in ``order``, ``<name>_so_far`` those and all
+    earlier ones, and ``<name>_overall`` the whole group. A group of more than ``max_window_rows``
+    is cut into blocks that are summed side by side; ``block`` is an expression over the ``order``
+    columns that never falls as they rise.
     """
     group = F.struct(*keys)
     sizes = rows.groupBy(*keys).count().where(F.col("count") > max_window_rows)
@@ -71,8 +72,12 @@ def running_sums(
 def _summed_by_window(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    frames = {"so_far": group.orderBy(*order), "overall": group}
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    frames = {
+        "tied": in_order.rangeBetween(Window.currentRow, Window.currentRow),
+        "so_far": in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow),
+        "overall": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
     return rows.withColumns(
         {
             f"{name}_{extent}": F.sum(value).over(frame)
@@ -108,6 +113,7 @@ def _summed_by_block(
     sums = steps.join(blocks, ["_group", "_block"]).select(
         "_group",
         "_step",
+        *(F.col(name).alias(f"{name}_tied") for name in values),
         *(so_far[name].alias(f"{name}_so_far") for name in values),
         *(f"{name}_overall" for name in values),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.config import CHANNELS
-from fieldtally.functions.dates import day_of_time, month_of_day, month_of_time, real_date
+from fieldtally.functions.dates import day_of_time, is_real_day, month_of_day, month_of_time
 from fieldtally.operators.visits import parse_lines
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, PREMIUM_ENTRIES, TEXT, TIME, schema_of
@@ -60,7 +60,10 @@ def visit_log_ingest(spark: SparkSession, source: Source, target: str | None = N
     """
     lines = parse_lines(scan_table(spark, source, "visit_log"))
     accepted, quarantine = visit_tables(spark, target or new_folder(spark, "visits"))
-    accepted.replace(lines.where("status = 'ok'").withColumn("mon", month_of_time("visit_time")))
+    visits = lines.where("status = 'ok'").withColumn("mon", month_of_time("visit_time"))
+    with accepted.change() as draft:
+        draft.drop()
+        draft.add(copied=visits)
     quarantine.replace(lines.where("status != 'ok'").withColumnRenamed("line", "bad_line"))
     loaded = _both(accepted, quarantine)
     return loaded.select("status", "report_id", "viewer", "visit_time", "params", "bad_line")
@@ -69,7 +72,7 @@ def visit_log_ingest(spark: SparkSession, source: Source, target: str | None = N
 def _entry_status() -> Column:
     """The first fault of an entry, or ok. Unknown teams, reversals and late postings are none."""
     return (
-        F.when(real_date("sale_day").isNull(), "bad_day")
+        F.when(~is_real_day("sale_day"), "bad_day")
         .when(F.col("sale_day") > day_of_time("posted_at"), "future_day")
         .when(F.isnull("channel") | ~F.col("channel").isin(*CHANNELS), "other_channel")
         .when(F.isnull("agntnum"), "no_agent")

@@ -99,10 +99,12 @@ def tier_attainment_days(
         values={"premium": F.expr("coalesce(bzbf, 0)")},
         block=F.expr("struct(sale_day, shiftright(entry_id, 16) AS id_range)"),
     )
+    # After a reversal a tier can be crossed again, so the earliest crossing is picked.
     return (
-        running.where(F.col("bzbf") > 0)
+        running.withColumn("premium_before", F.expr("premium_so_far - premium_tied"))
+        .where(f"premium_before < {TIERS[-1]}")
         .withColumn("tier", each_number(tier for tier in TIERS if tier > 0))
-        .where("premium_so_far >= tier")
+        .where("premium_so_far >= tier AND premium_before < tier")
         .groupBy("agntnum", "mon", "tier")
         .agg(F.expr("min(struct(sale_day, entry_id, premium_overall >= tier AS kept)) AS reached"))
         .select("agntnum", "mon", "tier", "reached.entry_id", "reached.sale_day", "reached.kept")

@@ -183,7 +183,10 @@ def approx_selling_agents_rollup(
     """
     teams = (
         agent_entries(spark, source, run_time)
-        .groupBy(F.expr("int(mon div 100) AS sale_year"), *TEAM_CODES)
+        .selectExpr("int(mon div 100) AS sale_year", *TEAM_CODES, "agntnum")
+        # Spark sorts the input of many sketches, so it pays to drop repeats by hashing first.
+        .distinct()
+        .groupBy("sale_year", *TEAM_CODES)
         .agg(distinct_sketch("agntnum").alias("sketch"))
     )
     levels = [["sale_year", *TEAM_CODES[:depth]] for depth in range(len(TEAM_CODES) + 1)]

@@ -31,8 +31,7 @@ def roster_snapshot_upsert(
     A target that was never written starts as a copy of ``agent_history``.
     """
     table = PeriodTable(spark, target or new_folder(spark, "snapshots"), AGENT_HISTORY, "mon")
-    if not table.current().number:
-        table.replace(scan_table(spark, source, "agent_history"))
+    table.start_from(lambda: scan_table(spark, source, "agent_history"))
 
     agents = scan_table(spark, source, "agents")
     require_unique_codes(agntnum=agents)

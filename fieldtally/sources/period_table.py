@@ -12,9 +12,10 @@ reader that began before a change finishes undisturbed.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,13 @@ class PeriodTable:
         if draft.number == 0 or (draft.folders, draft.last_batch) != before:
             self._publish(draft)
 
+    def start_from(self, read_original: Callable[[], DataFrame]) -> "PeriodTable":
+        """Fill a table that was never written with a copy of another, which is read only then."""
+        with self.change() as draft:
+            if not draft.number:
+                draft.add(copied=read_original())
+        return self
+
     def append_rows(self, rows: DataFrame) -> None:
         with self.change() as draft:
             draft.add(rows)
@@ -120,9 +128,18 @@ class Version:
         for folder in self._folders_of(periods):
             del self.folders[folder]
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` into this version and return them as read from their files."""
-        written = self._write(conform(rows, self.table.schema))
+    def add(self, rows: DataFrame | None = None, copied: DataFrame | None = None) -> DataFrame:
+        """Write ``rows`` and ``copied`` into this version, and return both as read back.
+
+        Computed ``rows`` are scattered, so they are first regrouped by period, with a large period
+        spread over many tasks. Rows ``copied`` straight from files already make good files.
+        """
+        schema, column = self.table.schema, self.table.period_column
+        parts = [] if copied is None else [conform(copied, schema)]
+        if rows is not None:
+            computed = conform(rows, schema)
+            parts.append(computed.hint("rebalance", column) if column else computed)
+        written = self._write(reduce(DataFrame.union, parts))
         self.folders.update(written)
         return self._scan(written)
 
@@ -146,8 +163,7 @@ class Version:
         if column is None:
             rows.write.parquet(path)
             return {load: None}
-        # Rebalancing spreads a large period over many tasks and packs small periods together.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        rows.write.partitionBy(column).parquet(path)
         values = [name.partition("=")[2] for name in Folder(self.table.spark, path).names()]
         if not all(value.lstrip("-").isdigit() for value in values):
             raise ValueError(f"{column} must not be null in rows written to {self.table.path}")

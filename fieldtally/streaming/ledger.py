@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.config import DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT, TIERS
 from fieldtally.functions.amounts import total
-from fieldtally.functions.dates import month_of_day, real_date
+from fieldtally.functions.dates import is_real_day, month_of_day
 from fieldtally.operators.kpi_rows import in_slices, is_base_row, periods_of, touched_slices
 from fieldtally.operators.naming import leader_names
 from fieldtally.operators.production import (
@@ -66,7 +66,7 @@ def stream_daily_team_premium(
             F.max("posted_at").alias("last_posted"),
         )
         # Impossible days share month 0, so that keying errors cannot multiply the table's folders.
-        month = F.when(real_date("sale_day").isNull(), 0).otherwise(month_of_day("sale_day"))
+        month = F.when(is_real_day("sale_day"), month_of_day("sale_day")).otherwise(0)
         days.add(figures.withColumn("mon", month), batch_id)
 
     dated = in_channels(feed.read(spark, source, "premium_entries")).where("sale_day IS NOT NULL")
@@ -125,8 +125,7 @@ def stream_kpi_slice_upsert(
     target that was never written starts with the base rows of ``kpi_store``.
     """
     table = kpi_table(spark, target)
-    if not table.current().number:
-        table.replace(scan_table(spark, source, "kpi_store").where(is_base_row()))
+    table.start_from(lambda: scan_table(spark, source, "kpi_store").where(is_base_row()))
     agents = RunningTotals(
         PeriodTable(spark, f"{table.path}/agent_totals", AGENT_TOTALS, "period"), _PREMIUM_SUMS
     )

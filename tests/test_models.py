@@ -205,21 +205,22 @@ def test_keying_errors_are_flagged_against_each_teams_own_level(spark, tmp_path)
         for day in range(1, 29)
     ]
     errors = [
-        entry(20160310, 100_000, teamnum="small", agntnum="slip"),
-        entry(20160411, -500_000, teamnum=None, agntnum="undo"),
-        entry(20160512, 10, gmbf=9_000_000, teamnum="large", agntnum="gross"),
+        entry(20160310, 100_000, teamnum="small"),
+        entry(20160411, -500_000, teamnum=None),
+        entry(20160512, 10, gmbf=9_000_000, teamnum="large"),
         entry(20160613, 12_000_000, teamnum="small", agntnum="beyond the limit"),
     ]
     source = write_source(tmp_path, premium_entries=ledger + errors)
 
     alerts = queries.premium_anomaly_alerts(spark, source)
 
-    assert set(rows_of(alerts.select("teamnum", "sale_day", "kpi_name", "kind", "agntnum"))) == {
-        ("small", 20160310, "规模保费", "spike", "slip"),
-        ("small", 20160310, "标准保费", "spike", "slip"),
-        (None, 20160411, "规模保费", "reversal", "undo"),
-        (None, 20160411, "标准保费", "reversal", "undo"),
-        ("large", 20160512, "规模保费", "spike", "gross"),
+    found = alerts.select("teamnum", "sale_day", "kpi_name", "kind", "largest_entry")
+    assert set(rows_of(found)) == {
+        ("small", 20160310, "规模保费", "spike", 100_000),
+        ("small", 20160310, "标准保费", "spike", 100_000),
+        (None, 20160411, "规模保费", "reversal", 500_000),
+        (None, 20160411, "标准保费", "reversal", 500_000),
+        ("large", 20160512, "规模保费", "spike", 9_000_000),
     }
 
 

@@ -33,10 +33,11 @@ def test_large_groups_get_the_same_running_sums_as_small_ones(spark):
         max_window_rows=50,
     )
 
-    def summed(key, through) -> int:
-        return sum(value for other, step, value in rows if other == key and step <= through)
+    def sums(key, step, _) -> list[int]:
+        spans = [(step, step), (-99, step), (-99, 99)]
+        return [sum(v for k, s, v in rows if k == key and low <= s <= high) for low, high in spans]
 
-    assert rows_of(result) == Counter((*r, summed(r[0], r[1]), summed(r[0], 99)) for r in rows)
+    assert rows_of(result) == Counter((*row, *sums(*row)) for row in rows)
 
 
 def test_pairs_are_counted_exactly_in_baskets_of_any_size(spark):

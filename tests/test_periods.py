@@ -4,7 +4,7 @@ import pytest
 
 from fieldtally import periods
 from fieldtally.config import SUPERVISORS
-from fieldtally.functions.dates import day_in_periods, real_date
+from fieldtally.functions.dates import day_in_periods, is_real_day
 from fieldtally.functions.literals import each_number
 from fieldtally.operators.kpi_rows import Slice, kpi_grid
 
@@ -70,4 +70,4 @@ def test_every_month_covers_day_1_to_31(spark):
 
 def test_only_eight_digit_calendar_days_are_real(spark):
     days = (20160229, 20150229, 20160400, 20161301, 9990101, 120160101, -20160101)
-    assert days_where(spark, real_date("day").isNotNull(), *days) == [20160229]
+    assert days_where(spark, is_real_day("day"), *days) == [20160229]
