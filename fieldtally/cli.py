@@ -14,6 +14,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from fieldtally import queries
+from fieldtally.config import ALL_KPIS, Kpi
 from fieldtally.operators.kpi_rows import Slice
 from fieldtally.plans.kpi.store import kpi_table
 from fieldtally.session import build_session
@@ -32,6 +33,13 @@ def _database(path: str) -> Database:
     return Database(**_json_file(path))
 
 
+def _kpi(name: str) -> Kpi:
+    for kpi in ALL_KPIS:
+        if name in (kpi.key, kpi.label):
+            return kpi
+    raise argparse.ArgumentTypeError(f"choose from {ALL_KPIS}")
+
+
 def _slice(text: str) -> Slice:
     category, series, kpi_name, kpi_mon = text.split(",")
     return Slice(category, series, kpi_name, int(kpi_mon))
@@ -42,6 +50,7 @@ _BY_NAME = {
     "channels": {"nargs": "+"},
     "database": {"type": _database, "metavar": "JSON_FILE"},
     "feed": {"type": lambda text: Feed(**json.loads(text)), "metavar": "JSON"},
+    "kpis": {"type": _kpi, "nargs": "+", "metavar": "KPI"},
     "rules": {"type": _json_file, "metavar": "JSON_FILE"},
     "slices": {"type": _slice, "nargs": "+", "metavar": "CATEGORY,SERIES,KPI,PERIOD"},
 }

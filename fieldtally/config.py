@@ -42,8 +42,11 @@ class Kpi:
     key: str
     label: str
 
+    def __repr__(self) -> str:
+        return self.key
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, repr=False)
 class ProductionKpi(Kpi):
     """A KPI over the agents whose standard premium lies from ``floor`` to ``ceiling``.
 

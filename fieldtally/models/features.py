@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Training is seeded, so that a run on the same files gives the same model.
+# Training is seeded and its input sorted, so that a repeated run gives the same model.
 SEED = 7
 
 

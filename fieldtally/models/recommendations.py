@@ -1,13 +1,14 @@
 """Reports that a viewer has not opened yet but probably will."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldtally.config import DEFAULT_RUN_TIME
 from fieldtally.functions.literals import each_number, local_time
 from fieldtally.models.features import SEED
 from fieldtally.operators.directory import catalog_entries
@@ -16,21 +17,26 @@ from fieldtally.operators.visits import viewer_visits
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import Source, scan_table
 
-DEFAULT_TRAINING_END = date(2016, 7, 1)
 # The model is this many centres of this many numbers, however large the log is.
 _MAX_PEER_GROUPS = 64
 _PROFILE_SIZE = 2**13
 
 
 def report_recommendations(
-    spark: SparkSession, source: Source, before: date = DEFAULT_TRAINING_END, places: int = 5
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    before: date | None = None,
+    places: int = 5,
 ) -> DataFrame:
     """Suggest to each viewer the reports that most of their peers open and they have not.
 
     Peers are found by spherical k-means on the catalogued reports that viewers opened ``before``
     the given day. Neither viewers nor reports are ever compared in pairs, so the work grows only
-    with the number of distinct viewer and report combinations.
+    with the number of distinct viewer and report combinations. The day defaults to the start of the
+    run's half-year, so that later visits can check the suggestions; pass today to use all visits.
     """
+    before = before or date(run_time.year, 1 if run_time.month <= 6 else 7, 1)
     catalog = catalog_entries(scan_table(spark, source, "report_catalog"))
     opened = materialize(
         viewer_visits(scan_table(spark, source, "visit_log"))
@@ -53,7 +59,8 @@ def report_recommendations(
 def _peer_groups(opened: DataFrame) -> tuple[DataFrame, int]:
     """Each ``viewer`` with their ``peer_group`` and number of ``reports``; and how many groups."""
     # The catalogue bounds the length of a viewer's list.
-    profiles = materialize(opened.groupBy("viewer").agg(F.collect_list("report_id").alias("ids")))
+    listed = opened.groupBy("viewer").agg(F.collect_list("report_id").alias("ids"))
+    profiles = materialize(listed.sortWithinPartitions("viewer"))
     groups = max(1, min(_MAX_PEER_GROUPS, math.isqrt(profiles.count())))
     if groups == 1:
         grouped = profiles.withColumn("prediction", F.lit(0))

@@ -39,6 +39,7 @@ def agent_production_segments(
             total("bzbf").alias("bzbf"),
             F.count("*").alias("months"),
         )
+        .sortWithinPartitions("agntnum")
     )
     spread = agents.selectExpr(*(f"stddev_pop({t}) AS {n}" for n, t in _TRAITS.items())).first()
     # Distances do not depend on the origin, so scaling is all that standardising has to do.

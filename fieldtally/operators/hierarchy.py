@@ -136,7 +136,7 @@ def _loop_totals(loops: DataFrame, loop_nodes: int, values: Sequence[str]) -> Da
         F.count("*").alias("length"),
         *(F.expr(f"sum({value} + own_{value}) AS all_{value}") for value in values),
     )
-    return members.join(whole, "loop_id").selectExpr(
+    return members.join(materialize(whole), "loop_id").selectExpr(
         "node",
         "children + 1 AS children",
         "length + surplus AS height",

@@ -77,12 +77,17 @@ def counts_for(kpi: ProductionKpi) -> str:
     return in_premium_range(kpi.floor, kpi.ceiling)
 
 
-def team_kpi(entries: DataFrame, floor: int, ceiling: int, bounded: str = "bzbf") -> DataFrame:
+def team_kpi(
+    entries: DataFrame, floor: int, ceiling: int, bounded: str = "bzbf", above_floor: bool = False
+) -> DataFrame:
     """Per channel and team, the premiums and number of agents whose total is within the bounds.
 
-    ``bounded`` is the premium that the bounds apply to. A team whose agents all miss gets zeros.
+    ``bounded`` is the premium that the bounds apply to, and ``above_floor`` leaves out a total that
+    equals the floor. A team whose agents all miss gets zeros.
     """
     qualifies = in_premium_range(floor, ceiling, bounded)
+    if above_floor:
+        qualifies += f" AND {bounded} > {floor}"
     return (
         premium_totals(entries, *CHANNEL_TEAM, "agntnum")
         .groupBy(*CHANNEL_TEAM)

@@ -14,12 +14,14 @@ from fieldtally.operators.directory import (
     report_sections,
 )
 from fieldtally.operators.visits import visit_counts
-from fieldtally.sources.delimited import write_delimited
+from fieldtally.sources.delimited import read_delimited, write_delimited
 from fieldtally.sources.files import Folder
+from fieldtally.sources.schemas import LONG, TEXT, schema_of
 from fieldtally.sources.scratch import materialize, new_folder
 from fieldtally.sources.tables import Source, scan_table
 
-COUNTS_FOLDER = "report_counts"
+COUNTS_NAME = "report_counts.txt"
+COUNTS_FIELDS = schema_of(report_id=TEXT, title=TEXT, visits=LONG)
 PAGE_NAME = "index.html"
 
 _PAGE_HEAD = """<!DOCTYPE html>
@@ -39,14 +41,22 @@ _PAGE_FOOT = "</body>\n</html>\n"
 
 
 def report_visit_counts(
-    spark: SparkSession, source: Source, target: str | None = None, pattern: str = VISIT_PATTERN
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    pattern: str = VISIT_PATTERN,
+    field: int | None = None,
 ) -> DataFrame:
     """Count the log lines that match ``pattern`` for each catalogued report.
 
-    The result replaces ``<target>/report_counts`` as lines of ``report id##title##visits``.
+    The pattern may match anywhere, or only in the given ``field`` (3 is the time). The result
+    replaces ``report_counts.txt`` in the folder ``target``: one line of ``id##title##visits`` for
+    each visited line of the catalogue, in the catalogue's order.
     """
-    counted = materialize(_counted_reports(spark, source, pattern))
-    write_delimited(counted.drop("pos"), f"{target or new_folder(spark, 'portal')}/{COUNTS_FOLDER}")
+    counted = materialize(_counted_reports(spark, source, pattern, field))
+    parts = new_folder(spark, "counts")
+    write_delimited(counted.orderBy("pos").select(COUNTS_FIELDS.names), parts)
+    _output_folder(spark, target).replace_from_parts(COUNTS_NAME, Folder(spark, parts))
     return counted
 
 
@@ -54,10 +64,12 @@ def report_directory(
     spark: SparkSession,
     source: Source,
     pattern: str = VISIT_PATTERN,
+    field: int | None = None,
     rules: SectionRules = SECTION_RULES,
 ) -> DataFrame:
     """Every visited report under each section keyword that it matches, in page order."""
-    return order_directory(categorize_reports(_counted_reports(spark, source, pattern), rules))
+    counted = _counted_reports(spark, source, pattern, field)
+    return order_directory(categorize_reports(counted, rules))
 
 
 def report_index_page(
@@ -65,20 +77,28 @@ def report_index_page(
     source: Source,
     target: str | None = None,
     pattern: str = VISIT_PATTERN,
+    field: int | None = None,
     rules: SectionRules = SECTION_RULES,
     page_name: str = PAGE_NAME,
+    counts_file: str | None = None,
 ) -> DataFrame:
-    """Publish the directory as one HTML page in the folder ``target``, and return its sections."""
-    entries = categorize_reports(_counted_reports(spark, source, pattern), rules)
-    sections = materialize(render_sections(entries, rules))
-    write_report_index(sections, target or new_folder(spark, "portal"), page_name)
+    """Publish the directory as one HTML page in the folder ``target``, and return its sections.
+
+    Given the ``counts_file`` of an earlier count, the page is made from that and not from the log.
+    """
+    if counts_file:
+        counted = read_delimited(spark, counts_file, COUNTS_FIELDS, numbered=True)
+    else:
+        counted = _counted_reports(spark, source, pattern, field)
+    sections = materialize(render_sections(categorize_reports(counted, rules), rules))
+    write_report_index(sections, _output_folder(spark, target), page_name)
     return sections
 
 
-def write_report_index(sections: DataFrame, folder: str, page_name: str = PAGE_NAME) -> None:
+def write_report_index(sections: DataFrame, folder: Folder, page_name: str = PAGE_NAME) -> None:
     """Replace the page with the rendered sections, one row each, in order."""
-    body = [html for _, html in sorted(sections.select("section_pos", "html").collect())]
-    Folder(sections.sparkSession, folder).replace_text(page_name, [_PAGE_HEAD, *body, _PAGE_FOOT])
+    body = "".join(html for _, html in sorted(sections.select("section_pos", "html").collect()))
+    folder.replace_text(page_name, _PAGE_HEAD + body + _PAGE_FOOT)
 
 
 def report_catalog_gaps(
@@ -110,6 +130,12 @@ def report_catalog_gaps(
     return gaps.where("gap IS NOT NULL")
 
 
-def _counted_reports(spark: SparkSession, source: Source, pattern: str) -> DataFrame:
-    counts = visit_counts(scan_table(spark, source, "visit_log"), pattern)
+def _counted_reports(
+    spark: SparkSession, source: Source, pattern: str, field: int | None
+) -> DataFrame:
+    counts = visit_counts(scan_table(spark, source, "visit_log"), pattern, field)
     return report_popularity(scan_table(spark, source, "report_catalog"), counts)
+
+
+def _output_folder(spark: SparkSession, target: str | None) -> Folder:
+    return Folder(spark, target or new_folder(spark, "portal"))

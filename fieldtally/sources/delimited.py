@@ -14,7 +14,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one hand-kept file, such as the report catalogue, numbered from 1 in ``pos``.
+    """The lines of one short file, such as the report catalogue, numbered from 1 in ``pos``.
 
     Line numbers need the file in one piece, so use :func:`read_lines` for anything that grows.
     """
@@ -27,10 +27,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, separator: str = FIELD_SEPARATOR
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    separator: str = FIELD_SEPARATOR,
+    numbered: bool = False,
 ) -> DataFrame:
     """Read fields by position. Missing or unreadable ones are null and extra ones are ignored."""
-    rows = read_lines(spark, path).toDF("_unread")
+    lines = read_numbered_lines(spark, path) if numbered else read_lines(spark, path)
+    rows = lines.withColumnRenamed("line", "_unread")
     for column in schema:
         rows = rows.withColumns(
             {
@@ -42,6 +47,6 @@ def read_delimited(
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = FIELD_SEPARATOR) -> None:
-    """Write one line per row in place of the earlier output. A null becomes an empty field."""
+    """Write one line per row into a new folder. A null becomes an empty field."""
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
-    rows.select(F.concat_ws(separator, *fields)).write.mode("overwrite").text(path)
+    rows.select(F.concat_ws(separator, *fields)).write.text(path, compression="none")

@@ -1,19 +1,22 @@
 """Single files and folder listings on any file system that Spark can reach."""
 
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system: local, HDFS or an object store."""
+    """A folder on a Hadoop-compatible file system: local, HDFS or an object store.
+
+    Files are written under a hidden name and then renamed, so readers never see half of one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_class(str(path))
+        self._path = self._hadoop("fs.Path")(str(path))
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path.getFileSystem(self._settings)
 
@@ -21,39 +24,58 @@ class Folder:
         """The sorted names in the folder, leaving out hidden ones; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        # One string crosses over from the JVM, instead of several calls for each file.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        lines = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+        names = (line.rpartition("/")[2] for line in lines)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
-        with closing(self._files.open(self._child(name))) as stream:
+        with self._open(name) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a file appear complete or not at all, and fail if it exists already."""
-        draft, target = self._draft([text]), self._child(name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            self._files.delete(draft, False)
-            raise FileExistsError(target.toString())
+        """Write a new file, and fail if it exists already."""
+        with self._write(name, overwrite=False) as stream:
+            stream.write(text.encode())
 
-    def replace_text(self, name: str, pieces: Iterable[str]) -> None:
-        """Swap in a complete new version of a file, so that readers never see half of it."""
-        jvm = self._spark._jvm
-        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
-        options = self._spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
-        context = contexts.getFileContext(self._files.getUri(), self._settings)
-        context.rename(self._draft(pieces), self._child(name), options)
+    def replace_text(self, name: str, text: str) -> None:
+        with self._write(name, overwrite=True) as stream:
+            stream.write(text.encode())
+
+    def replace_from_parts(self, name: str, parts: "Folder") -> None:
+        """Replace a file with the files of another folder, one after the other."""
+        with self._write(name, overwrite=True) as stream:
+            for part in parts.names():
+                with parts._open(part) as content:
+                    content.transferTo(stream)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
-    def _child(self, name: str):
-        return self._path_class(self._path, name)
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
+
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop("fs.Path")(self._path, name)
 
-    def _draft(self, pieces: Iterable[str]):
-        draft = self._child(f"_draft-{uuid4().hex}")
+    def _open(self, name: str) -> closing:
+        return closing(self._files.open(self._child(name)))
+
+    @contextmanager
+    def _write(self, name: str, overwrite: bool) -> Iterator[JavaObject]:
+        draft, target = self._child(f"_draft-{uuid4().hex}"), self._child(name)
         with closing(self._files.create(draft, False)) as stream:
-            for piece in pieces:
-                stream.write(piece.encode())
-        return draft
+            yield stream
+        if overwrite:
+            self._rename_over(draft, target)
+        elif self._files.exists(target) or not self._files.rename(draft, target):
+            self._files.delete(draft, False)
+            raise FileExistsError(target.toString())
+
+    def _rename_over(self, draft: JavaObject, target: JavaObject) -> None:
+        rename = self._hadoop("fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = self._hadoop("fs.FileContext")
+        contexts.getFileContext(self._files.getUri(), self._settings).rename(draft, target, options)

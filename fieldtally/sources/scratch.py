@@ -49,7 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Unlike a checkpoint, a written table has a true size, from which Spark decides whether it is
-    small enough to broadcast, and later steps read only the columns they need.
+    small enough to broadcast, and later steps read only the columns they need. Spark can also
+    split a hot key in a join with a written table, which it cannot in a join with an aggregate.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")

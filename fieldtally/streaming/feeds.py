@@ -10,6 +10,7 @@ from fieldtally.sources.database import Database
 from fieldtally.sources.schemas import TABLES
 from fieldtally.sources.tables import Source, origin_of, table_path
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # State that is never evicted has to live on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,9 +58,19 @@ class Feed:
 
         After a stop the last batch may come again under the same id; ``on_batch`` must allow that.
         """
-        writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
+        spark = rows.sparkSession
+        adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+        state = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # Spark turns adaptive execution off for a stateful stream. What follows the state is
+            # ordinary batch work, which needs it to split skewed joins and to size its files.
+            with _settings(batch.sparkSession, adaptive):
+                on_batch(batch, batch_id)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _settings(rows.sparkSession, _STATE_SETTINGS):
+        with _settings(spark, state):
             query = writer.trigger(**trigger).start(checkpointLocation=f"{target}/_progress")
         try:
             query.awaitTermination()
@@ -68,13 +79,17 @@ class Feed:
 
 
 @contextmanager
-def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the ``defaults`` that the session leaves unset; a query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block. A query copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key in settings if settings[key] != before[key]]
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -90,7 +92,7 @@ def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the source tables of ``folder`` as views."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     for name in TABLES:
         path = Path(folder, f"{name}.parquet")
         database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
@@ -105,16 +107,33 @@ def rows_of(result: DataFrame | pa.Table) -> Counter:
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     """The same columns, types and rows as the plain SQL gives; doubles agree to nine digits."""
-    expected, actual = pa.table(connect(folder).sql(plain_sql(name))), result.toArrow()
+    database = connect(folder)
+    expected, actual = pa.table(database.sql(plain_sql(name))), result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
 
     doubles = [f.name for f in actual.schema if pa.types.is_floating(f.type)]
-    found, wanted = (rows_of(table.drop_columns(doubles)) for table in (actual, expected))
-    extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, f"extra {extra[:3]}, missing {missing[:3]}"
+    database.register("found", actual.drop_columns(doubles))
+    database.register("wanted", expected.drop_columns(doubles))
+    extra = database.sql("FROM found EXCEPT ALL FROM wanted LIMIT 3").fetchall()
+    missing = database.sql("FROM wanted EXCEPT ALL FROM found LIMIT 3").fetchall()
+    assert not extra and not missing, f"extra {extra}, missing {missing}"
 
     order = [(column, "ascending") for column in actual.column_names if column not in doubles]
     for column in doubles:
         pairs = zip(*(table.sort_by(order)[column].to_pylist() for table in (actual, expected)))
         for one, other in pairs:
             assert one == other or math.isclose(one, other, rel_tol=1e-9), column
+
+
+def side_by_side(
+    request: pytest.FixtureRequest, test: Callable, run: Callable
+) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: start ``run`` on the parameters of every selected case of ``test``.
+
+    A job on small tables leaves most cores idle, so this saves much of the time of the cases.
+    """
+    items = (item for item in request.session.items if item.function is test)
+    cases = [tuple(item.callspec.params.values()) for item in items]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)

@@ -6,8 +6,8 @@ import pytest
 
 from fieldtally import queries
 from fieldtally.operators.visits import visit_counts
+from fieldtally.plans.portal.directory import COUNTS_FIELDS
 from fieldtally.sources.delimited import read_delimited, read_lines, read_numbered_lines
-from fieldtally.sources.schemas import LONG, TEXT, schema_of
 from tests.support import rows_of
 
 # The log and the catalogue, with its attempts at injecting markup, are made up for the test.
@@ -54,11 +54,15 @@ def test_the_counts_file_is_replaced_and_reads_back(spark, source, tmp_path):
         (6, "misc_c", "丁", 1),
         (7, "machine_d' x='机", 'R&D <script>"hosts"', 1),
     ]
-    fields = schema_of(report_id=TEXT, title=TEXT, visits=LONG)
-    written = read_delimited(spark, str(tmp_path / "report_counts"), fields)
+    counts_file = tmp_path / "report_counts.txt"
+    assert counts_file.read_text(encoding="utf-8").startswith("gx_infor_b##乙##1\ngx_a##甲##2\n")
+    written = read_delimited(spark, str(counts_file), COUNTS_FIELDS)
     assert rows_of(written) == rows_of(result.drop("pos"))
     assert (tmp_path / "log.txt").exists()
 
+    from_file = queries.report_index_page(spark, {}, counts_file=str(counts_file))
+    assert rows_of(from_file) == rows_of(queries.report_index_page(spark, source))
+
 
 def test_the_pattern_can_be_held_to_the_time_field(source):
     counts = visit_counts(source["visit_log"], "^2014", field=3)
