@@ -55,12 +55,13 @@ def periods_of(slices: Iterable[Slice]) -> list[int]:
     return sorted({piece.kpi_mon for piece in slices})
 
 
-def touched_slices(sales: DataFrame, periods: Iterable[int], kpis: Sequence[Kpi]) -> list[Slice]:
+def touched_slices(sales: DataFrame, periods: Sequence[int], kpis: Sequence[Kpi]) -> list[Slice]:
     """The slices of ``periods`` that ``sales`` count for, directly or as the year before.
 
-    ``sales`` have a reported ``channel`` and a ``period`` of those years, so few pairs come back.
+    ``sales`` have a reported ``channel`` and a ``period``; one row per pair of these is collected.
     """
-    pairs = sales.select("channel", "period").distinct().collect()
+    relevant = sales.where(in_periods("period", with_prior_year(periods)))
+    pairs = relevant.select("channel", "period").distinct().collect()
     sold = {(CATEGORIES[channel], period) for channel, period in pairs}
     return [
         piece

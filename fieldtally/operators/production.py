@@ -10,9 +10,9 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.config import CHANNELS, PRODUCTION_KPIS, TEAM_CODES, ProductionKpi
+from fieldtally.config import CHANNELS, PREMIUM_LIMIT, PRODUCTION_KPIS, TEAM_CODES, ProductionKpi
 from fieldtally.functions.amounts import count_where, total
-from fieldtally.functions.dates import day_in_periods, in_periods, month_of_day
+from fieldtally.functions.dates import day_in_periods, in_periods, is_real_month, month_of_day
 from fieldtally.operators.yoy import yoy_compare
 from fieldtally.periods import is_day, with_prior_year
 
@@ -41,6 +41,12 @@ def monthly_entries(entries: DataFrame, months: Iterable[int]) -> DataFrame:
     return in_months(in_channels(entries), months)
 
 
+def dated_entries(entries: DataFrame) -> DataFrame:
+    """Like :func:`monthly_entries`, for every month of the calendar."""
+    dated = in_channels(entries).withColumn("mon", month_of_day("sale_day"))
+    return dated.where(is_real_month("mon") & F.expr("sale_day % 100 BETWEEN 1 AND 31"))
+
+
 def premium_totals(entries: DataFrame, *keys: str) -> DataFrame:
     """The number of ``entries`` and their ``gmbf`` and ``bzbf`` per key; null amounts are 0."""
     return entries.groupBy(*keys).agg(
@@ -72,6 +78,11 @@ def in_premium_range(floor: int, ceiling: int, column: str = "bzbf") -> str:
     return f"{column} >= {floor} AND {column} <= {ceiling}"
 
 
+def filter_value_range(totals: DataFrame, floor: int, ceiling: int = PREMIUM_LIMIT) -> DataFrame:
+    """The agent totals whose standard premium lies within the bounds."""
+    return totals.where(in_premium_range(floor, ceiling))
+
+
 def counts_for(kpi: ProductionKpi) -> str:
     """The SQL condition that an agent's total counts for ``kpi``."""
     return in_premium_range(kpi.floor, kpi.ceiling)

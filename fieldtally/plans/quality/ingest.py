@@ -82,10 +82,15 @@ def _entry_status() -> Column:
 
 
 def _add_unseen(table: PeriodTable, entries: DataFrame) -> None:
-    """Copies are identical, so grouping by every column collapses them before the shuffle."""
+    """Add the entries that the table does not hold yet.
+
+    Copies are identical. So grouping by every column collapses them before the shuffle, and an
+    earlier copy can only lie in the same month.
+    """
     unique = entries.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
     with table.change() as draft:
-        draft.add(unique.join(draft.read(), "entry_id", "anti"))
+        months = draft.periods_with(entries) if draft.periods else None
+        draft.add(unique.join(draft.read(months), "entry_id", "anti"))
 
 
 def _both(accepted: PeriodTable, quarantine: PeriodTable) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldtally.config import DEFAULT_RUN_TIME, PREMIUM_LIMIT, TIERS
+from fieldtally.config import DEFAULT_RUN_TIME, TIERS
 from fieldtally.functions.amounts import count_where, highest_tier, ratio, total
 from fieldtally.functions.dates import in_periods, next_month
 from fieldtally.functions.literals import each_number
-from fieldtally.operators.production import in_premium_range, premium_totals
+from fieldtally.operators.production import filter_value_range, premium_totals
 from fieldtally.operators.sequences import month_runs, running_sums, top_per_group
 from fieldtally.periods import history_months
 from fieldtally.plans.sales.inputs import agent_entries, reported_entries
@@ -39,7 +39,7 @@ def agent_leaderboard(
     """The best agents of each channel, branch and month by standard premium."""
     board = ("channel", "branch", "mon")
     totals = premium_totals(agent_entries(spark, source, run_time), *board, "agntnum")
-    competing = totals.where(in_premium_range(0, PREMIUM_LIMIT))
+    competing = filter_value_range(totals, floor=0)
     best = top_per_group(competing, board, [F.desc("bzbf"), "agntnum"], places)
     named = _with_agent_name(best, scan_table(spark, source, "agents"))
     return named.select(*board, "place", "agntnum", "agntname", "bzbf")
@@ -50,7 +50,7 @@ def agent_qualifying_streaks(
 ) -> DataFrame:
     """Each agent's unbroken runs of months in a tier, with the premium written during them."""
     totals = premium_totals(agent_entries(spark, source, run_time), "agntnum", "mon")
-    qualifying = totals.where(in_premium_range(tier, PREMIUM_LIMIT))
+    qualifying = filter_value_range(totals, floor=tier)
     return month_runs(qualifying, ["agntnum"], total("bzbf").alias("bzbf"))
 
 

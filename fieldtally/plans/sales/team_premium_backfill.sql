@@ -19,4 +19,4 @@ SELECT unnest(coalesce(t.team, l.team)), coalesce(t.mon, l.mon + 100) AS kpi_mon
        CASE WHEN l.mon IS NULL THEN 'this_only' WHEN t.mon IS NULL THEN 'last_only' ELSE 'both' END
            AS presence
 FROM teams t FULL JOIN teams l ON t.team IS NOT DISTINCT FROM l.team AND t.mon = l.mon + 100
-WHERE coalesce(t.mon, l.mon + 100) <= 201612
+WHERE coalesce(t.mon, l.mon + 100) BETWEEN 201501 AND 201612

@@ -38,8 +38,7 @@ def roster_snapshot_upsert(
     months = [month_key(run_time), add_months(month_key(run_time), 1)]
     serving = serving_at_opening(agents, months)
     with table.change() as draft:
-        untouched = draft.read(months).join(serving, ["mon", "agntnum"], "anti")
-        draft.drop(months)
+        untouched = draft.take(months).join(serving, ["mon", "agntnum"], "anti")
         draft.add(leader_names(serving, agents).select(*untouched.columns).union(untouched))
     return table.read()
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldtally.functions.dates import in_periods
 from fieldtally.sources.files import Folder
 from fieldtally.sources.schemas import TEXT, conform, schema_of
 
@@ -123,11 +124,23 @@ class Version:
         """The rows of the given periods, or all rows. Later changes do not affect the result."""
         return self._scan(self._folders_of(periods))
 
+    def periods_with(self, rows: DataFrame) -> list[int]:
+        """Those of the table's periods that occur in ``rows``."""
+        column = self.table.period_column
+        found = rows.where(in_periods(column, self.periods)).select(column).distinct()
+        return sorted(period for (period,) in found.collect())
+
     def drop(self, periods: Collection[int] | None = None) -> None:
         """Take the given periods, or everything, out of the table. No data is read or moved."""
         for folder in self._folders_of(periods):
             del self.folders[folder]
 
+    def take(self, periods: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`drop`, and return the dropped rows, to be added again in changed form."""
+        rows = self.read(periods)
+        self.drop(periods)
+        return rows
+
     def add(self, rows: DataFrame | None = None, copied: DataFrame | None = None) -> DataFrame:
         """Write ``rows`` and ``copied`` into this version, and return both as read back.
 

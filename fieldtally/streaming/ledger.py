@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from fieldtally.config import DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT, TIERS
 from fieldtally.functions.amounts import total
-from fieldtally.functions.dates import is_real_day, month_of_day
+from fieldtally.functions.dates import in_periods, is_real_day, month_of_day
 from fieldtally.operators.kpi_rows import in_slices, is_base_row, periods_of, touched_slices
 from fieldtally.operators.naming import leader_names
 from fieldtally.operators.production import (
     CHANNEL_TEAM,
-    agent_period_totals,
+    dated_entries,
     in_channels,
     in_premium_range,
-    monthly_entries,
     premium_totals,
     production_yoy,
 )
@@ -70,10 +69,26 @@ def stream_daily_team_premium(
         days.add(figures.withColumn("mon", month), batch_id)
 
     dated = in_channels(feed.read(spark, source, "premium_entries")).where("sale_day IS NOT NULL")
-    feed.run(dated.drop("policy_no", "agntnum").dropDuplicates(["entry_id"]), on_batch, target)
+    feed.run(_first_arrivals(dated.drop("policy_no", "agntnum")), on_batch, target)
     return days.read().drop("mon")
 
 
+def _first_arrivals(entries: DataFrame) -> DataFrame:
+    """Each entry of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of an entry to one task. Copies are identical, so an
+    aggregation by every column collapses them before the shuffle. The current timestamp is that of
+    the batch, and stays the same when a batch is replayed.
+    """
+    return (
+        entries.withColumn("batch", F.current_timestamp())
+        .groupBy(*entries.columns)
+        .agg(F.expr("min(batch) = max(batch) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def stream_monthly_tier_counts(
     spark: SparkSession,
     source: Source,
@@ -84,16 +99,17 @@ def stream_monthly_tier_counts(
     """Keep each branch's monthly tier counts current, moving agents down again on reversals.
 
     The agents' totals live in Spark's state store. A batch brings the totals that changed together
-    with the entries that changed them, so its cost does not depend on the history.
+    with the entries that changed them, so its cost does not depend on the history. The table holds
+    all months; the result is those from January of last year through the month of the run.
     """
     target = target or new_folder(spark, "tier-counts")
     counts = tier_count_table(spark, target)
-    entries = monthly_entries(feed.read(spark, source, "premium_entries"), history_months(run_time))
+    entries = dated_entries(feed.read(spark, source, "premium_entries"))
     totals = premium_totals(entries, *_AGENT_MONTH).drop("gmbf")
     changes = entries.selectExpr(*_AGENT_MONTH, "coalesce(bzbf, 0) AS added")
     updates = totals.unionByName(changes, allowMissingColumns=True)
     feed.run(updates, lambda batch, batch_id: counts.add(_tier_moves(batch), batch_id), target)
-    return counts.read()
+    return counts.read().where(in_periods("mon", history_months(run_time)))
 
 
 def _tier_moves(updates: DataFrame) -> DataFrame:
@@ -121,7 +137,8 @@ def stream_kpi_slice_upsert(
     """Keep the year's premium slices of the KPI table current, restating months for late entries.
 
     The premium bounds apply to an agent's whole month, so the agents' totals are kept beside the
-    table and the slices that a batch touches are recomputed from them, not from the ledger. A
+    table and the slices that a batch touches are recomputed from them, not from the ledger. Totals
+    are kept for all months, so nothing is missing when the job is restarted in a later one. A
     target that was never written starts with the base rows of ``kpi_store``.
     """
     table = kpi_table(spark, target)
@@ -133,7 +150,7 @@ def stream_kpi_slice_upsert(
 
     def on_batch(entries: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            added = materialize(agent_period_totals(entries, months))
+            added = materialize(premium_totals(entries, *CHANNEL_TEAM, "agntnum", "period"))
             agents.add(added, batch_id)
             slices = touched_slices(added, months, PREMIUM_KPIS)
         if not slices:
@@ -144,5 +161,6 @@ def stream_kpi_slice_upsert(
         with table.change() as draft:
             replace_slice(draft, rows, in_slices(slices), touched)
 
-    feed.run(feed.read(spark, source, "premium_entries"), on_batch, table.path)
+    dated = dated_entries(feed.read(spark, source, "premium_entries"))
+    feed.run(dated.withColumnRenamed("mon", "period"), on_batch, table.path)
     return table.read()

@@ -122,10 +122,10 @@ def _merge_sessions(draft: Version, visits: DataFrame, gap: int) -> None:
         reach = materialize(reach)
         first_month = reach.agg(F.min(month_of_time("earliest"))).first()[0]
         candidates = draft.read([m for m in draft.periods if first_month and m >= first_month])
-        months = candidates.where("report_id IS NULL").join(reach, "viewer").where(within_reach)
-        affected = [row.end_mon for row in months.select("end_mon").distinct().collect()]
+        nearby = candidates.where("report_id IS NULL").join(reach, "viewer").where(within_reach)
+        affected = draft.periods_with(nearby)
 
-    stored = draft.read(affected).join(reach, "viewer", "left")
+    stored = draft.take(affected).join(reach, "viewer", "left")
     reopened = stored.where(f"{within_reach} AND report_id IS NOT NULL")
     spans = reopened.select(*_SESSION, "report_id", "visits").union(
         visits.selectExpr("viewer", "visit_time", "visit_time", "report_id", "1L")
@@ -138,5 +138,4 @@ def _merge_sessions(draft: Version, visits: DataFrame, gap: int) -> None:
         .agg(F.sum("visits").alias("visits"), F.count("*").alias("reports"))
         .withColumn("end_mon", month_of_time("session_end"))
     )
-    draft.drop(affected)
     draft.add(sessions.unionByName(stored.where(f"NOT ({within_reach})").select(*SESSIONS.names)))

@@ -34,9 +34,7 @@ class RunningTotals:
             draft.add(changes)
             parts = Counter(draft.folders.values())
             if crowded := [period for period, count in parts.items() if count >= self.max_parts]:
-                compacted = self._combine(draft.read(crowded))
-                draft.drop(crowded)
-                draft.add(compacted)
+                draft.add(self._combine(draft.take(crowded)))
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current figures, one row per key."""

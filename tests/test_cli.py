@@ -8,11 +8,12 @@ from fieldtally.streaming.feeds import Feed
 from tests.support import entry, rows_of, write_source
 
 
-@pytest.mark.parametrize("arguments", [[], *([name] for name in queries.__all__)], ids=str)
-def test_every_command_explains_itself(capsys, arguments):
-    with pytest.raises(SystemExit, match="0"):
-        cli.main([*arguments, "--help"])
-    assert "usage: fieldtally" in capsys.readouterr().out
+def test_every_command_explains_itself(capsys):
+    parser = cli.build_parser()
+    for arguments in [[], *([name] for name in queries.__all__)]:
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([*arguments, "--help"])
+        assert " ".join(["usage: fieldtally", *arguments]) in capsys.readouterr().out
 
 
 def test_options_take_the_types_of_their_parameters():

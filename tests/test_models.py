@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -19,13 +20,27 @@ def large(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def learned(spark, large) -> dict:
+    """The results of the models on the large sample, trained side by side."""
+    models = {
+        "attrition": queries.agent_attrition_scores,
+        "forecast": queries.team_premium_forecast,
+        "segments": queries.agent_production_segments,
+        "recommendations": queries.report_recommendations,
+        "sections": queries.report_section_suggestions,
+    }
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(model, spark, large) for name, model in models.items()}
+
+
 @pytest.fixture
 def tables(spark, data_dir) -> dict:
     return {name: scan_table(spark, str(data_dir / "sf0.01"), name) for name in TABLES}
 
 
-def test_attrition_scores_rank_leavers_above_stayers(spark, large):
-    scores = queries.agent_attrition_scores(spark, large).toPandas()
+def test_attrition_scores_rank_leavers_above_stayers(learned, large):
+    scores = learned["attrition"].result().toPandas()
 
     serving = connect(large).sql("""
         SELECT agntnum, coalesce(leave_day <= 20161201, false) FROM agents
@@ -60,8 +75,8 @@ def test_attrition_without_earlier_leavers_gives_one_low_rate(spark, tmp_path):
     assert set(rows_of(scores)) == {("a1", False, 1 / 14), ("a2", True, 1 / 14)}
 
 
-def test_forecast_beats_repeating_the_previous_month(spark, large):
-    result = queries.team_premium_forecast(spark, large)
+def test_forecast_beats_repeating_the_previous_month(learned, large):
+    result = learned["forecast"].result()
 
     expected = connect(large).sql(f"""
         WITH totals AS (
@@ -94,8 +109,8 @@ def test_forecast_without_history_repeats_the_previous_month(spark, tmp_path):
     assert set(rows_of(queries.team_premium_forecast(spark, source))) == {("YX", "T1", 70, 90, 70)}
 
 
-def test_segments_are_tight_and_numbered_from_the_weakest(spark, large):
-    result = queries.agent_production_segments(spark, large)
+def test_segments_are_tight_and_numbered_from_the_weakest(learned, large):
+    result = learned["segments"].result()
 
     expected = connect(large).sql(f"""
         SELECT agntnum, count(*), sum(bzbf), count(DISTINCT mon)
@@ -124,7 +139,7 @@ def test_equal_agents_share_a_segment(spark, tmp_path, premiums):
     ]
 
 
-def test_recommendations_beat_the_most_popular_reports(spark, large):
+def test_recommendations_beat_the_most_popular_reports(learned, large):
     earlier, later = defaultdict(set), defaultdict(set)
     visits = connect(large).sql(f"""
         SELECT DISTINCT viewer, report_id, visit_time < '2016-07-01'
@@ -137,7 +152,7 @@ def test_recommendations_beat_the_most_popular_reports(spark, large):
     popular = sorted(audience, key=lambda report_id: (-audience[report_id], report_id))
 
     suggested = defaultdict(dict)
-    for viewer, place, report_id in rows_of(queries.report_recommendations(spark, large)):
+    for viewer, place, report_id in rows_of(learned["recommendations"].result()):
         suggested[viewer][report_id] = place
 
     assert suggested.keys() == earlier.keys()
@@ -168,8 +183,8 @@ def test_viewers_with_few_candidates_get_all_of_them(spark, tmp_path):
     ]
 
 
-def test_section_suggestions_recover_held_out_sections(spark, large):
-    result = queries.report_section_suggestions(spark, large).collect()
+def test_section_suggestions_recover_held_out_sections(learned, large):
+    result = learned["sections"].result().collect()
 
     expected = connect(large).sql(f"""
         WITH reports AS (

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut up, stopped and replayed."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from fieldtally.sources.schemas import INT, LONG, schema_of
 from fieldtally.streaming.feeds import Feed
 from fieldtally.streaming.totals import RunningTotals
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, rows_of, side_by_side, write_rows
+from tests.support import assert_matches_sql, entry, rows_of, side_by_side, write_rows, write_source
 
 FOLLOWED_TABLES = {
     "stream_daily_team_premium": "premium_entries",
@@ -92,3 +93,13 @@ def test_compaction_bounds_the_parts_of_a_period_and_keeps_the_figures(spark, tm
 
     assert sorted(table.current().folders.values()) == [0, 0, 1, 1]
     assert set(rows_of(totals.read())) == {(0, 4, 3), (1, 2, 3)}
+
+
+def test_entries_for_a_later_month_are_kept_for_a_later_run(spark, tmp_path):
+    source, inbox = write_source(tmp_path / "source"), tmp_path / "inbox"
+    for month in (1, 2):
+        write_rows(inbox / f"{month}.parquet", "premium_entries", [entry(20160201, 10)])
+        result = queries.stream_kpi_slice_upsert(
+            spark, source, datetime(2016, month, 1), str(tmp_path / "kpi"), Feed(str(inbox))
+        )
+    assert rows_of(result.select("kpi_mon", "this_mon")) == {(201602, 20): 2}
