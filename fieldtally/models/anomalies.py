@@ -2,14 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.config import DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT
+from fieldtally.config import (
+    CHANNEL_TEAM,
+    DEFAULT_RUN_TIME,
+    PREMIUM_KPIS,
+    PREMIUM_LIMIT,
+    ProductionKpi,
+)
 from fieldtally.functions.amounts import total
-from fieldtally.functions.literals import quoted
-from fieldtally.operators.production import CHANNEL_TEAM
-from fieldtally.plans.sales.inputs import reported_entries
+from fieldtally.plans.inputs import reported_entries
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import Source
 
@@ -37,23 +41,31 @@ def premium_anomaly_alerts(
     as the KPIs leave those out anyway.
     """
     days = materialize(_team_days(reported_entries(spark, source, run_time)))
-    judged = ", ".join(
-        f"{quoted(kpi.label)}, {a}, largest_{a}, expm1(level_{a}), "
-        f"({_magnitude(a)} - level_{a}) / greatest(spread_{a}, {_LEAST_SPREAD})"
-        for kpi, a in zip(PREMIUM_KPIS, _AMOUNTS, strict=True)
-    )
-    verdict = "kpi_name, premium, largest_entry, usual, score"
     return (
         days.withColumn("team", F.struct(*CHANNEL_TEAM))
         .join(_usual_levels(days), "team")
-        .selectExpr("team.*", "sale_day", "entries", f"stack(2, {judged}) AS ({verdict})")
+        .select("team.*", "sale_day", "entries", F.inline(F.array(*map(_verdict, PREMIUM_KPIS))))
         .where(F.col("score") >= threshold)
-        .withColumn("kind", F.expr("IF(premium < 0, 'reversal', 'spike')"))
+        .withColumn("kind", F.when(F.col("premium") < 0, "reversal").otherwise("spike"))
+    )
+
+
+def _verdict(kpi: ProductionKpi) -> Column:
+    """One premium of a team's day, held against the team's usual level."""
+    level = F.col(f"level_{kpi.amount}")
+    spread = F.greatest(f"spread_{kpi.amount}", F.lit(_LEAST_SPREAD))
+    return F.struct(
+        F.lit(kpi.label).alias("kpi_name"),
+        F.col(kpi.amount).alias("premium"),
+        F.col(f"largest_{kpi.amount}").alias("largest_entry"),
+        F.expm1(level).alias("usual"),
+        ((_magnitude(kpi.amount) - level) / spread).alias("score"),
     )
 
 
-def _magnitude(amount: str) -> str:
-    return f"IF({amount} = 0, NULL, log1p(abs(double({amount}))))"
+def _magnitude(amount: str) -> Column:
+    """The size of an amount on a log scale. A day that nets to zero says nothing about it."""
+    return F.expr(f"IF({amount} = 0, NULL, log1p(abs(double({amount}))))")
 
 
 def _team_days(entries: DataFrame) -> DataFrame:
@@ -69,22 +81,28 @@ def _team_days(entries: DataFrame) -> DataFrame:
 
 
 def _usual_levels(days: DataFrame) -> DataFrame:
-    """Each team's level and spread per amount, drawn towards its channel's if it has few days."""
-    figures = {f"level_{a}": f"{a}[1]" for a in _AMOUNTS}
-    figures |= {f"spread_{a}": f"({a}[2] - {a}[0]) / {_QUARTILE_RANGE}" for a in _AMOUNTS}
-    # The calendar bounds the days of a team, so their quartiles can be exact.
-    quartiles = (F.percentile(F.expr(_magnitude(a)), [0.25, 0.5, 0.75]).alias(a) for a in _AMOUNTS)
-    own = materialize(
-        days.groupBy(*CHANNEL_TEAM)
-        .agg(F.count("*").alias("days"), *quartiles)
-        .selectExpr(*CHANNEL_TEAM, "days", *(f"{sql} AS {name}" for name, sql in figures.items()))
-    )
-    typical = own.groupBy("channel").agg(
-        *(F.expr(f"sum({x} * days) / sum(nvl2({x}, days, NULL)) AS typical_{x}") for x in figures)
-    )
-    blended = (
-        f"({x} * days + typical_{x} * {_PRIOR_DAYS}) / (days + {_PRIOR_DAYS}) AS {x}"
-        for x in figures
-    )
-    teams = own.join(materialize(typical), "channel").withColumn("team", F.struct(*CHANNEL_TEAM))
-    return teams.selectExpr("team", *blended)
+    """Each ``team``'s levels and spreads, drawn towards its channel's if it has few days."""
+    own = materialize(_own_levels(days))
+    figures = [f"{kind}_{amount}" for kind in ("level", "spread") for amount in _AMOUNTS]
+
+    def typical(figure: str) -> Column:
+        mean_by_days = f"sum({figure} * days) / sum(days) FILTER (WHERE {figure} IS NOT NULL)"
+        return F.expr(mean_by_days).alias(f"typical_{figure}")
+
+    def blended(figure: str) -> Column:
+        weighted = f"{figure} * days + typical_{figure} * {_PRIOR_DAYS}"
+        return F.expr(f"({weighted}) / (days + {_PRIOR_DAYS})").alias(figure)
+
+    channels = materialize(own.groupBy("channel").agg(*map(typical, figures)))
+    team = F.struct(*CHANNEL_TEAM).alias("team")
+    return own.join(channels, "channel").select(team, *map(blended, figures))
+
+
+def _own_levels(days: DataFrame) -> DataFrame:
+    """What each team's own ``days`` suggest. The calendar bounds them, so quartiles are exact."""
+    figures = [F.count("*").alias("days")]
+    for amount in _AMOUNTS:
+        quartiles = F.percentile(_magnitude(amount), [0.25, 0.5, 0.75])
+        spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE
+        figures += [quartiles[1].alias(f"level_{amount}"), spread.alias(f"spread_{amount}")]
+    return days.groupBy(*CHANNEL_TEAM).agg(*figures)

@@ -3,11 +3,11 @@
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.config import DEFAULT_RUN_TIME, STANDARD_PREMIUM
-from fieldtally.functions.amounts import AMOUNT, tally, total
+from fieldtally.functions.amounts import tally, total
 from fieldtally.functions.dates import month_number
 from fieldtally.models.features import feature_vector
 from fieldtally.operators.production import counts_for, monthly_entries, premium_totals
@@ -17,6 +17,9 @@ from fieldtally.sources.tables import Source, scan_table
 
 # A forecast rests on this many months, the latest one included.
 LOOKBACK = 3
+_PAST_FIGURES = {
+    f"{figure}_{back}": (figure, back) for figure in ("bzbf", "entries") for back in range(LOOKBACK)
+}
 
 
 def team_premium_forecast(
@@ -39,8 +42,7 @@ def team_premium_forecast(
     months = month_range(add_months(first, 1 - LOOKBACK), month)
     entries = monthly_entries(scan_table(spark, source, "premium_entries"), months)
     history = materialize(_team_history(entries).where(F.col("mon").between(first, latest)))
-    past = (f"{figure}_{back}" for figure in ("bzbf", "entries") for back in range(LOOKBACK))
-    history = history.withColumn("features", feature_vector(map(_signed_root, past)))
+    history = history.withColumn("features", feature_vector(map(_signed_root, _PAST_FIGURES)))
 
     training, current = history.where(F.col("mon") < latest), history.where(F.col("mon") == latest)
     if training.isEmpty():
@@ -67,12 +69,13 @@ def _team_history(entries: DataFrame) -> DataFrame:
         .withColumn("month_no", month_number("mon"))
     )
     by_month = Window.partitionBy(*team).orderBy("month_no")
-    shifts = {f"{f}_{back}": (f, -back) for f in ("bzbf", "entries") for back in range(LOOKBACK)}
-    shifted = (
-        F.zeroifnull(F.max(figure).over(by_month.rangeBetween(by, by))).cast(AMOUNT).alias(name)
-        for name, (figure, by) in {**shifts, "actual": ("bzbf", 1)}.items()
-    )
-    return monthly.select(*team, "mon", *shifted)
+
+    def shifted(figure: str, months: int) -> Column:
+        """A figure so many calendar months on; 0 if the team had no entries then."""
+        return F.zeroifnull(F.max(figure).over(by_month.rangeBetween(months, months)))
+
+    past = (shifted(figure, -back).alias(name) for name, (figure, back) in _PAST_FIGURES.items())
+    return monthly.select(*team, "mon", *past, shifted("bzbf", 1).alias("actual"))
 
 
 def _signed_root(value: str) -> str:

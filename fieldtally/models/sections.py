@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.config import SECTION_RULES, SectionRules
 from fieldtally.functions.amounts import count_where
-from fieldtally.functions.literals import quoted
-from fieldtally.operators.directory import first_listings
+from fieldtally.operators.directory import first_listings, match_keywords
 from fieldtally.operators.visits import viewer_visits
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import Source, scan_table
@@ -35,8 +34,7 @@ def report_section_suggestions(
     if not sections:
         return reports.selectExpr("report_id", "known_section", "string(NULL) AS suggested_section")
 
-    names = f"array({', '.join(map(quoted, sections))})"
-    reports = reports.withColumn("label", F.expr(f"array_position({names}, taught) - 1"))
+    reports = reports.withColumn("label", F.array_position(F.lit(sections), F.col("taught")) - 1)
     audiences = _audiences(scan_table(spark, source, "visit_log"), reports, len(sections))
     shares = audiences.columns[1:]
     described = materialize(reports.join(audiences, "report_id", "left").fillna(0, shares))
@@ -46,23 +44,19 @@ def report_section_suggestions(
     worded = described.withColumn("terms", F.expr(_TITLE_TERMS))
     points = features.transform(titles.transform(worded))
     model = NaiveBayes(smoothing=0.1).fit(points.where("label IS NOT NULL"))
-    return model.transform(points.where("label IS NULL")).selectExpr(
-        "report_id", "known_section", f"{names}[int(prediction)] AS suggested_section"
-    )
+    suggested = F.get(F.lit(sections), F.col("prediction").cast("int")).alias("suggested_section")
+    untaught = points.where("label IS NULL")
+    return model.transform(untaught).select("report_id", "known_section", suggested)
 
 
 def _labelled_reports(catalog: DataFrame, rules: SectionRules) -> DataFrame:
     """Reports whose id names at most one section; ``taught`` is it, unless they are held out."""
-    tests = (
-        f"IF(exists(CAST(array({', '.join(map(quoted, keywords))}) AS array<string>), "
-        f"keyword -> contains(report_id, keyword)), {quoted(section)}, NULL)"
-        for section, keywords in rules.items()
-    )
+    reports = first_listings(catalog).where("report_id != ''")
+    named = match_keywords(reports, F.col("report_id"), rules).groupBy("report_id")
     return (
-        first_listings(catalog)
-        .withColumn("matched", F.expr(f"array_compact(array({', '.join(tests)}))"))
-        .where("report_id != '' AND size(matched) <= 1")
-        .selectExpr("report_id", "title", "pos", "get(matched, 0) AS known_section")
+        reports.join(named.agg(F.collect_set("section").alias("named")), "report_id", "left")
+        .where("named IS NULL OR size(named) = 1")
+        .selectExpr("report_id", "title", "pos", "named[0] AS known_section")
         .withColumn("taught", F.expr(f"IF(pos % {_HOLD_OUT_EVERY} = 0, NULL, known_section)"))
     )
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from fieldtally.config import DEFAULT_RUN_TIME
 from fieldtally.functions.amounts import tally, total
 from fieldtally.models.features import SEED, feature_vector
 from fieldtally.operators.production import premium_totals
-from fieldtally.plans.sales.inputs import agent_entries
+from fieldtally.plans.inputs import agent_entries
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import Source
 
@@ -53,7 +54,6 @@ def agent_production_segments(
 
     points = agents.withColumn("features", feature_vector(scaled))
     model = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.02).fit(points)
-    strength = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
-    numbers = F.lit([sorted(strength).index(entry) for entry in strength])
-    segment = F.get(numbers, "prediction").alias("segment")
+    weakest_first = np.argsort([centre.sum() for centre in model.clusterCenters()])
+    segment = F.get(F.lit(np.argsort(weakest_first).tolist()), "prediction").alias("segment")
     return model.transform(points).select(*agents.columns, segment)

@@ -5,10 +5,16 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.config import OPENING_HEADCOUNT, SUPERVISOR_GRADES, SUPERVISORS, UNIT_NAMES
+from fieldtally.config import (
+    CHANNEL_TEAM,
+    OPENING_HEADCOUNT,
+    SUPERVISOR_GRADES,
+    SUPERVISORS,
+    UNIT_NAMES,
+)
 from fieldtally.functions.dates import in_periods, month_of_day
 from fieldtally.functions.literals import each_record
-from fieldtally.operators.production import CHANNEL_TEAM, in_channels
+from fieldtally.operators.production import in_channels
 from fieldtally.operators.yoy import yoy_compare
 from fieldtally.periods import DayWindow, month_start_points, with_prior_year
 

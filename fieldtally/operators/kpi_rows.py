@@ -4,7 +4,7 @@ Base rows are the team-level rows of a single channel. All other rows are sums o
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from fieldtally.config import (
     SUPERVISORS,
     TEAM,
     TOTAL,
+    UNIT_NAMES,
     Kpi,
 )
 from fieldtally.functions.amounts import AMOUNT
@@ -127,6 +128,14 @@ def tag_kpi_rows(figures: DataFrame, run_time: datetime) -> DataFrame:
     return figures.withColumns(labels).select(*KPI_ROWS.names)
 
 
+def as_slices(wide: DataFrame, slices: Collection[Slice], run_time: datetime) -> DataFrame:
+    """Turn wide team figures that carry their four names into the rows of ``slices``."""
+    labels = {piece.kpi_name for piece in slices}
+    kpis = [kpi for kpi in ALL_KPIS if kpi.label in labels]
+    figures = select_measure(wide, ("channel", *UNIT_NAMES), kpis)
+    return tag_kpi_rows(figures, run_time).where(in_slices(slices))
+
+
 def stack_kpi_rows(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, repeats included. A column that a part lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -4,7 +4,6 @@ Names are joined on after aggregation, when a team is a single row. No join is f
 Spark does so where a lookup's measured size allows, and otherwise shuffles and splits hot keys.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,18 +31,6 @@ def require_unique_codes(**lookups: DataFrame) -> None:
         raise DuplicateCodeError(f"{kind} {code!r} is listed {count} times")
 
 
-@dataclass(frozen=True)
-class Lookups:
-    """The three tables that give names. They are checked for repeated codes on creation."""
-
-    agents: DataFrame
-    branches: DataFrame
-    areas: DataFrame
-
-    def __post_init__(self) -> None:
-        require_unique_codes(agntnum=self.agents, branch=self.branches, aracde=self.areas)
-
-
 def branch_name(rows: DataFrame, branches: DataFrame) -> DataFrame:
     """Add ``branch_name``, which is null for an unknown code."""
     names = branches.selectExpr("branch", "trim(branch_name) AS branch_name")
@@ -72,7 +59,9 @@ def places_by_name(rows: DataFrame, branches: DataFrame, areas: DataFrame) -> Da
     return named.withColumnsRenamed({"branch_name": "branch", "area_name": "aracde"})
 
 
-def display_names(teams: DataFrame, lookups: Lookups) -> DataFrame:
+def display_names(
+    teams: DataFrame, agents: DataFrame, branches: DataFrame, areas: DataFrame
+) -> DataFrame:
     """Add all four names to team codes, with placeholders for units without a known leader."""
-    placed = area_name(branch_name(teams, lookups.branches), lookups.areas)
-    return leader_names(placed, lookups.agents).fillna(PLACEHOLDERS)
+    placed = area_name(branch_name(teams, branches), areas)
+    return leader_names(placed, agents).fillna(PLACEHOLDERS)

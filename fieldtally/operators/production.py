@@ -10,13 +10,23 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.config import CHANNELS, PREMIUM_LIMIT, PRODUCTION_KPIS, TEAM_CODES, ProductionKpi
+from fieldtally.config import (
+    CHANNEL_TEAM,
+    CHANNELS,
+    PREMIUM_KPIS,
+    PREMIUM_LIMIT,
+    PRODUCTION_KPIS,
+    ProductionKpi,
+)
 from fieldtally.functions.amounts import count_where, total
 from fieldtally.functions.dates import day_in_periods, in_periods, is_real_month, month_of_day
 from fieldtally.operators.yoy import yoy_compare
 from fieldtally.periods import is_day, with_prior_year
 
-CHANNEL_TEAM = ("channel", *TEAM_CODES)
+# The wide premium columns of a year-over-year comparison, under the ledger's own names.
+PREMIUM_COLUMNS = tuple(
+    f"{kpi.key}_{side} AS {kpi.amount}_{side}" for kpi in PREMIUM_KPIS for side in ("this", "last")
+)
 
 
 def in_channels(rows: DataFrame, channels: Iterable[str] = CHANNELS) -> DataFrame:

@@ -1,11 +1,13 @@
-"""The part of the ledger that the sales reports cover."""
+"""Inputs that many jobs share."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.operators.naming import require_unique_codes
 from fieldtally.operators.production import monthly_entries
 from fieldtally.periods import history_months
+from fieldtally.sources.schemas import LOOKUP_CODES
 from fieldtally.sources.tables import Source, scan_table
 
 
@@ -17,3 +19,11 @@ def reported_entries(spark: SparkSession, source: Source, run_time: datetime) ->
 def agent_entries(spark: SparkSession, source: Source, run_time: datetime) -> DataFrame:
     """Those of the reported entries that name their seller."""
     return reported_entries(spark, source, run_time).where("agntnum IS NOT NULL")
+
+
+def read_lookups(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
+    """Lookup tables, by default agents, branches and areas, checked to list no code twice."""
+    tables = tables or tuple(LOOKUP_CODES)
+    lookups = {LOOKUP_CODES[name]: scan_table(spark, source, name) for name in tables}
+    require_unique_codes(**lookups)
+    return list(lookups.values())

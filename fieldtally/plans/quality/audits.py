@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.config import (
+    CHANNEL_TEAM,
     CHANNELS,
     DEFAULT_RUN_TIME,
     DEPARTMENT,
@@ -21,13 +22,14 @@ from fieldtally.functions.literals import quoted
 from fieldtally.functions.text import first_field, later_fields, report_id_of
 from fieldtally.operators.headcount import serving_at_opening
 from fieldtally.operators.naming import display_names
-from fieldtally.operators.production import CHANNEL_TEAM, counts_for, premium_totals
+from fieldtally.operators.production import counts_for, premium_totals
 from fieldtally.operators.visits import filter_lines, matches
 from fieldtally.periods import history_months, with_prior_year, ytd_months
-from fieldtally.plans.kpi.measures import read_lookups
+from fieldtally.plans.inputs import read_lookups
+from fieldtally.sources.schemas import LOOKUP_CODES
 from fieldtally.sources.tables import Source, scan_table
 
-# The lookup table behind each code column, and the column in which that table lists its codes.
+# The lookup table behind each code column.
 _LOOKUP_OF = {
     "branch": "branches",
     "aracde": "areas",
@@ -35,7 +37,6 @@ _LOOKUP_OF = {
     "partnum": "agents",
     "teamnum": "agents",
 }
-_LISTED_IN = {"branches": "branch", "areas": "aracde", "agents": "agntnum"}
 _AUDITED_TABLES = ("premium_entries", "agents", "agent_history")
 
 
@@ -44,7 +45,7 @@ def unknown_code_audit(spark: SparkSession, source: Source) -> DataFrame:
     used = (_code_counts(scan_table(spark, source, name), name) for name in _AUDITED_TABLES)
     known = (
         scan_table(spark, source, name).selectExpr(f"'{name}' AS lookup", f"{column} AS code")
-        for name, column in _LISTED_IN.items()
+        for name, column in LOOKUP_CODES.items()
     )
     return (
         reduce(DataFrame.union, used)
@@ -154,7 +155,7 @@ def namesake_unit_audit(spark: SparkSession, source: Source) -> DataFrame:
     totals = premium_totals(scan_table(spark, source, "premium_entries"), *TEAM_CODES)
     levels = f"stack(2, {quoted(DEPARTMENT)}, '', '', {quoted(TEAM)}, teamname, teamnum)"
     return (
-        display_names(totals, read_lookups(spark, source))
+        display_names(totals, *read_lookups(spark, source))
         .selectExpr("* EXCEPT (teamname, teamnum)", f"{levels} AS (series, teamname, teamnum)")
         .groupBy("series", "branch_name", "area_name", "partname", "teamname")
         .agg(F.count_distinct(F.struct(*TEAM_CODES)).alias("units"), total("gmbf").alias("gmbf"))

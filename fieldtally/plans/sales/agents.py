@@ -12,7 +12,7 @@ from fieldtally.functions.literals import each_number
 from fieldtally.operators.production import filter_value_range, premium_totals
 from fieldtally.operators.sequences import month_runs, running_sums, top_per_group
 from fieldtally.periods import history_months
-from fieldtally.plans.sales.inputs import agent_entries, reported_entries
+from fieldtally.plans.inputs import agent_entries, reported_entries
 from fieldtally.sources.tables import Source, scan_table
 
 # Stand-ins for a tier in the migration matrix.

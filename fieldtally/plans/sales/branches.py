@@ -17,6 +17,7 @@ from fieldtally.functions.dates import day_of_time, next_month
 from fieldtally.functions.literals import each_number
 from fieldtally.functions.sketches import distinct_sketch, estimated_distinct
 from fieldtally.operators.production import (
+    PREMIUM_COLUMNS,
     agent_period_totals,
     monthly_entries,
     premium_totals,
@@ -24,8 +25,7 @@ from fieldtally.operators.production import (
 )
 from fieldtally.operators.yoy import yoy_compare
 from fieldtally.periods import month_key, with_prior_year, ytd_days, ytd_months
-from fieldtally.plans.sales.inputs import agent_entries, reported_entries
-from fieldtally.plans.sales.teams import PREMIUM_COLUMNS
+from fieldtally.plans.inputs import agent_entries, reported_entries
 from fieldtally.sources.tables import Source, scan_table
 
 

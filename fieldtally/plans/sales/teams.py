@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.config import (
+    CHANNEL_TEAM,
     CHANNELS,
     DEFAULT_RUN_TIME,
     PREMIUM_KPIS,
@@ -20,7 +21,7 @@ from fieldtally.operators.cooccurrence import links_by_shared_members
 from fieldtally.operators.graph import connected_components
 from fieldtally.operators.naming import display_names
 from fieldtally.operators.production import (
-    CHANNEL_TEAM,
+    PREMIUM_COLUMNS,
     agent_period_totals,
     filter_sales_window,
     premium_totals,
@@ -29,22 +30,16 @@ from fieldtally.operators.production import (
 )
 from fieldtally.operators.sequences import running_sums
 from fieldtally.periods import daily_period, history_months, month_range
-from fieldtally.plans.kpi.measures import read_lookups
-from fieldtally.plans.sales.inputs import reported_entries
+from fieldtally.plans.inputs import read_lookups, reported_entries
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.scratch import materialize, new_folder
 from fieldtally.sources.tables import Source, scan_table
 
-# The wide premium columns of a year-over-year comparison, under the ledger's own names.
-PREMIUM_COLUMNS = tuple(
-    f"{kpi.key}_{side} AS {kpi.amount}_{side}" for kpi in PREMIUM_KPIS for side in ("this", "last")
-)
-
 
 def team_display_names(spark: SparkSession, source: Source) -> DataFrame:
     """Every team that has business, with the names it is shown under and its number of entries."""
     teams = premium_totals(scan_table(spark, source, "premium_entries"), *TEAM_CODES)
-    named = display_names(teams, read_lookups(spark, source))
+    named = display_names(teams, *read_lookups(spark, source))
     return named.select(*TEAM_CODES, "branch_name", "area_name", "partname", "teamname", "entries")
 
 

@@ -90,10 +90,15 @@ class PeriodTable:
         return written
 
     def unused_folders(self) -> list[str]:
-        """Loads that the latest version does not name, for housekeeping while no job runs."""
-        used = {folder.partition("/")[0] for folder in self.current().folders}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith("load=") and n not in used]
+        """Data that the latest version does not name, for housekeeping while no job runs."""
+        folders = [name for name in self._names_in("") if name.startswith("load=")]
+        if self.period_column:
+            folders = [f"{load}/{name}" for load in folders for name in self._names_in(load)]
+        used = self.current().folders
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+
+    def _names_in(self, folder: str) -> list[str]:
+        return Folder(self.spark, f"{self.path}/{folder}").names()
 
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")

@@ -32,19 +32,19 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 # ``aracde`` is the area; ``partnum`` and ``teamnum`` are the agent numbers of the unit's leaders.
-CHANNEL_TEAM = schema_of(channel=TEXT, branch=TEXT, aracde=TEXT, partnum=TEXT, teamnum=TEXT)
+TEAM_FIELDS = schema_of(channel=TEXT, branch=TEXT, aracde=TEXT, partnum=TEXT, teamnum=TEXT)
 
 # ``gmbf`` is gross and ``bzbf`` standard premium; both are negative in a reversal.
 PREMIUM_ENTRIES = schema_of(
     *schema_of(entry_id=LONG, policy_no=LONG, agntnum=TEXT),
-    *CHANNEL_TEAM,
+    *TEAM_FIELDS,
     sale_day=INT,
     gmbf=PREMIUM,
     bzbf=PREMIUM,
     posted_at=TIME,
 )
 AGENTS = schema_of(
-    *schema_of(agntnum=TEXT, agntname=TEXT), *CHANNEL_TEAM, agtype=TEXT, hire_day=INT, leave_day=INT
+    *schema_of(agntnum=TEXT, agntname=TEXT), *TEAM_FIELDS, agtype=TEXT, hire_day=INT, leave_day=INT
 )
 AGENT_HISTORY = schema_of(
     mon=INT, agntnum=TEXT, agtype=TEXT, branch=TEXT, aracde=TEXT, partname=TEXT, teamname=TEXT
@@ -78,3 +78,5 @@ TABLES = {
     "visit_log": VISIT_LOG,
     "report_catalog": REPORT_CATALOG,
 }
+# The tables that give names, and the column in which each lists its codes.
+LOOKUP_CODES = {"agents": "agntnum", "branches": "branch", "areas": "aracde"}

@@ -5,13 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.config import DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT, TIERS
+from fieldtally.config import CHANNEL_TEAM, DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT, TIERS
 from fieldtally.functions.amounts import total
 from fieldtally.functions.dates import in_periods, is_real_day, month_of_day
-from fieldtally.operators.kpi_rows import in_slices, is_base_row, periods_of, touched_slices
-from fieldtally.operators.naming import leader_names
+from fieldtally.operators.kpi_rows import (
+    Slice,
+    as_slices,
+    in_slices,
+    is_base_row,
+    periods_of,
+    touched_slices,
+)
+from fieldtally.operators.naming import leader_names, places_by_name
 from fieldtally.operators.production import (
-    CHANNEL_TEAM,
     dated_entries,
     in_channels,
     in_premium_range,
@@ -19,11 +25,10 @@ from fieldtally.operators.production import (
     production_yoy,
 )
 from fieldtally.periods import history_months, with_prior_year, ytd_months
-from fieldtally.plans.kpi.measures import as_slices, read_lookups
+from fieldtally.plans.inputs import read_lookups
 from fieldtally.plans.kpi.store import kpi_table, replace_slice
-from fieldtally.sources import schemas
 from fieldtally.sources.period_table import PeriodTable
-from fieldtally.sources.schemas import FIGURE, INT, LONG, TEXT, TIME, schema_of
+from fieldtally.sources.schemas import FIGURE, INT, LONG, TEAM_FIELDS, TEXT, TIME, schema_of
 from fieldtally.sources.scratch import materialize, new_folder, scratch_scope
 from fieldtally.sources.tables import Source, scan_table
 from fieldtally.streaming.feeds import Feed
@@ -33,10 +38,10 @@ _PREMIUMS = schema_of(entries=LONG, gmbf=FIGURE, bzbf=FIGURE)
 _PREMIUM_SUMS = dict.fromkeys(_PREMIUMS.names, "sum")
 
 DAILY_PREMIUM = schema_of(
-    *schemas.CHANNEL_TEAM, *schema_of(sale_day=INT), *_PREMIUMS, last_posted=TIME, mon=INT
+    *TEAM_FIELDS, *schema_of(sale_day=INT), *_PREMIUMS, last_posted=TIME, mon=INT
 )
 TIER_COUNTS = schema_of(channel=TEXT, branch=TEXT, mon=INT, tier=INT, n_agents=LONG)
-AGENT_TOTALS = schema_of(*schemas.CHANNEL_TEAM, *_PREMIUMS, agntnum=TEXT, period=INT)
+AGENT_TOTALS = schema_of(*TEAM_FIELDS, *_PREMIUMS, agntnum=TEXT, period=INT)
 
 _AGENT_MONTH = (*CHANNEL_TEAM, "agntnum", "mon")
 
@@ -139,27 +144,29 @@ def stream_kpi_slice_upsert(
     The premium bounds apply to an agent's whole month, so the agents' totals are kept beside the
     table and the slices that a batch touches are recomputed from them, not from the ledger. Totals
     are kept for all months, so nothing is missing when the job is restarted in a later one. A
-    target that was never written starts with the base rows of ``kpi_store``.
+    target that was never written starts with the base rows of ``kpi_store``. Placeholders and sums
+    are left to ``kpi_derived_rebuild``.
     """
     table = kpi_table(spark, target)
     table.start_from(lambda: scan_table(spark, source, "kpi_store").where(is_base_row()))
-    agents = RunningTotals(
+    totals = RunningTotals(
         PeriodTable(spark, f"{table.path}/agent_totals", AGENT_TOTALS, "period"), _PREMIUM_SUMS
     )
-    lookups, months = read_lookups(spark, source), ytd_months(run_time)
+    agents, branches, areas = read_lookups(spark, source)
+
+    def restate(slices: list[Slice]) -> None:
+        months = periods_of(slices)
+        figures = production_yoy(totals.read(with_prior_year(months)), months, PREMIUM_KPIS)
+        named = places_by_name(leader_names(figures, agents), branches, areas)
+        with table.change() as draft:
+            replace_slice(draft, as_slices(named, slices, run_time), in_slices(slices), months)
 
     def on_batch(entries: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             added = materialize(premium_totals(entries, *CHANNEL_TEAM, "agntnum", "period"))
-            agents.add(added, batch_id)
-            slices = touched_slices(added, months, PREMIUM_KPIS)
-        if not slices:
-            return
-        touched = periods_of(slices)
-        figures = production_yoy(agents.read(with_prior_year(touched)), touched, PREMIUM_KPIS)
-        rows = as_slices(leader_names(figures, lookups.agents), lookups, slices, run_time)
-        with table.change() as draft:
-            replace_slice(draft, rows, in_slices(slices), touched)
+            totals.add(added, batch_id)
+            if slices := touched_slices(added, ytd_months(run_time), PREMIUM_KPIS):
+                restate(slices)
 
     dated = dated_entries(feed.read(spark, source, "premium_entries"))
     feed.run(dated.withColumnRenamed("mon", "period"), on_batch, table.path)

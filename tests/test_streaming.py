@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut up, stopped and replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +12,7 @@ from fieldtally import queries
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, schema_of
 from fieldtally.streaming.feeds import Feed
+from fieldtally.streaming.ledger import daily_premium_table
 from fieldtally.streaming.totals import RunningTotals
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, entry, rows_of, side_by_side, write_rows, write_source
@@ -103,3 +106,33 @@ def test_entries_for_a_later_month_are_kept_for_a_later_run(spark, tmp_path):
             spark, source, datetime(2016, month, 1), str(tmp_path / "kpi"), Feed(str(inbox))
         )
     assert rows_of(result.select("kpi_mon", "this_mon")) == {(201602, 20): 2}
+
+
+def test_a_job_with_an_interval_keeps_looking_until_it_is_stopped(spark, tmp_path):
+    session, inbox, target = spark.newSession(), tmp_path / "inbox", str(tmp_path / "target")
+    days = daily_premium_table(session, target)
+    resent = entry(20160105, 10)
+    write_rows(inbox / "0.parquet", "premium_entries", [resent])
+
+    def await_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while days.table.current().last_batch < batch_id:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        feed = Feed(str(inbox), interval="1 second")
+        job = pool.submit(queries.stream_daily_team_premium, session, {}, target, feed)
+        try:
+            await_batch(0)
+            write_rows(inbox / "_1.parquet", "premium_entries", [resent, entry(20160105, 5)])
+            (inbox / "_1.parquet").rename(inbox / "1.parquet")
+            await_batch(1)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+    assert rows_of(job.result().select("entries", "bzbf")) == {(2, 15): 1}
+    assert "RocksDBStateStoreProvider" in Path(target, "_progress", "offsets", "0").read_text()
+    assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
