@@ -53,7 +53,8 @@ def agent_production_segments(
         return agents.withColumn("segment", F.lit(0))
 
     points = agents.withColumn("features", feature_vector(scaled))
-    model = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.02).fit(points)
+    # The default solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=segments, solver="row", seed=SEED, maxIter=30, tol=0.02).fit(points)
     weakest_first = np.argsort([centre.sum() for centre in model.clusterCenters()])
     segment = F.get(F.lit(np.argsort(weakest_first).tolist()), "prediction").alias("segment")
     return model.transform(points).select(*agents.columns, segment)

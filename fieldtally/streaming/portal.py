@@ -9,7 +9,7 @@ from fieldtally.functions.dates import month_of_time
 from fieldtally.operators.directory import report_popularity
 from fieldtally.operators.sessions import SESSION_GAP, assign_sessions
 from fieldtally.operators.visits import viewer_visits, visit_counts, visits_of
-from fieldtally.sources.period_table import PeriodTable, Version
+from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, TEXT, TIME, schema_of
 from fieldtally.sources.scratch import materialize, new_folder, scratch_scope
 from fieldtally.sources.tables import Source, scan_table
@@ -42,8 +42,9 @@ def hourly_traffic_table(spark: SparkSession, target: str) -> RunningTotals:
     return RunningTotals(table, {"visits": "sum", "anonymous": "sum"})
 
 
-def session_table(spark: SparkSession, target: str) -> PeriodTable:
-    return PeriodTable(spark, target, SESSIONS, "end_mon")
+def session_table(spark: SparkSession, target: str) -> RunningTotals:
+    table = PeriodTable(spark, target, SESSIONS, "end_mon")
+    return RunningTotals(table, {"visits": "sum", "reports": "sum"}, exists="visits > 0")
 
 
 def stream_report_visit_counts(
@@ -95,47 +96,49 @@ def stream_viewer_sessions(
 ) -> DataFrame:
     """Keep a table of viewers' sessions, which end after a pause of more than ``gap`` seconds.
 
-    A late line extends or joins the sessions it touches, and these replace the earlier ones.
+    A late line extends or joins the sessions it touches, which are then withdrawn and added anew.
+    Spark's own session windows would either drop late lines or emit all sessions in every batch.
     """
-    table = session_table(spark, target or new_folder(spark, "sessions"))
-
-    def on_batch(visits: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark), table.change() as draft:
-            if draft.claim_batch(batch_id):
-                _merge_sessions(draft, materialize(visits), gap)
-
-    visits = viewer_visits(feed.read(spark, source, "visit_log")).drop("params")
-    feed.run(visits, on_batch, table.path)
-    return table.read().where("report_id IS NULL").drop("report_id", "end_mon")
-
-
-def _merge_sessions(draft: Version, visits: DataFrame, gap: int) -> None:
-    """Work new visits into the table, rewriting only the months in which a session is affected."""
-    pause = f"INTERVAL {gap} SECONDS"
-    reach = visits.groupBy("viewer").agg(
-        F.expr(f"min(visit_time) - {pause} AS earliest"),
-        F.expr(f"max(visit_time) + {pause} AS latest"),
-    )
-    within_reach = "earliest IS NOT NULL AND session_end >= earliest AND session_start <= latest"
-    affected = []
-    if draft.periods:
-        reach = materialize(reach)
-        first_month = reach.agg(F.min(month_of_time("earliest"))).first()[0]
-        candidates = draft.read([m for m in draft.periods if first_month and m >= first_month])
-        nearby = candidates.where("report_id IS NULL").join(reach, "viewer").where(within_reach)
-        affected = draft.periods_with(nearby)
-
-    stored = draft.take(affected).join(reach, "viewer", "left")
-    reopened = stored.where(f"{within_reach} AND report_id IS NOT NULL")
-    spans = reopened.select(*_SESSION, "report_id", "visits").union(
-        visits.selectExpr("viewer", "visit_time", "visit_time", "report_id", "1L")
+    target = target or new_folder(spark, "sessions")
+    sessions = session_table(spark, target)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            visits = materialize(batch)
+            reopened = _sessions_near(sessions, visits, gap)
+            withdrawn = reopened.withColumns({name: -F.col(name) for name in sessions.figures})
+            sessions.add(_sessions_of(reopened, visits, gap).unionByName(withdrawn), batch_id)
+
+    feed.run(viewer_visits(feed.read(spark, source, "visit_log")).drop("params"), on_batch, target)
+    return sessions.read().where("report_id IS NULL").drop("report_id", "end_mon")
+
+
+def _sessions_near(sessions: RunningTotals, visits: DataFrame, gap: int) -> DataFrame:
+    """The stored rows of the sessions that come within ``gap`` of a viewer's new visits."""
+    stored = sessions.table.current()
+    if not stored.periods:
+        return stored.read()
+    reach = materialize(
+        visits.groupBy(F.col("viewer").alias("returning")).agg(
+            F.expr(f"min(visit_time) - INTERVAL {gap} SECONDS AS earliest"),
+            F.expr(f"max(visit_time) + INTERVAL {gap} SECONDS AS latest"),
+        )
     )
-    sessions = (
-        assign_sessions(spans, gap)
+    first_month = reach.agg(F.min(month_of_time("earliest"))).first()[0]
+    recent = stored.read([mon for mon in stored.periods if first_month and mon >= first_month])
+    is_near = F.expr("viewer = returning AND session_end >= earliest AND session_start <= latest")
+    return materialize(sessions.combine(recent.join(reach, is_near, "semi")))
+
+
+def _sessions_of(reopened: DataFrame, visits: DataFrame, gap: int) -> DataFrame:
+    """The table rows of the sessions that reopened ones and new visits form together."""
+    earlier = reopened.where("report_id IS NOT NULL").select(*_SESSION, "report_id", "visits")
+    new = visits.selectExpr("viewer", "visit_time", "visit_time", "report_id", "1L")
+    return (
+        assign_sessions(earlier.union(new), gap)
         .groupBy(*_SESSION, "report_id")
         .agg(F.sum("visits").alias("visits"))
         .groupingSets([_SESSION, [*_SESSION, "report_id"]], *_SESSION, "report_id")
         .agg(F.sum("visits").alias("visits"), F.count("*").alias("reports"))
         .withColumn("end_mon", month_of_time("session_end"))
     )
-    draft.add(sessions.unionByName(stored.where(f"NOT ({within_reach})").select(*SESSIONS.names)))

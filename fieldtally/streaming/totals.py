@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.sources.period_table import PeriodTable
+from fieldtally.sources.period_table import PeriodTable, Version
 from fieldtally.sources.schemas import conform
 
 
@@ -17,30 +17,40 @@ class RunningTotals:
 
     Late rows make nearly every batch touch old periods. Rewriting those each time would cost as
     much as the history, so a batch appends only its own figures and reading combines them. A period
-    is compacted once ``max_parts`` batches have added to it.
+    is compacted once ``max_parts`` batches have added to it. A batch can withdraw a row by adding
+    its negative, if ``exists`` is a condition that the combined row then fails.
     """
 
     table: PeriodTable
     figures: Mapping[str, str]
+    exists: str = "true"
     max_parts: int = 16
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the figures of one batch. Sending the same batch again changes nothing."""
+        """Add one batch, with one row for each new key. Sending it again changes nothing."""
         with self.table.change() as draft:
             if not draft.claim_batch(batch_id):
                 # Stateful operators upstream save their state only if the batch is computed.
                 changes.write.format("noop").mode("append").save()
                 return
             draft.add(changes)
-            parts = Counter(draft.folders.values())
-            if crowded := [period for period, count in parts.items() if count >= self.max_parts]:
-                draft.add(self._combine(draft.take(crowded)))
+            if crowded := _periods_in_parts(draft, self.max_parts):
+                draft.add(self.combine(draft.take(crowded)))
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The current figures, one row per key."""
-        return self._combine(self.table.read(periods))
-
-    def _combine(self, parts: DataFrame) -> DataFrame:
+        """The current figures, one row per key. Periods that are in one part need no shuffle."""
+        version = self.table.current()
+        split = [p for p in _periods_in_parts(version, 2) if periods is None or p in periods]
+        combined = self.combine(version.take(split))
+        return version.read(periods).union(combined)
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        """The current figures from stored rows, which must include all rows of their keys."""
         keys = [name for name in parts.columns if name not in self.figures]
         combined = (F.expr(f"{how}({name}) AS {name}") for name, how in self.figures.items())
-        return conform(parts.groupBy(*keys).agg(*combined), self.table.schema)
+        return conform(parts.groupBy(*keys).agg(*combined), self.table.schema).where(self.exists)
+
+
+def _periods_in_parts(version: Version, at_least: int) -> list[int | None]:
+    parts = Counter(version.folders.values())
+    return [period for period, count in parts.items() if count >= at_least]

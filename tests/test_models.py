@@ -139,6 +139,13 @@ def test_equal_agents_share_a_segment(spark, tmp_path, premiums):
     ]
 
 
+def test_fewer_agents_than_segments_get_one_each(spark, tmp_path):
+    ledger = [entry(20160105, 4000), entry(20160205, 5000), entry(20160105, 1000, agntnum="a2")]
+    source = write_source(tmp_path, premium_entries=ledger)
+    result = queries.agent_production_segments(spark, source).select("agntnum", "segment")
+    assert set(rows_of(result)) == {("a1", 1), ("a2", 0)}
+
+
 def test_recommendations_beat_the_most_popular_reports(learned, large):
     earlier, later = defaultdict(set), defaultdict(set)
     visits = connect(large).sql(f"""
