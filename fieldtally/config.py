@@ -80,12 +80,13 @@ TIERS = tuple(kpi.floor for kpi in TIER_KPIS)
 PRODUCTION_KPIS = (*PREMIUM_KPIS, *TIER_KPIS)
 ALL_KPIS = (*PRODUCTION_KPIS, OPENING_HEADCOUNT, SUPERVISORS)
 
+# The hour at which the first refresh of the day is scheduled.
+MORNING_RUN_HOUR = 6
 # From this hour on, a run refreshes only the month that was current this many days earlier.
 EVENING_CUTOFF_HOUR = 19
 EVENING_LAG_DAYS = 2
 
 # Jobs never read the clock, so any run can be repeated. These apply when a caller names no time.
-DEFAULT_RUN_START = datetime(2016, 12, 2, 6)
 DEFAULT_RUN_TIME = datetime(2016, 12, 2, 10)
 DEFAULT_EVENING_RUN_TIME = datetime(2016, 12, 2, 20)
 

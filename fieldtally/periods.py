@@ -8,7 +8,7 @@ counts for February, and 29 February is compared with 29 February of the year be
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from fieldtally.config import EVENING_CUTOFF_HOUR, EVENING_LAG_DAYS
+from fieldtally.config import EVENING_CUTOFF_HOUR, EVENING_LAG_DAYS, MORNING_RUN_HOUR
 
 DAY_KEYS = range(10_000_000, 100_000_000)
 MONTH_KEYS = range(100_000, 1_000_000)
@@ -63,6 +63,11 @@ def ytd_days(run_time: date) -> list[int]:
     return [daily_period(new_year + timedelta(n)) for n in range(run_time.timetuple().tm_yday)]
 
 
+def morning_run(day: date) -> datetime:
+    """When the first refresh of a day begins."""
+    return datetime(day.year, day.month, day.day, MORNING_RUN_HOUR)
+
+
 def refresh_months(
     run_time: datetime, cutoff_hour: int = EVENING_CUTOFF_HOUR, lag_days: int = EVENING_LAG_DAYS
 ) -> list[int]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fieldtally.config import (
     ALL_KPIS,
-    DEFAULT_RUN_START,
     DEFAULT_RUN_TIME,
     GROSS_PREMIUM,
     STANDARD_PREMIUM,
@@ -21,18 +20,23 @@ from fieldtally.functions.dates import in_periods, is_monthly
 from fieldtally.functions.literals import each_record, local_time, quoted
 from fieldtally.operators.kpi_rows import Slice, is_base_row, kpi_grid
 from fieldtally.operators.rollup import derived_rows, fill_headless
-from fieldtally.periods import daily_period, refresh_months, ytd_months
+from fieldtally.periods import daily_period, morning_run, refresh_months, ytd_months
 from fieldtally.plans.kpi.measures import compute_slices
 from fieldtally.sources.tables import Source, scan_table
 
 
 def kpi_slice_coverage(
-    spark: SparkSession, source: Source, run_start: datetime = DEFAULT_RUN_START
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    run_start: datetime | None = None,
 ) -> DataFrame:
     """For each slice that the run begun at ``run_start`` must write, the state it is in.
 
-    ``status`` is missing, mixed (rows from several writes), stale or fresh.
+    ``status`` is missing, mixed (rows from several writes), stale or fresh. ``run_start`` defaults
+    to the morning run of the same day.
     """
+    run_start = run_start or morning_run(run_time)
     periods = [*refresh_months(run_start), daily_period(run_start)]
     keys = ["category", "kpi_name", "kpi_mon"]
     planned = spark.range(1, numPartitions=1).select(

@@ -7,8 +7,11 @@ from pyspark.sql import SparkSession
 
 from fieldtally.session import build_session
 from tests.odd_tables import odd_tables
+from tests.side_by_side import pytest_pyfunc_call, run_marked_tests
 from tests.support import write_source
 
+__all__ = ["pytest_pyfunc_call", "run_marked_tests"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -9,10 +9,12 @@ from fieldtally.operators.frequent import frequent_keys
 from fieldtally.plain_sql import plain_sql
 from tests.support import connect, rows_of
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture(params=["sample", "odd"])
-def source(request, data_dir, odd_source) -> str:
-    return odd_source if request.param == "odd" else str(data_dir / "sf0.1")
+
+@pytest.fixture(scope="module")
+def sources(data_dir, odd_source) -> dict[str, str]:
+    return {"sample": str(data_dir / "sf0.1"), "odd": odd_source}
 
 
 def assert_close_counts(estimated, exact) -> None:
@@ -22,7 +24,9 @@ def assert_close_counts(estimated, exact) -> None:
     assert all(abs(estimates[key] - n) <= max(2, 0.05 * n) for key, n in counts.items())
 
 
-def test_distinct_sellers_at_every_level(spark, source):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_distinct_sellers_at_every_level(spark, sources, tables):
+    source = sources[tables]
     levels = {
         "team": "branch, aracde, partnum, teamnum",
         "department": "branch, aracde, partnum, ''",
@@ -39,7 +43,9 @@ def test_distinct_sellers_at_every_level(spark, source):
     assert_close_counts(rows_of(result), connect(source).sql(exact).fetchall())
 
 
-def test_report_audiences_by_month_year_and_overall(spark, source):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_report_audiences_by_month_year_and_overall(spark, sources, tables):
+    source = sources[tables]
     exact = connect(source).sql(f"""
         SELECT report_id, period, count(*), count(DISTINCT viewer)
         FROM (SELECT *, unnest([printf('%06d', mon), printf('%04d', mon // 100), 'all']) AS period
@@ -49,7 +55,9 @@ def test_report_audiences_by_month_year_and_overall(spark, source):
     assert_close_counts(rows_of(queries.approx_report_audience(spark, source)), exact.fetchall())
 
 
-def test_premium_quantiles_are_within_their_rank_error(spark, source):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_premium_quantiles_are_within_their_rank_error(spark, sources, tables):
+    source = sources[tables]
     exact = connect(source).sql(f"""
         SELECT channel, mon, list(premium ORDER BY premium)
         FROM (SELECT channel, mon, agntnum, sum(bzbf) AS premium
@@ -71,7 +79,9 @@ def test_premium_quantiles_are_within_their_rank_error(spark, source):
             assert bisect_right(premiums, estimate) >= (share - 0.002) * n - 1
 
 
-def test_no_frequent_request_is_missed_and_no_rare_one_listed(spark, source):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_no_frequent_request_is_missed_and_no_rare_one_listed(spark, sources, tables):
+    source = sources[tables]
     exact = connect(source).sql(f"""
         SELECT report_id, coalesce(params, ''), count(*) FROM ({plain_sql("visits")}) GROUP BY ALL
     """)

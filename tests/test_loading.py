@@ -13,6 +13,8 @@ from fieldtally.sources.schemas import PREMIUM_ENTRIES
 from fieldtally.sources.tables import SchemaMismatchError
 from tests.support import agent, entry, log, rows_of, write_source
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_overlapping_deliveries_load_each_entry_once(spark, tmp_path):
     first, second, faulty = entry(20160105, -5, teamnum=None), entry(20160229), entry(20160231)

@@ -14,6 +14,8 @@ from fieldtally.operators.hierarchy import chain_roots, downline_totals
 from fieldtally.operators.sequences import running_sums
 from tests.support import rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def frame(spark, rows, *columns):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=list(columns)))

@@ -15,7 +15,9 @@ from fieldtally.streaming.feeds import Feed
 from fieldtally.streaming.ledger import daily_premium_table
 from fieldtally.streaming.totals import RunningTotals
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, entry, rows_of, side_by_side, write_rows, write_source
+from tests.support import assert_matches_sql, entry, rows_of, write_rows, write_source
+
+pytestmark = pytest.mark.side_by_side
 
 FOLLOWED_TABLES = {
     "stream_daily_team_premium": "premium_entries",
@@ -44,27 +46,19 @@ def write_lines(path: Path, *lines: str) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
-@pytest.fixture(scope="module")
-def after_restart(request, spark, odd_source, tmp_path_factory):
-    """Each job's result after it failed on its second file and was restarted with a third."""
-
-    def run(name: str):
-        job, table, folder = getattr(queries, name), FOLLOWED_TABLES[name], root / name
-        rows, inbox, target = odd_tables()[table], folder / "inbox", str(folder / "target")
-        for part in range(2):
-            write_rows(inbox / f"{part}.parquet", table, rows[part::3])
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            job(spark, odd_source, target=target, feed=FailingFeed(str(inbox), max_files=1))
-        write_rows(inbox / "2.parquet", table, rows[2::3])
-        return job(spark, odd_source, target=target, feed=Feed(str(inbox), max_files=1))
-
-    root = tmp_path_factory.mktemp("streams")
-    yield from side_by_side(request, test_a_restarted_stream_neither_loses_nor_recounts, run)
+@pytest.mark.parametrize(("name", "table"), FOLLOWED_TABLES.items())
+def test_a_restarted_stream_neither_loses_nor_recounts(spark, odd_source, tmp_path, name, table):
+    job, rows = getattr(queries, name), odd_tables()[table]
+    inbox, target = tmp_path / "inbox", str(tmp_path / "target")
+    for part in range(2):
+        write_rows(inbox / f"{part}.parquet", table, rows[part::3])
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        job(spark, odd_source, target=target, feed=FailingFeed(str(inbox), max_files=1))
 
+    write_rows(inbox / "2.parquet", table, rows[2::3])
+    result = job(spark, odd_source, target=target, feed=Feed(str(inbox), max_files=1))
 
-@pytest.mark.parametrize("name", FOLLOWED_TABLES)
-def test_a_restarted_stream_neither_loses_nor_recounts(after_restart, odd_source, name):
-    assert_matches_sql(after_restart[(name,)].result(), name, odd_source)
+    assert_matches_sql(result, name, odd_source)
 
 
 def test_a_late_line_joins_two_sessions_across_a_month_end(spark, tmp_path):
