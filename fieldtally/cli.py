@@ -17,6 +17,7 @@ from fieldtally import queries
 from fieldtally.config import ALL_KPIS, Kpi
 from fieldtally.operators.kpi_rows import Slice
 from fieldtally.plans.kpi.store import kpi_table
+from fieldtally.plans.quality.ingest import ledger_tables
 from fieldtally.session import build_session
 from fieldtally.sources.database import Database
 from fieldtally.sources.delimited import read_lines, read_numbered_lines
@@ -106,6 +107,7 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
         help="file with the JDBC url and properties of a database that holds the tables",
     )
     inputs.add_argument("--kpi-table", help="KPI table written by these jobs, read as kpi_store")
+    inputs.add_argument("--ledger", help="target of premium_entry_ingest, read as premium_entries")
     inputs.add_argument("--log", help="text files of the access log, read as visit_log")
     inputs.add_argument("--catalog", help="text file of the catalogue, read as report_catalog")
 
@@ -128,6 +130,9 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     tables = {}
     if options.kpi_table:
         tables["kpi_store"] = kpi_table(spark, options.kpi_table).read_existing()
+    if options.ledger:
+        accepted, _ = ledger_tables(spark, options.ledger)
+        tables["premium_entries"] = accepted.read_existing()
     if options.log:
         tables["visit_log"] = read_lines(spark, options.log)
     if options.catalog:

@@ -3,7 +3,8 @@
 Nodes are unique, and a parent is a node or null. The operators use pointer jumping: each node holds
 a pointer ``ahead`` along its chain, and a pass follows four pointers to make one that reaches four
 times as far. A chain of length n so takes log4(n) passes over one row per node, where listing every
-node's ancestors would take n passes and up to n² rows.
+node's ancestors would take n passes and up to n² rows. Only nodes with children take part in the
+passes; the far more numerous leaves need a single step before or after.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,17 @@ _HOPS = 4
 
 def chain_roots(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root`` and ``depth``; both are null if its chain ends in a loop."""
+    links = materialize(links.select("node", "parent"))
+    inner = links.join(links.select(F.col("parent").alias("node")).distinct(), "node", "semi")
+    parents = _roots(inner).withColumnRenamed("node", "parent")
+    return links.join(parents, "parent", "left").selectExpr(
+        "node",
+        "IF(parent IS NULL, node, root) AS root",
+        "IF(parent IS NULL, 0, depth + 1) AS depth",
+    )
+
+
+def _roots(links: DataFrame) -> DataFrame:
     state = materialize(
         links.selectExpr(
             "node",
@@ -50,25 +62,22 @@ def downline_totals(links: DataFrame, values: Sequence[str]) -> DataFrame:
     them needs. Nobody counts twice or in their own downline, even on a loop.
     """
     links = materialize(links.select("node", "parent", *values))
-    subtrees = _subtree_totals(links, values)
-    below = (
-        subtrees.where("NOT on_loop AND parent IS NOT NULL")
-        .groupBy(F.col("parent").alias("node"))
-        .agg(
-            F.count("*").alias("children"),
-            (F.max("height") + 1).alias("height"),
-            *(F.sum(value).alias(value) for value in values),
-        )
+    families = links.groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("children"), *(F.sum(value).alias(value) for value in values)
     )
-    on_loops = links.join(subtrees.where("on_loop"), "node", "semi").selectExpr(
-        "node", "parent", *(f"{value} AS own_{value}" for value in values)
+    own = links.selectExpr("node", "parent", *(f"{value} AS own_{value}" for value in values))
+    # An inner node stands for its children, so its subtree of inner nodes sums to its downline.
+    inner = materialize(own.join(families, "node"))
+    totals = _subtree_totals(inner, values)
+    if loop_nodes := totals.where("on_loop").count():
+        loops = _loop_totals(inner, totals, loop_nodes, values)
+        totals = totals.where("NOT on_loop").select(loops.columns).union(loops)
+    return totals.join(inner.drop(*values), "node").selectExpr(
+        "node",
+        "children",
+        "IF(on_loop, height, height + 1) AS height",
+        *(f"IF(on_loop, {value} - own_{value}, {value}) AS {value}" for value in values),
     )
-    loops = materialize(on_loops.join(below, "node", "left").fillna(0))
-    loop_nodes = loops.count()
-    if not loop_nodes:
-        return below
-    in_trees = below.join(loops, "node", "anti")
-    return in_trees.unionByName(_loop_totals(loops, loop_nodes, values))
 
 
 def _subtree_totals(links: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -102,12 +111,32 @@ def _subtree_totals(links: DataFrame, values: Sequence[str]) -> DataFrame:
     return state.withColumn("on_loop", F.col("height") == reach - 1)
 
 
-def _loop_totals(loops: DataFrame, loop_nodes: int, values: Sequence[str]) -> DataFrame:
-    """The downlines of nodes on loops, from their own values and the trees that hang off them.
+def _hanging_trees(inner: DataFrame, totals: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each node on a loop with its ``height`` and sums, leaving out what the loop itself brings."""
+    on_loops = inner.join(totals.where("on_loop"), "node", "semi")
+    # One child is the node's predecessor on the loop; any other is at least a leaf.
+    itself = on_loops.selectExpr("node", "parent", "bigint(children > 1) AS height", *values)
+    trees = totals.where("NOT on_loop").selectExpr("parent AS node", "NULL", "height + 2", *values)
+    return (
+        itself.union(trees.join(on_loops, "node", "semi"))
+        .groupBy("node")
+        .agg(
+            F.max("parent").alias("parent"),
+            F.max("height").alias("height"),
+            *(F.sum(value).alias(value) for value in values),
+        )
+    )
 
-    Everything on or below a loop leads to each of its nodes. A tree that hangs j steps ahead is
-    ``length - j`` steps behind, so the longest way is the length plus the best ``height - j``.
+
+def _loop_totals(
+    inner: DataFrame, totals: DataFrame, loop_nodes: int, values: Sequence[str]
+) -> DataFrame:
+    """For each node on a loop, the sums of everything on or below it and the longest way to it.
+
+    A tree that hangs j steps ahead is ``length - j`` steps behind, so the longest way is the loop's
+    length plus the best ``height - j``. That ``surplus`` is found along with the loop's id.
     """
+    loops = materialize(_hanging_trees(inner, totals, values))
     parents = loops.selectExpr("node AS parent", "height - 1 AS surplus")
     state = (
         loops.select("node", "parent")
@@ -133,12 +162,8 @@ def _loop_totals(loops: DataFrame, loop_nodes: int, values: Sequence[str]) -> Da
 
     members = loops.join(state, "node")
     whole = members.groupBy("loop_id").agg(
-        F.count("*").alias("length"),
-        *(F.expr(f"sum({value} + own_{value}) AS all_{value}") for value in values),
+        F.count("*").alias("length"), *(F.sum(value).alias(value) for value in values)
     )
-    return members.join(materialize(whole), "loop_id").selectExpr(
-        "node",
-        "children + 1 AS children",
-        "length + surplus AS height",
-        *(f"all_{value} - own_{value} AS {value}" for value in values),
+    return state.join(materialize(whole), "loop_id").selectExpr(
+        "node", "true AS on_loop", "length + surplus AS height", *values
     )

@@ -108,11 +108,12 @@ def report_navigation_rank(spark: SparkSession, source: Source, iterations: int
 
 
 def approx_report_audience(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, append: bool = False
 ) -> DataFrame:
     """Each report's visits and estimated distinct viewers by month, by year and overall.
 
     One sketch per report and month is written to ``target``. All answers are merged from those.
+    So with ``append``, the source need only hold the log lines that earlier runs have not seen.
     """
     summaries = (
         _monthly_visits(spark, source)
@@ -121,7 +122,11 @@ def approx_report_audience(
         .agg(F.count("*").alias("visits"), distinct_sketch("viewer").alias("audience"))
     )
     table = PeriodTable(spark, target or new_folder(spark, "audience"), summaries.schema)
-    return audience_by_period(table.replace(summaries))
+    if append:
+        table.append_rows(summaries)
+    else:
+        table.replace(summaries)
+    return audience_by_period(table.read())
 
 
 def audience_by_period(summaries: DataFrame) -> DataFrame:

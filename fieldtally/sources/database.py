@@ -43,12 +43,15 @@ class Database:
         shares = [f"{share} = {n}" for n in range(self.connections)]
         return spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
-    def replace_slices(self, rows: DataFrame, table: str, slice_columns: Sequence[str]) -> None:
+    def replace_slices(
+        self, rows: DataFrame, table: str, slice_columns: Sequence[str], clear_others: bool = False
+    ) -> None:
         """Replace each slice that ``rows`` hold, creating the table if need be.
 
         A slice is the rows that agree in ``slice_columns``, none of which may be null. Executors
         load a staging table in parallel. The database then swaps each slice in with one commit, so
-        that reports never see half of it and no row passes through this process.
+        that reports never see half of it and no row passes through this process. The table's other
+        slices stay, unless ``clear_others``.
         """
         spark = rows.sparkSession
         staging = f"{table}_{uuid4().hex[:12]}"
@@ -60,8 +63,11 @@ class Database:
                 self._write(staged, staging)
                 session.ensure_index(table, slice_columns)
                 session.ensure_index(staging, slice_columns)
-                labels = f"(SELECT DISTINCT {session.quote(*slice_columns)} FROM {staging}) labels"
-                slices = self.read(spark, labels).toLocalIterator()
+                labels = " UNION ".join(
+                    f"SELECT DISTINCT {session.quote(*slice_columns)} FROM {name}"
+                    for name in ([staging, table] if clear_others else [staging])
+                )
+                slices = self.read(spark, f"({labels}) labels").toLocalIterator()
                 session.commit_each(_swap_sql(session, rows, table, staging, slice_columns), slices)
             finally:
                 session.discard(staging)

@@ -36,6 +36,17 @@ def test_one_command_reads_the_table_that_another_wrote(spark, tmp_path):
     assert set(rows_of(scorecard)) == {(201601, 5, -2 / 7)}
 
 
+def test_reports_can_run_on_the_loaded_ledger(spark, tmp_path):
+    resent = entry(20160105, 5)
+    source = write_source(tmp_path, premium_entries=[resent, resent, entry(20160132, 7)])
+    ledger, output = tmp_path / "ledger", str(tmp_path / "names")
+
+    cli.main(["premium_entry_ingest", f"--source={source}", f"--target={ledger}"])
+    cli.main(["team_display_names", f"--source={source}", f"--ledger={ledger}", "--output", output])
+
+    assert [team.entries for team in spark.read.parquet(output).collect()] == [1]
+
+
 def test_the_directory_comes_from_plain_files_and_custom_rules(spark, tmp_path, capsys):
     files = {"log": "r1  ##u##2017-01-01\n", "catalog": "r1##Sales\n", "rules": '{"S": ["r"]}'}
     for name, text in files.items():

@@ -19,9 +19,9 @@ def database(spark) -> Database:
 
 @pytest.fixture
 def publish(spark, tmp_path_factory):
-    def run(database: Database, *rows: dict) -> Counter:
+    def run(database: Database, *rows: dict, mirror: bool = False) -> Counter:
         source = write_source(tmp_path_factory.mktemp("rows"), kpi_store=rows)
-        return rows_of(queries.kpi_database_publish(spark, source, database, "kpis"))
+        return rows_of(queries.kpi_database_publish(spark, source, database, "kpis", mirror))
 
     return run
 
@@ -44,6 +44,12 @@ def test_publishing_replaces_only_the_slices_that_it_brings(spark, database, pub
     assert table_names(spark, database) == {"KPIS"}
 
 
+def test_a_mirror_gets_every_level_and_loses_yesterdays_rows(database, publish):
+    publish(database, kpi_row(20161201), kpi_row(201612))
+    today = [kpi_row(20161202), kpi_row(20161202, branch="合计"), kpi_row(201612, series="中支")]
+    assert publish(database, *today, mirror=True) == counted(*today)
+
+
 def test_rows_that_a_retried_task_loads_again_are_published_once(database, publish, monkeypatch):
     write = Database._write
     monkeypatch.setattr(Database, "_write", lambda *given: [write(*given) for _ in range(2)])

@@ -7,7 +7,7 @@ import pytest
 from fieldtally import queries
 from fieldtally.operators.frequent import frequent_keys
 from fieldtally.plain_sql import plain_sql
-from tests.support import connect, rows_of
+from tests.support import connect, log, rows_of, write_source
 
 pytestmark = pytest.mark.side_by_side
 
@@ -55,6 +55,14 @@ def test_report_audiences_by_month_year_and_overall(spark, sources, tables):
     assert_close_counts(rows_of(queries.approx_report_audience(spark, source)), exact.fetchall())
 
 
+def test_a_viewer_counts_once_across_separately_loaded_logs(spark, tmp_path):
+    for name, viewers in {"first": "ab", "second": "bc"}.items():
+        lines = log(*(f"r##{viewer}##2016-01-01 00:00:00" for viewer in viewers))
+        source = write_source(tmp_path / name, visit_log=lines)
+        result = queries.approx_report_audience(spark, source, str(tmp_path / "t"), append=True)
+    assert set(rows_of(result)) == {("r", period, 4, 3) for period in ("201601", "2016", "all")}
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_premium_quantiles_are_within_their_rank_error(spark, sources, tables):
     source = sources[tables]
