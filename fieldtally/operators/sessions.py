@@ -4,7 +4,7 @@ One login, such as a wallboard, can hold a large share of the log and never paus
 here sorts all visits of a viewer in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import clock_seconds
@@ -36,15 +36,28 @@ def report_transitions(visits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def visit_spans(visits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """One row for a viewer's ``visits`` to a report that are too close to be in two sessions."""
+    return (
+        visits.groupBy("viewer", "report_id", _slot("visit_time", gap))
+        .agg(
+            F.min("visit_time").alias("session_start"),
+            F.max("visit_time").alias("session_end"),
+            F.count("*").alias("visits"),
+        )
+        .drop("slot")
+    )
+
+
 def assign_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Widen each row's ``session_start`` and ``session_end`` to the whole session it belongs to.
 
-    A row is a single visit or a part of a session found earlier. Rows that start in the same slot
+    A row is a span of visits or a part of a session found earlier. Rows that start in the same slot
     of ``gap`` seconds always share a session, so only the slots are sorted: at most 48 per viewer
     and day for half-hour gaps, however many visits there are.
     """
     slot, bounds = ["viewer", "slot"], ["session_start", "session_end"]
-    slotted = spans.withColumn("slot", F.floor(clock_seconds("session_start") / gap))
+    slotted = spans.select("*", _slot("session_start", gap))
     in_order = Window.partitionBy("viewer").orderBy("slot")
     in_session = Window.partitionBy("viewer", "session_start")
     opening = F.expr(f"IF(starts <= reached + INTERVAL {gap} SECONDS, NULL, starts)")
@@ -58,3 +71,7 @@ def assign_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         .withColumn("session_end", F.max("ends").over(in_session))
     )
     return slotted.drop(*bounds).join(sessions.select(*slot, *bounds), slot).drop("slot")
+
+
+def _slot(time: str, gap: int) -> Column:
+    return F.floor(clock_seconds(time) / gap).alias("slot")

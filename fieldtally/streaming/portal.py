@@ -7,7 +7,7 @@ from fieldtally.config import VISIT_PATTERN
 from fieldtally.functions.amounts import count_where
 from fieldtally.functions.dates import month_of_time
 from fieldtally.operators.directory import report_popularity
-from fieldtally.operators.sessions import SESSION_GAP, assign_sessions
+from fieldtally.operators.sessions import SESSION_GAP, assign_sessions, visit_spans
 from fieldtally.operators.visits import viewer_visits, visit_counts, visits_of
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, TEXT, TIME, schema_of
@@ -104,24 +104,24 @@ def stream_viewer_sessions(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            visits = materialize(batch)
-            reopened = _sessions_near(sessions, visits, gap)
+            spans = materialize(visit_spans(batch, gap))
+            reopened = _sessions_near(sessions, spans, gap)
             withdrawn = reopened.withColumns({name: -F.col(name) for name in sessions.figures})
-            sessions.add(_sessions_of(reopened, visits, gap).unionByName(withdrawn), batch_id)
+            sessions.add(_sessions_of(reopened, spans, gap).unionByName(withdrawn), batch_id)
 
     feed.run(viewer_visits(feed.read(spark, source, "visit_log")).drop("params"), on_batch, target)
     return sessions.read().where("report_id IS NULL").drop("report_id", "end_mon")
 
 
-def _sessions_near(sessions: RunningTotals, visits: DataFrame, gap: int) -> DataFrame:
+def _sessions_near(sessions: RunningTotals, spans: DataFrame, gap: int) -> DataFrame:
     """The stored rows of the sessions that come within ``gap`` of a viewer's new visits."""
     stored = sessions.table.current()
     if not stored.periods:
         return stored.read()
     reach = materialize(
-        visits.groupBy(F.col("viewer").alias("returning")).agg(
-            F.expr(f"min(visit_time) - INTERVAL {gap} SECONDS AS earliest"),
-            F.expr(f"max(visit_time) + INTERVAL {gap} SECONDS AS latest"),
+        spans.groupBy(F.col("viewer").alias("returning")).agg(
+            F.expr(f"min(session_start) - INTERVAL {gap} SECONDS AS earliest"),
+            F.expr(f"max(session_end) + INTERVAL {gap} SECONDS AS latest"),
         )
     )
     first_month = reach.agg(F.min(month_of_time("earliest"))).first()[0]
@@ -130,12 +130,11 @@ def _sessions_near(sessions: RunningTotals, visits: DataFrame, gap: int) -> Data
     return materialize(sessions.combine(recent.join(reach, is_near, "semi")))
 
 
-def _sessions_of(reopened: DataFrame, visits: DataFrame, gap: int) -> DataFrame:
+def _sessions_of(reopened: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
     """The table rows of the sessions that reopened ones and new visits form together."""
-    earlier = reopened.where("report_id IS NOT NULL").select(*_SESSION, "report_id", "visits")
-    new = visits.selectExpr("viewer", "visit_time", "visit_time", "report_id", "1L")
+    earlier = reopened.where("report_id IS NOT NULL").select(spans.columns)
     return (
-        assign_sessions(earlier.union(new), gap)
+        assign_sessions(earlier.union(spans), gap)
         .groupBy(*_SESSION, "report_id")
         .agg(F.sum("visits").alias("visits"))
         .groupingSets([_SESSION, [*_SESSION, "report_id"]], *_SESSION, "report_id")
