@@ -1,7 +1,8 @@
 """Binary codes for vectors by iterative quantisation (Gong and Lazebnik, 2011).
 
-A code is cut into equal keys, one for each table of a multi-index (Norouzi, Punjani and Fleet, 2012).
-Two vectors are candidates if they agree in one whole key and lie within a Hamming radius overall.
+A code is cut into equal keys, one for each table of a multi-index (Norouzi, Punjani and Fleet,
+2012). Two vectors are candidates if they agree in one whole key and lie within a Hamming radius
+overall.
 """
 
 from dataclasses import dataclass
@@ -69,8 +70,8 @@ def fit_coder(
     """Learn rotations on half of a sample, and choose the key width on the other half.
 
     One rotation gives as many bits as there are principal components, so several are learned, from
-    different starts. Keys are the widest with which a share ``recall`` of test pairs is found. Those
-    are at exactly ``min_cosine``; closer pairs are found more often.
+    different starts. Keys are the widest with which a share ``recall`` of test pairs is found.
+    Those are at exactly ``min_cosine``; closer pairs are found more often.
     """
     random = np.random.default_rng(seed)
     units = unit_vectors(sample)

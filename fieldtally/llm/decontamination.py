@@ -87,7 +87,7 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """All matches, by ``DOC_KEY``. The corpus is scanned in place, once per part of the benchmark."""
+    """All matches, by ``DOC_KEY``. The corpus is scanned once per part of the benchmark."""
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     texts = spread(docs).select(*doc_key(), valid_text().alias("text"))
     parts = parts_for(total(items, F.length("text") + 1), rule.index_chars)

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: candidates from Hamming tables over learned codes, then exact cosines.
 
-Identical vectors are handled once, with a weight. Only codes go into the tables, and a vector follows
-only where its code has found a candidate. A large bucket is cut into tiles, and each pair of tiles is
-a *cell* of work of its own. Cells send on counts and a spanning forest, never the pairs themselves.
+Identical vectors are handled once, with a weight. Only codes go into the tables, and a vector
+follows only where its code has found a candidate. A large bucket is cut into tiles, and each pair
+of tiles is a *cell* of work of its own. Cells send on counts and a spanning forest, never the pairs
+themselves.
 """
 
 from collections.abc import Iterator
@@ -144,7 +145,7 @@ def _encode(batches: Iterator[pa.RecordBatch], coder: BinaryCoder) -> Iterator[p
 def _candidate_pairs(
     cells: pa.RecordBatch, coder: BinaryCoder
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of members within the Hamming radius. A pair counts only in the first table it shares."""
+    """Pairs of members within the Hamming radius, each in the first table where they meet."""
     members, sizes = cells["members"].flatten(), list_lengths(cells["members"])
     keys = flat_bytes(members.field("code")).view(coder.key_type).reshape(-1, coder.tables)
     in_second = members.field("second").to_numpy(zero_copy_only=False)

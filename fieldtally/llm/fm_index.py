@@ -1,4 +1,4 @@
-"""A compressed FM-index (Ferragina and Manzini, 2000) for one shard of text over a large alphabet."""
+"""A compressed FM-index (Ferragina and Manzini, 2000) for one shard, over any alphabet."""
 
 import numpy as np
 

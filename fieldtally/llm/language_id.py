@@ -1,8 +1,8 @@
 """Language identification with one unigram model per language over a fixed vocabulary.
 
-A text's likelihood is the sum over all ways to cut it into pieces (Kudo, 2018), found by the forward
-algorithm. Pieces never span white space, so that sum is a product over words, and a word that occurs
-often in a batch is worked out once. The piece probabilities are learned by expectation
+A text's likelihood is the sum over all ways to cut it into pieces (Kudo, 2018), found by the
+forward algorithm. Pieces never span white space, so that sum is a product over words, and a word
+that occurs often in a batch is worked out once. The piece probabilities are learned by expectation
 maximisation; the vocabulary itself is never changed.
 """
 
@@ -109,7 +109,7 @@ def keep_languages(
     languages: list[str] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of ``languages`` (default: any learned) with confidence."""
+    """The rows, unchanged, that score enough in one of ``languages``, by default any learned."""
     wanted = F.col("found.lang_pred").isin(model.languages if languages is None else languages)
     return (
         spread(docs)

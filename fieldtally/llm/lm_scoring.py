@@ -1,12 +1,12 @@
 """Scores documents with a stupid-backoff n-gram model (Brants and others, 2007).
 
 The model is one count table per order, partitioned by the n-grams' 64-bit hashes. Documents are
-exploded into n-grams, those are joined to the table partition by partition, and the counts return to
-their documents to be summed into a score. No task and no driver ever holds the model.
+exploded into n-grams, those are joined to the table partition by partition, and the counts return
+to their documents to be summed into a score. No task and no driver ever holds the model.
 
-A row of these relations holds arrays: all that one block of documents has for one partition. A block
-lists each of its n-grams once, so the most frequent word weighs no more than any other, and the join
-sends back only counts, in the order in which they were asked for.
+A row of these relations holds arrays: all that one block of documents has for one partition. A
+block lists each of its n-grams once, so the most frequent word weighs no more than any other, and
+the join sends back only counts, in the order in which they were asked for.
 """
 
 from collections.abc import Iterator
@@ -110,7 +110,7 @@ def _partition_count(blocks: DataFrame, words: int, partition_ngrams: int) -> in
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """One row per ``block``: its ``doc_ids``, its lower-cased ``texts`` and its number of ``words``."""
+    """One row per ``block``: its ``doc_ids``, lower-cased ``texts`` and number of ``words``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text", block_bytes):

@@ -46,10 +46,10 @@ class QGramIndex:
         self._used, self._firsts = sizes > 0, offsets_of(sizes).astype(np.int32)
 
     def search(self, text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The best match of each passage in each document: rows of (doc, passage, edits, start, end).
+        """Each passage's best match in each document: rows of (doc, passage, edits, start, end).
 
-        ``text`` holds the documents one after the other, between ``bounds``. Of matches with equally
-        few edits, the one that starts first is given.
+        ``text`` holds the documents one after the other, between ``bounds``. Of matches with
+        equally few edits, the one that starts first is given.
         """
         slots = self._slots(text)
         at = np.flatnonzero(self._used[slots])

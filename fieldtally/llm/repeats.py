@@ -1,15 +1,15 @@
 """Shards a corpus so that an index of each shard alone finds every repeated window.
 
-A window is a fixed number of consecutive symbols, bytes or words. Its *anchor* is the shorter string
-with the least hash inside it (Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal
-anchors, and neighbouring windows mostly share one. So:
+A window is a fixed number of consecutive symbols, bytes or words. Its *anchor* is the shorter
+string with the least hash inside it (Schleimer, Wilkerson and Aiken, 2003). Equal windows have
+equal anchors, and neighbouring windows mostly share one. So:
 
 1. Anchors are counted over the corpus. A window whose anchor occurs once cannot be repeated.
 2. Every other anchor gets a *home*, one of the places where it occurs, and each window goes to the
    shard of its anchor's home. Consecutive windows with one home travel as one *piece* of text, so a
    shared passage is sent about once and not once per window.
-3. Identical pieces are merged before the shuffle, so that a passage with a million copies is indexed
-   once. Their other copies are repeats as a whole.
+3. Identical pieces are merged before the shuffle, so that a passage with a million copies is
+   indexed once. Their other copies are repeats as a whole.
 4. An anchor that is too frequent would crowd its home. Its distinct pieces go through these steps
    again with whole windows as anchors, which scatters them. No shard then grows with the corpus.
 
@@ -114,7 +114,7 @@ def _repeated_windows(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 def _route(
     texts: DataFrame, search: RepeatSearch, anchor: int, home_windows: int, crowd: int | None
 ) -> DataFrame:
-    """The pieces of ``texts`` whose anchors recur, each with its ``home`` and if it is ``crowded``."""
+    """The pieces of ``texts`` whose anchors recur, with their ``home`` and if it is crowded."""
     stretch = "first: int, windows: int"
     anchors = save_step(
         texts.mapInArrow(
@@ -125,7 +125,9 @@ def _route(
 
     block = F.expr(f"(start + first) DIV {home_windows}")
     place = F.shiftleft(F.xxhash64(*DOC_KEY), 24).bitwiseXOR(block)
-    counted = anchors.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.min(place).alias("place"))
+    counted = anchors.groupBy("anchor").agg(
+        F.sum("uses").alias("uses"), F.min(place).alias("place")
+    )
     crowded = F.lit(False) if crowd is None else F.col("uses") > crowd
     homes = save_step(
         counted.where("uses > 1").select(
@@ -170,7 +172,7 @@ class _AnchorFinder:
         self._position_mask = np.uint64((1 << size.bit_length()) - 1)
 
     def stretches(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Runs of windows with one anchor: the first, their number, its hash and its occurrences."""
+        """Runs of windows with one anchor: the first, their number, its hash and its uses."""
         for offset in range(0, len(codes) - self._window + 1, _CHUNK_WINDOWS):
             hashes = self._hashes(codes[offset : offset + _CHUNK_WINDOWS + self._window - 1])
             chosen = self._least_in_each_window(hashes)

@@ -24,7 +24,7 @@ class RunLengthIndex:
         self._heads = BitVector(run_heads(transform))
         self._bounds = np.append(starts, len(text))
 
-        # Stepping back one symbol moves each run as a whole; they land in the order of their symbols.
+        # Stepping back one symbol moves each run as a whole, into the order of their symbols.
         landing_order = np.argsort(transform[starts].astype(np.uint16), kind="stable")
         self._shifts = np.empty_like(starts)
         self._shifts[landing_order] = offsets_of(lengths[landing_order])[:-1]

@@ -49,7 +49,7 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _later_copies(pieces: pa.Array, min_words: int) -> np.ndarray:
-    """Pieces are streamed in corpus order, so the first to reach a row of the index is the original."""
+    """Pieces come in corpus order, so the first window at a row of the index is the original."""
     words = pc.split_pattern(pieces, " ")
     text = shard_text(words.flatten().dictionary_encode().indices.to_numpy(), list_lengths(words))
     lengths, rows = FMIndex(text, min_words).matching_statistics(text, occurrences=2)

@@ -7,14 +7,15 @@ sequences of one length. A file has one row per sequence:
 - ``attention_mask``: a fixed-size list of booleans, false for the padding of a file's last row;
 - ``doc_ids`` and ``doc_ends``: the documents that end in this sequence, and the offsets after them.
 
-Each task writes a file under a name of its own. The Parquet table ``manifest`` beside the files names
-those of the tasks that succeeded, so what a lost or repeated task leaves behind is never read.
+Each task writes a file under a name of its own. The Parquet table ``manifest`` beside the files
+names those of the tasks that succeeded, so what a lost or repeated task leaves behind is never
+read.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from struct import pack
 from uuid import uuid4
@@ -123,8 +124,8 @@ class TokenFile:
             ends = rows * sequences.type.list_size + closing.flatten().to_numpy()
             bounds = np.append(0, len(unfinished) + ends)
             ids = np.concatenate((unfinished, sequences.flatten().to_numpy()), dtype=PACKED_ID)
-            packed = [ids[first:end].tobytes() for first, end in zip(bounds, bounds[1:])]
-            columns = [batch["doc_ids"].flatten(), pa.array(packed, pa.binary()), start + bounds[:-1]]
+            packed = pa.array((ids[a:b].tobytes() for a, b in pairwise(bounds)), pa.binary())
+            columns = [batch["doc_ids"].flatten(), packed, start + bounds[:-1]]
             yield pa.record_batch(columns, ["doc_id", "ids", "start"])
             unfinished, start = ids[bounds[-1] :], start + bounds[-1]
 
