@@ -1,8 +1,8 @@
-"""Days on which a team's premium is too far above its usual level to be published unchecked."""
+"""Days on which a team's premium is too far from its usual level to be published unchecked."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.config import (
@@ -31,22 +31,28 @@ def premium_anomaly_alerts(
     source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     threshold: float = 3.5,
+    dip_threshold: float = 6.0,
 ) -> DataFrame:
-    """Flag the days on which a team's gross or standard premium is unusually large, either way.
+    """Flag the days on which a team's gross or standard premium is unusually large or small.
 
     Each team's usual level and spread are learned from the median and quartiles of its selling
     days on a log scale, which the errors themselves hardly move. ``score`` is the day's distance
-    above ``usual`` in standard deviations. A ``largest_entry`` close to the day's ``premium``
-    points to a keying error rather than a good day. Entries beyond the premium limit are ignored,
-    as the KPIs leave those out anyway.
+    from ``usual`` in standard deviations, and ``kind`` is spike, reversal or dip. Days with one
+    tiny policy give the scale a long lower tail, so a dip has a higher threshold of its own. A
+    ``largest_entry`` close to a spike's ``premium`` points to a keying error, not a good day.
+
+    Every entry counts. ``beyond_limit`` tells that one of the day's sellers has a monthly total
+    beyond the premium limit, so that the month's KPIs leave out all that this agent sold.
     """
     days = materialize(_team_days(reported_entries(spark, source, run_time)))
+    verdicts = F.inline(F.array(*map(_verdict, PREMIUM_KPIS)))
+    kind = F.expr("IF(score < 0, 'dip', IF(premium < 0, 'reversal', 'spike'))")
     return (
         days.withColumn("team", F.struct(*CHANNEL_TEAM))
         .join(_usual_levels(days), "team")
-        .select("team.*", "sale_day", "entries", F.inline(F.array(*map(_verdict, PREMIUM_KPIS))))
-        .where(F.col("score") >= threshold)
-        .withColumn("kind", F.when(F.col("premium") < 0, "reversal").otherwise("spike"))
+        .select("team.*", "sale_day", "entries", "beyond_limit", verdicts)
+        .where((F.col("score") >= threshold) | (F.col("score") <= -dip_threshold))
+        .withColumns({"score": F.abs("score"), "kind": kind})
     )
 
 
@@ -69,14 +75,23 @@ def _magnitude(amount: str) -> Column:
 
 
 def _team_days(entries: DataFrame) -> DataFrame:
+    agent_month = (*CHANNEL_TEAM, "agntnum", "mon")
+    sums = [total(amount).alias(amount) for amount in _AMOUNTS]
     return (
-        entries.where(f"bzbf IS NULL OR abs(bzbf) <= {PREMIUM_LIMIT}")
-        .groupBy(*CHANNEL_TEAM, "sale_day")
+        entries.groupBy(*agent_month, "sale_day")
         .agg(
             F.count("*").alias("entries"),
-            *(total(amount).alias(amount) for amount in _AMOUNTS),
+            *sums,
             *(F.max(F.abs(amount)).alias(f"largest_{amount}") for amount in _AMOUNTS),
         )
+        .withColumn("month_total", F.sum("bzbf").over(Window.partitionBy(*agent_month)))
+        .groupBy(*CHANNEL_TEAM, "sale_day")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.bool_or(F.abs("month_total") > PREMIUM_LIMIT).alias("beyond_limit"),
+            *sums,
+            *(F.max(f"largest_{amount}").alias(f"largest_{amount}") for amount in _AMOUNTS),
+        )
     )
 
 

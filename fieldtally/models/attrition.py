@@ -44,6 +44,10 @@ def agent_attrition_scores(
     A logistic regression learns from earlier cut-off days, three months apart, using only what was
     known on each. ``month`` defaults to the latest one whose outcome, ``has_left``, is known at the
     run time, so that the scores can be checked; pass the current month to look ahead.
+
+    ``training_cutoffs`` bounds the labelled rows: the classifier learns from every agent in service
+    on so many of the latest cut-off days, by default a year and a half of them. Raise it for a
+    ledger that reaches back further. Every serving agent is scored, whatever the bound.
     """
     month = month or add_months(month_key(run_time), -HORIZON)
     cutoffs = [add_months(month, -HORIZON * back) for back in range(training_cutoffs + 1)]

@@ -10,8 +10,8 @@ from fieldtally.config import DEFAULT_RUN_TIME, STANDARD_PREMIUM
 from fieldtally.functions.amounts import tally, total
 from fieldtally.functions.dates import month_number
 from fieldtally.models.features import feature_vector
-from fieldtally.operators.production import counts_for, monthly_entries, premium_totals
-from fieldtally.periods import add_months, month_key, month_range
+from fieldtally.operators.production import counts_for, dated_entries, premium_totals
+from fieldtally.periods import add_months, day_window, month_key
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import Source, scan_table
 
@@ -27,21 +27,19 @@ def team_premium_forecast(
     source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     month: int | None = None,
-    training_months: int = 18,
 ) -> DataFrame:
     """Forecast ``month`` for every channel and team leader with entries in the month before.
 
-    One linear model, trained across all teams, relates a month to the premium and the entries of
-    the three before it. It works on square roots, which keeps the largest teams and single large
-    policies from deciding the fit. ``month`` defaults to the last complete one, so that the
-    forecast can be held against ``actual``; nothing of that month enters the model.
+    One linear model, trained across all teams and all earlier months, relates a month to the
+    premium and the entries of the three before it. It works on square roots, which keeps the
+    largest teams and single large policies from deciding the fit. ``month`` defaults to the last
+    complete one, so that the forecast can be held against ``actual``; nothing of that month enters
+    the model.
     """
     month = month or add_months(month_key(run_time), -1)
     latest = add_months(month, -1)
-    first = add_months(latest, -training_months)
-    months = month_range(add_months(first, 1 - LOOKBACK), month)
-    entries = monthly_entries(scan_table(spark, source, "premium_entries"), months)
-    history = materialize(_team_history(entries).where(F.col("mon").between(first, latest)))
+    entries = dated_entries(scan_table(spark, source, "premium_entries"))
+    history = materialize(_team_history(entries.where(F.col("sale_day") <= day_window(month)[1])))
     history = history.withColumn("features", feature_vector(map(_signed_root, _PAST_FIGURES)))
 
     training, current = history.where(F.col("mon") < latest), history.where(F.col("mon") == latest)

@@ -1,6 +1,5 @@
 """Reports that a viewer has not opened yet but probably will."""
 
-import math
 from datetime import date, datetime
 
 from pyspark.ml.clustering import KMeans
@@ -17,8 +16,7 @@ from fieldtally.operators.visits import viewer_visits
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import Source, scan_table
 
-# The model is this many centres of this many numbers, however large the log is.
-_MAX_PEER_GROUPS = 64
+# The model is one centre of this many numbers per peer group, however large the log is.
 _PROFILE_SIZE = 2**13
 
 
@@ -28,6 +26,7 @@ def report_recommendations(
     run_time: datetime = DEFAULT_RUN_TIME,
     before: date | None = None,
     places: int = 5,
+    peer_groups: int = 64,
 ) -> DataFrame:
     """Suggest to each viewer the reports that most of their peers open and they have not.
 
@@ -35,6 +34,7 @@ def report_recommendations(
     the given day. Neither viewers nor reports are ever compared in pairs, so the work grows only
     with the number of distinct viewer and report combinations. The day defaults to the start of the
     run's half-year, so that later visits can check the suggestions; pass today to use all visits.
+    ``peer_groups`` is the number of clusters, at least two, whatever the size of the log.
     """
     before = before or date(run_time.year, 1 if run_time.month <= 6 else 7, 1)
     catalog = catalog_entries(scan_table(spark, source, "report_catalog"))
@@ -45,24 +45,23 @@ def report_recommendations(
         .distinct()
         .join(catalog, "report_id", "semi")
     )
-    viewers, groups = _peer_groups(opened)
+    viewers = _peer_groups(opened, peer_groups)
     # Somebody who has opened n reports finds their suggestions among the group's first n + places.
     candidates = (
         viewers.withColumn("rank", F.expr(f"explode(sequence(1, reports + {places}))"))
-        .join(materialize(_group_rankings(opened, viewers, groups)), ["peer_group", "rank"])
+        .join(materialize(_group_rankings(opened, viewers, peer_groups)), ["peer_group", "rank"])
         .join(opened, ["viewer", "report_id"], "anti")
     )
     best = top_per_group(candidates, ["viewer"], ["rank"], places)
     return best.select("viewer", "place", "report_id")
 
 
-def _peer_groups(opened: DataFrame) -> tuple[DataFrame, int]:
-    """Each ``viewer`` with their ``peer_group`` and number of ``reports``; and how many groups."""
+def _peer_groups(opened: DataFrame, groups: int) -> DataFrame:
+    """Each ``viewer`` with their ``peer_group`` and number of ``reports``."""
     # The catalogue bounds the length of a viewer's list.
     listed = opened.groupBy("viewer").agg(F.collect_list("report_id").alias("ids"))
     profiles = materialize(listed.sortWithinPartitions("viewer"))
-    groups = max(1, min(_MAX_PEER_GROUPS, math.isqrt(profiles.count())))
-    if groups == 1:
+    if profiles.isEmpty():
         grouped = profiles.withColumn("prediction", F.lit(0))
     else:
         hashing = HashingTF(
@@ -74,7 +73,7 @@ def _peer_groups(opened: DataFrame) -> tuple[DataFrame, int]:
         )
         grouped = clustering.fit(points).transform(points)
     viewers = grouped.selectExpr("viewer", "prediction AS peer_group", "size(ids) AS reports")
-    return materialize(viewers), groups
+    return materialize(viewers)
 
 
 def _group_rankings(opened: DataFrame, viewers: DataFrame, groups: int) -> DataFrame:

@@ -121,3 +121,8 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
         pairs = zip(*(table.sort_by(order)[column].to_pylist() for table in (actual, expected)))
         for one, other in pairs:
             assert one == other or math.isclose(one, other, rel_tol=1e-9), column
+
+
+def assert_rows(result: DataFrame, columns: str, expected: Iterable[tuple]) -> None:
+    """The named ``columns``, separated by spaces, hold exactly these rows, in any order."""
+    assert rows_of(result.select(columns.split())) == Counter(expected)

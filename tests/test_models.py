@@ -11,7 +11,7 @@ from fieldtally import queries
 from fieldtally.plain_sql import plain_sql
 from fieldtally.sources.schemas import TABLES
 from fieldtally.sources.tables import scan_table
-from tests.support import agent, catalog, connect, entry, log, rows_of, write_source
+from tests.support import agent, assert_rows, catalog, connect, entry, log, rows_of, write_source
 
 pytestmark = pytest.mark.side_by_side
 
@@ -91,6 +91,15 @@ def test_forecast_ignores_the_month_that_it_forecasts(spark, tables):
     assert with_future == pytest.approx(without, rel=1e-9)
 
 
+def test_the_oldest_month_moves_the_forecast(spark, tables):
+    shorter = {"premium_entries": tables["premium_entries"].where("sale_day DIV 100 != 201501")}
+    whole, without = (
+        queries.team_premium_forecast(spark, source).groupBy().sum("forecast").first()[0]
+        for source in (tables, shorter)
+    )
+    assert whole != pytest.approx(without)
+
+
 def test_forecast_without_history_repeats_the_previous_month(spark, tmp_path):
     source = write_source(tmp_path, premium_entries=[entry(20161005, 70), entry(20161105, 90)])
     assert set(rows_of(queries.team_premium_forecast(spark, source))) == {("YX", "T1", 70, 90, 70)}
@@ -230,7 +239,27 @@ def test_keying_errors_are_flagged_against_each_teams_own_level(spark, tmp_path)
         (None, 20160411, "规模保费", "reversal", 500_000),
         (None, 20160411, "标准保费", "reversal", 500_000),
         ("large", 20160512, "规模保费", "spike", 9_000_000),
+        ("small", 20160613, "规模保费", "spike", 12_000_000),
+        ("small", 20160613, "标准保费", "spike", 12_000_000),
     }
+    assert set(rows_of(alerts.where("beyond_limit").select("sale_day"))) == {(20160613,)}
+
+
+def test_large_entries_inside_an_agents_bounds_and_low_days_are_flagged(spark, tmp_path):
+    # The ledger and the keying errors in it are made up for the test.
+    ledger = [entry(20160001 + 100 * m + d, 100_000) for m in range(1, 5) for d in range(28)]
+    ledger += [entry(20160110, 10_050_000, agntnum="a2"), entry(20160129, -100_000, agntnum="a2")]
+    ledger += [entry(20160210, amount, agntnum="a2") for amount in (12_000_000, -6_000_000)]
+    source = write_source(tmp_path, premium_entries=[*ledger, entry(20160330, 100)])
+    assert_rows(
+        queries.premium_anomaly_alerts(spark, source).where("kpi_name = '标准保费'"),
+        "sale_day premium kind beyond_limit",
+        [
+            (20160110, 10_150_000, "spike", False),
+            (20160210, 6_100_000, "spike", False),
+            (20160330, 100, "dip", False),
+        ],
+    )
 
 
 def test_planted_errors_stand_out_in_the_sample_ledger(spark, tables):
