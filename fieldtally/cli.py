@@ -52,6 +52,7 @@ _BY_NAME = {
     "database": {"type": _database, "metavar": "JSON_FILE"},
     "feed": {"type": lambda text: Feed(**json.loads(text)), "metavar": "JSON"},
     "kpis": {"type": _kpi, "nargs": "+", "metavar": "KPI"},
+    "periods": {"type": int, "nargs": "+", "metavar": "PERIOD"},
     "rules": {"type": _json_file, "metavar": "JSON_FILE"},
     "slices": {"type": _slice, "nargs": "+", "metavar": "CATEGORY,SERIES,KPI,PERIOD"},
 }
@@ -68,8 +69,7 @@ _BY_TYPE = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldtally", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name in queries.__all__:
-        job = getattr(queries, name)
+    for name, job in queries.BY_NAME.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_source_options(command)
@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    job = getattr(queries, options.command)
+    job = queries.BY_NAME[options.command]
     given = {name: getattr(options, name) for name in _job_parameters(job) if name in options}
     if "run_time" in _job_parameters(job):
         given.setdefault("run_time", datetime.now())

@@ -1,196 +1,32 @@
-"""Every job and report in one place. Each can be called with just a session and a source."""
+"""Every job and report in one place: in ``BY_NAME``, and as attributes of this module.
 
-from fieldtally.models.anomalies import premium_anomaly_alerts
-from fieldtally.models.attrition import agent_attrition_scores
-from fieldtally.models.forecast import team_premium_forecast
-from fieldtally.models.recommendations import report_recommendations
-from fieldtally.models.sections import report_section_suggestions
-from fieldtally.models.segments import agent_production_segments
-from fieldtally.plans.kpi.maintenance import (
-    daily_team_kpis,
-    kpi_channel_merge,
-    kpi_database_publish,
-    kpi_derived_rebuild,
-    kpi_fill_headless,
-    kpi_grand_totals,
-    kpi_level_rollups,
-    kpi_purge_daily_rows,
-    kpi_slice_replace,
-    monthly_team_kpis,
-)
-from fieldtally.plans.kpi.measures import (
-    opening_headcount_yoy,
-    supervisor_headcount_yoy,
-    team_premium_yoy,
-    team_tier_counts_yoy,
-)
-from fieldtally.plans.kpi.refresh import (
-    kpi_cube_build,
-    kpi_cube_evening_refresh,
-    kpi_cube_refresh,
-    kpi_late_entry_refresh,
-    kpi_refresh_resume,
-)
-from fieldtally.plans.kpi.review import (
-    branch_kpi_scorecard,
-    kpi_prior_year_check,
-    kpi_restatement_diff,
-    kpi_rollup_reconciliation,
-    kpi_slice_coverage,
-    kpi_tier_order_check,
-)
-from fieldtally.plans.portal.directory import (
-    report_catalog_gaps,
-    report_directory,
-    report_index_page,
-    report_visit_counts,
-)
-from fieldtally.plans.portal.usage import (
-    approx_frequent_requests,
-    approx_report_audience,
-    report_coview_pairs,
-    report_navigation_rank,
-    report_usage_yoy,
-    section_usage_monthly,
-    top_reports_per_section,
-)
-from fieldtally.plans.quality.audits import (
-    namesake_unit_audit,
-    out_of_service_production,
-    snapshot_roster_audit,
-    unknown_code_audit,
-    unreported_premium_audit,
-    visit_year_filter_audit,
-)
-from fieldtally.plans.quality.ingest import premium_entry_ingest, visit_log_ingest
-from fieldtally.plans.sales.agents import (
-    agent_leaderboard,
-    agent_monthly_production,
-    agent_qualifying_streaks,
-    approx_agent_premium_quantiles,
-    policy_reversal_rates,
-    tier_attainment_days,
-    tier_migration_matrix,
-)
-from fieldtally.plans.sales.branches import (
-    approx_selling_agents_rollup,
-    area_premium_year_to_date,
-    branch_month_to_date_pace,
-    daily_premium_yoy_series,
-    late_posting_impact,
-    premium_by_grade,
-    premium_growth_bridge,
-)
-from fieldtally.plans.sales.teams import (
-    premium_by_current_team,
-    team_display_names,
-    team_league_table,
-    team_lineage_groups,
-    team_premium_backfill,
-    team_range_production,
-)
-from fieldtally.plans.workforce.leaders import leader_chain_roots, leader_downline_premium
-from fieldtally.plans.workforce.movement import (
-    area_activity_rates,
-    headcount_movement,
-    hire_cohort_retention,
-    team_window_headcount,
-)
-from fieldtally.plans.workforce.snapshots import agent_assignment_spells, roster_snapshot_upsert
-from fieldtally.streaming.ledger import (
-    stream_daily_team_premium,
-    stream_kpi_slice_upsert,
-    stream_monthly_tier_counts,
-)
-from fieldtally.streaming.portal import (
-    stream_hourly_report_traffic,
-    stream_report_visit_counts,
-    stream_viewer_sessions,
-)
+A job is a public function of the plans, streams or models that takes a session and a source, needs
+nothing else, and returns a DataFrame. Writing one is enough to make it a command.
+"""
 
-__all__ = [
-    "agent_assignment_spells",
-    "agent_attrition_scores",
-    "agent_leaderboard",
-    "agent_monthly_production",
-    "agent_production_segments",
-    "agent_qualifying_streaks",
-    "approx_agent_premium_quantiles",
-    "approx_frequent_requests",
-    "approx_report_audience",
-    "approx_selling_agents_rollup",
-    "area_activity_rates",
-    "area_premium_year_to_date",
-    "branch_kpi_scorecard",
-    "branch_month_to_date_pace",
-    "daily_premium_yoy_series",
-    "daily_team_kpis",
-    "headcount_movement",
-    "hire_cohort_retention",
-    "kpi_channel_merge",
-    "kpi_cube_build",
-    "kpi_cube_evening_refresh",
-    "kpi_cube_refresh",
-    "kpi_database_publish",
-    "kpi_derived_rebuild",
-    "kpi_fill_headless",
-    "kpi_grand_totals",
-    "kpi_late_entry_refresh",
-    "kpi_level_rollups",
-    "kpi_prior_year_check",
-    "kpi_purge_daily_rows",
-    "kpi_refresh_resume",
-    "kpi_restatement_diff",
-    "kpi_rollup_reconciliation",
-    "kpi_slice_coverage",
-    "kpi_slice_replace",
-    "kpi_tier_order_check",
-    "late_posting_impact",
-    "leader_chain_roots",
-    "leader_downline_premium",
-    "monthly_team_kpis",
-    "namesake_unit_audit",
-    "opening_headcount_yoy",
-    "out_of_service_production",
-    "policy_reversal_rates",
-    "premium_anomaly_alerts",
-    "premium_by_current_team",
-    "premium_by_grade",
-    "premium_entry_ingest",
-    "premium_growth_bridge",
-    "report_catalog_gaps",
-    "report_coview_pairs",
-    "report_directory",
-    "report_index_page",
-    "report_navigation_rank",
-    "report_recommendations",
-    "report_section_suggestions",
-    "report_usage_yoy",
-    "report_visit_counts",
-    "roster_snapshot_upsert",
-    "section_usage_monthly",
-    "snapshot_roster_audit",
-    "stream_daily_team_premium",
-    "stream_hourly_report_traffic",
-    "stream_kpi_slice_upsert",
-    "stream_monthly_tier_counts",
-    "stream_report_visit_counts",
-    "stream_viewer_sessions",
-    "supervisor_headcount_yoy",
-    "team_display_names",
-    "team_league_table",
-    "team_lineage_groups",
-    "team_premium_backfill",
-    "team_premium_forecast",
-    "team_premium_yoy",
-    "team_range_production",
-    "team_tier_counts_yoy",
-    "team_window_headcount",
-    "tier_attainment_days",
-    "tier_migration_matrix",
-    "top_reports_per_section",
-    "unknown_code_audit",
-    "unreported_premium_audit",
-    "visit_log_ingest",
-    "visit_year_filter_audit",
-]
+import inspect
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from pkgutil import walk_packages
+
+from pyspark.sql import DataFrame
+
+from fieldtally import models, plans, streaming
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "source"] and signature.return_annotation is DataFrame
+
+
+def _jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    for package in (plans, streaming, models):
+        for _, module, _ in walk_packages(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module), inspect.isfunction):
+                if not name.startswith("_") and _is_job(function):
+                    yield name, function
+
+
+BY_NAME = dict(_jobs())
+globals().update(BY_NAME)

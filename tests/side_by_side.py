@@ -6,6 +6,7 @@ test may take parameters, ``tmp_path`` and fixtures of module or session scope.
 
 import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -23,8 +24,10 @@ def run_marked_tests(request: pytest.FixtureRequest, tmp_path_factory: pytest.Te
         for test in request.session.items:
             if test.module is request.module and test.get_closest_marker("side_by_side"):
                 names = inspect.signature(test.function).parameters
-                arguments = [argument(test, name) for name in names]
-                test.stash[_OUTCOME] = pool.submit(test.function, *arguments)
+                # A fixture that skips does so again when the test's own turn comes.
+                with suppress(pytest.skip.Exception):
+                    arguments = [argument(test, name) for name in names]
+                    test.stash[_OUTCOME] = pool.submit(test.function, *arguments)
 
 
 @pytest.hookimpl(tryfirst=True)

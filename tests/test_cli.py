@@ -10,7 +10,7 @@ from tests.support import entry, rows_of, write_source
 
 def test_every_command_explains_itself(capsys):
     parser = cli.build_parser()
-    for arguments in [[], *([name] for name in queries.__all__)]:
+    for arguments in [[], *([name] for name in queries.BY_NAME)]:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*arguments, "--help"])
         assert " ".join(["usage: fieldtally", *arguments]) in capsys.readouterr().out
