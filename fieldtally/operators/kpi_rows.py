@@ -30,6 +30,11 @@ from fieldtally.functions.literals import local_time, quoted
 from fieldtally.periods import is_day, with_prior_year
 from fieldtally.sources.schemas import KPI_ROWS
 
+IS_BASE_ROW = (
+    f"category != {quoted(MERGED_CATEGORY)} AND series = {quoted(TEAM)} "
+    f"AND (branch IS NULL OR branch != {quoted(TOTAL)})"
+)
+
 
 class Slice(NamedTuple):
     """The rows of one category, level, KPI and period: the unit of replacement."""
@@ -100,8 +105,7 @@ def is_single_channel() -> Column:
 
 
 def is_base_row() -> Column:
-    not_total = f"branch IS NULL OR branch != {quoted(TOTAL)}"
-    return is_single_channel() & F.expr(f"series = {quoted(TEAM)} AND ({not_total})")
+    return F.expr(IS_BASE_ROW)
 
 
 def select_measure(wide: DataFrame, keys: Sequence[str], kpis: Sequence[Kpi]) -> DataFrame:

@@ -5,23 +5,30 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.sources.scratch import materialize
 
 
+class TimeZoneError(RuntimeError):
+    """A JVM is not in UTC, so JDBC would shift wall-clock times by its offset."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, its properties (such as ``user``) and the connections it may take at once.
 
-    ``text_width`` is the length of the text columns in the tables that are created here.
+    ``text_width`` is the length of the text columns in the tables that are created here. ``tables``
+    gives the database's own names for source tables, such as ``{"agents": "sales.roster"}``; a
+    subquery with an alias will do too.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
     text_width: int = 2000
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
@@ -34,6 +41,7 @@ class Database:
         """Read a whole table, over several connections if ``split_on`` names an integer column."""
         properties = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         rows = spark.read.jdbc(self.url, table, properties=properties)
+        _require_utc(rows)
         if split_on is None:
             return rows
         stored_names = {name.lower(): name for name in rows.columns}
@@ -44,15 +52,16 @@ class Database:
         return spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
     def replace_slices(
-        self, rows: DataFrame, table: str, slice_columns: Sequence[str], clear_others: bool = False
+        self, rows: DataFrame, table: str, slice_columns: Sequence[str], clear: Column | None = None
     ) -> None:
         """Replace each slice that ``rows`` hold, creating the table if need be.
 
         A slice is the rows that agree in ``slice_columns``, none of which may be null. Executors
         load a staging table in parallel. The database then swaps each slice in with one commit, so
         that reports never see half of it and no row passes through this process. The table's other
-        slices stay, unless ``clear_others``.
+        slices stay, except those whose labels meet the condition ``clear``.
         """
+        _require_utc(rows)
         spark = rows.sparkSession
         staging = f"{table}_{uuid4().hex[:12]}"
         staged = _staging_rows(rows)
@@ -63,12 +72,13 @@ class Database:
                 self._write(staged, staging)
                 session.ensure_index(table, slice_columns)
                 session.ensure_index(staging, slice_columns)
-                labels = " UNION ".join(
-                    f"SELECT DISTINCT {session.quote(*slice_columns)} FROM {name}"
-                    for name in ([staging, table] if clear_others else [staging])
-                )
-                slices = self.read(spark, f"({labels}) labels").toLocalIterator()
-                session.commit_each(_swap_sql(session, rows, table, staging, slice_columns), slices)
+                labels = f"SELECT DISTINCT {session.quote(*slice_columns)}"
+                slices = self.read(spark, f"({labels} FROM {staging}) labels")
+                if clear is not None:
+                    present = self.read(spark, f"({labels} FROM {table}) labels")
+                    slices = materialize(slices.union(present.where(clear)).distinct())
+                swap = _swap_sql(session, rows, table, staging, slice_columns)
+                session.commit_each(swap, slices.toLocalIterator())
             finally:
                 session.discard(staging)
 
@@ -135,6 +145,21 @@ class _Session:
         self._connection.commit()
 
 
+def _require_utc(rows: DataFrame) -> None:
+    """Refuse to move times unless the executors, which convert them, run in UTC."""
+    if "timestamp_ntz" not in dict(rows.dtypes).values():
+        return
+    spark = rows.sparkSession
+    cores, time = spark.sparkContext.defaultParallelism, spark._jvm.java.time
+    zones = spark.range(cores).selectExpr("reflect('java.time.ZoneId', 'systemDefault')")
+    for (zone,) in set(zones.collect()):
+        if not time.ZoneId.of(zone).normalized().equals(time.ZoneOffset.UTC):
+            raise TimeZoneError(
+                f"a JVM runs in {zone}; add -Duser.timezone=UTC to spark.driver.extraJavaOptions "
+                "and spark.executor.extraJavaOptions"
+            )
+
+
 def _text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 

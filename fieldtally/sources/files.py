@@ -30,6 +30,9 @@ class Folder:
         names = (line.rpartition("/")[2] for line in lines)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         with self._open(name) as stream:
             return bytes(stream.readAllBytes()).decode()

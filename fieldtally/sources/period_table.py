@@ -4,14 +4,17 @@ Spark's partition overwrite is not atomic, cannot read the partition it replaces
 partition alone when its new result is empty. So every write goes to a new folder, and a small
 version file then names the folders that make up the table::
 
-    <table>/load=5f3a.../kpi_mon=201611/part-*.parquet
+    <table>/_data/load=5f3a.../section=derived/kpi_mon=201611/part-*.parquet
     <table>/_versions/0000000007.json
 
 A job that stops before its version file appears has changed nothing. No file is ever deleted, so a
-reader that began before a change finishes undisturbed.
+reader that began before a change finishes undisturbed. As the data includes superseded rows, it is
+hidden from tools that read a whole folder: they fail instead of counting rows twice.
 """
 
 import json
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -26,6 +29,12 @@ from fieldtally.functions.dates import in_periods
 from fieldtally.sources.files import Folder
 from fieldtally.sources.schemas import TEXT, conform, schema_of
 
+_NOTICE = "NOT_PLAIN_PARQUET.txt"
+_NOTICE_TEXT = "The last file in _versions names the folders that hold the current rows.\n"
+
+Periods = Collection[int] | None
+Sections = Collection[str] | None
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed the table first; this change was not published."""
@@ -33,23 +42,33 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class PeriodTable:
-    """A table split by the integer column ``period_column``, or kept whole if there is none."""
+    """A table split by the integer column ``period_column``, or kept whole if there is none.
+
+    ``section`` is a SQL expression that gives each row a plain name. Rows under different names lie
+    in different files, so that one kind can be replaced without rewriting the others.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     period_column: str | None = None
+    section: str | None = None
 
     def current(self) -> "Version":
         """The latest published version; version 0 is the table before its first write."""
         versions = self._versions()
-        names = versions.names()
-        if not names:
+        # Versions are numbered without gaps, so the last is found without listing them all.
+        beyond = 1
+        while versions.has(_version_file(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        number = bisect_left(numbers, True, key=lambda n: not versions.has(_version_file(n)))
+        if not number:
             return Version(self)
-        return Version(self, **json.loads(versions.read_text(names[-1])))
+        return Version(self, **json.loads(versions.read_text(_version_file(number))))
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        return self.current().read(periods)
+    def read(self, periods: Periods = None, sections: Sections = None) -> DataFrame:
+        return self.current().read(periods, sections)
 
     def read_existing(self) -> DataFrame:
         """All rows, for a reader to whom a table that was never written means a wrong path."""
@@ -78,7 +97,7 @@ class PeriodTable:
         with self.change() as draft:
             draft.add(rows)
 
-    def replace(self, rows: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, periods: Periods = None) -> DataFrame:
         """Swap ``rows`` in for the given periods, or for the whole table, and read them back."""
         with self.change() as draft:
             draft.drop(periods)
@@ -91,14 +110,18 @@ class PeriodTable:
 
     def unused_folders(self) -> list[str]:
         """Data that the latest version does not name, for housekeeping while no job runs."""
-        folders = [name for name in self._names_in("") if name.startswith("load=")]
-        if self.period_column:
-            folders = [f"{load}/{name}" for load in folders for name in self._names_in(load)]
+        folders = self._folders_below("_data", depth=1 + len(self._split_by()))
         used = self.current().folders
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
-    def _names_in(self, folder: str) -> list[str]:
-        return Folder(self.spark, f"{self.path}/{folder}").names()
+    def _split_by(self) -> list[str]:
+        return [name for name in (self.section and "section", self.period_column) if name]
+
+    def _folders_below(self, top: str, depth: int) -> list[str]:
+        if not depth:
+            return [top]
+        names = Folder(self.spark, f"{self.path}/{top}").names()
+        return [leaf for name in names for leaf in self._folders_below(f"{top}/{name}", depth - 1)]
 
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
@@ -106,8 +129,10 @@ class PeriodTable:
     def _publish(self, draft: "Version") -> None:
         number = draft.number + 1
         content = {"number": number, "folders": draft.folders, "last_batch": draft.last_batch}
+        if number == 1:
+            Folder(self.spark, self.path).replace_text(_NOTICE, _NOTICE_TEXT)
         try:
-            self._versions().create_text(f"{number:010d}.json", json.dumps(content, indent=1))
+            self._versions().create_text(_version_file(number), json.dumps(content, indent=1))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.path} has a version {number} already") from error
 
@@ -125,9 +150,9 @@ class Version:
     def periods(self) -> list[int]:
         return sorted({period for period in self.folders.values() if period is not None})
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given periods, or all rows. Later changes do not affect the result."""
-        return self._scan(self._folders_of(periods))
+    def read(self, periods: Periods = None, sections: Sections = None) -> DataFrame:
+        """The rows of the given periods and sections, or all. Later changes do not affect them."""
+        return self._scan(self._folders_of(periods, sections))
 
     def periods_with(self, rows: DataFrame) -> list[int]:
         """Those of the table's periods that occur in ``rows``."""
@@ -135,15 +160,15 @@ class Version:
         found = rows.where(in_periods(column, self.periods)).select(column).distinct()
         return sorted(period for (period,) in found.collect())
 
-    def drop(self, periods: Collection[int] | None = None) -> None:
-        """Take the given periods, or everything, out of the table. No data is read or moved."""
-        for folder in self._folders_of(periods):
+    def drop(self, periods: Periods = None, sections: Sections = None) -> None:
+        """Take the given periods and sections, or everything, out. No data is read or moved."""
+        for folder in self._folders_of(periods, sections):
             del self.folders[folder]
 
-    def take(self, periods: Collection[int] | None = None) -> DataFrame:
+    def take(self, periods: Periods = None, sections: Sections = None) -> DataFrame:
         """Like :meth:`drop`, and return the dropped rows, to be added again in changed form."""
-        rows = self.read(periods)
-        self.drop(periods)
+        rows = self.read(periods, sections)
+        self.drop(periods, sections)
         return rows
 
     def add(self, rows: DataFrame | None = None, copied: DataFrame | None = None) -> DataFrame:
@@ -172,29 +197,45 @@ class Version:
         self.last_batch = batch_id
         return is_new
 
-    def _folders_of(self, periods: Collection[int] | None) -> list[str]:
-        return [f for f, period in self.folders.items() if periods is None or period in periods]
+    def _folders_of(self, periods: Periods, sections: Sections) -> list[str]:
+        return [
+            folder
+            for folder, period in self.folders.items()
+            if periods is None or period in periods
+            if sections is None or _section_of(folder) in sections
+        ]
 
     def _write(self, rows: DataFrame) -> Mapping[str, int | None]:
-        load, column = f"load={uuid4().hex}", self.table.period_column
-        path = f"{self.table.path}/{load}"
-        if column is None:
-            rows.write.parquet(path)
-            return {load: None}
-        rows.write.partitionBy(column).parquet(path)
-        values = [name.partition("=")[2] for name in Folder(self.table.spark, path).names()]
+        table, load = self.table, f"_data/load={uuid4().hex}"
+        if table.section:
+            rows = rows.withColumn("section", F.expr(table.section))
+        rows.write.partitionBy(table._split_by()).parquet(f"{table.path}/{load}")
+        folders = table._folders_below(load, len(table._split_by()))
+        if table.period_column is None:
+            return dict.fromkeys(folders)
+        values = [folder.rpartition("=")[2] for folder in folders]
         if not all(value.lstrip("-").isdigit() for value in values):
-            raise ValueError(f"{column} must not be null in rows written to {self.table.path}")
-        return {f"{load}/{column}={value}": int(value) for value in values}
+            raise ValueError(f"{table.period_column} must not be null in rows for {table.path}")
+        return dict(zip(folders, map(int, values), strict=True))
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         table = self.table
         if not folders:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema)
             return table.spark.range(0).select(*nulls).limit(0)
-        return (
-            table.spark.read.schema(schema_of(*table.schema, load=TEXT))
-            .option("basePath", table.path)
-            .parquet(*(f"{table.path}/{folder}" for folder in folders))
-            .select(*table.schema.names)
-        )
+        schema = schema_of(*table.schema, load=TEXT, section=TEXT)
+        reader = table.spark.read.schema(schema).option("basePath", f"{table.path}/_data")
+        # Sections are scanned apart, as Spark starts a job just to list a few dozen folders.
+        paths = defaultdict(list)
+        for folder in folders:
+            paths[table.section and _section_of(folder)].append(f"{table.path}/{folder}")
+        scans = (reader.parquet(*section).select(*table.schema.names) for section in paths.values())
+        return reduce(DataFrame.union, scans)
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _section_of(folder: str) -> str:
+    return folder.split("/section=")[1].partition("/")[0]

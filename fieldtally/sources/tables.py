@@ -52,7 +52,7 @@ def scan_table(spark: SparkSession, source: Source, name: str, strict: bool = Fa
     """
     origin = origin_of(source, name)
     if isinstance(origin, Database):
-        stored = origin.read(spark, name, _SPLIT_COLUMNS.get(name))
+        stored = origin.read(spark, origin.tables.get(name, name), _SPLIT_COLUMNS.get(name))
     elif isinstance(origin, Mapping):
         if name not in origin:
             raise LookupError(f"the source has no table {name}")

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from fieldtally import queries
-from fieldtally.sources.database import Database
+from fieldtally.sources.database import Database, TimeZoneError
 from fieldtally.sources.tables import scan_table
 from tests.support import assert_matches_sql, kpi_row, rows_of, write_source
 
@@ -19,9 +19,9 @@ def database(spark) -> Database:
 
 @pytest.fixture
 def publish(spark, tmp_path_factory):
-    def run(database: Database, *rows: dict, mirror: bool = False) -> Counter:
+    def run(database: Database, *rows: dict, **options) -> Counter:
         source = write_source(tmp_path_factory.mktemp("rows"), kpi_store=rows)
-        return rows_of(queries.kpi_database_publish(spark, source, database, "kpis", mirror))
+        return rows_of(queries.kpi_database_publish(spark, source, database, "kpis", **options))
 
     return run
 
@@ -50,6 +50,32 @@ def test_a_mirror_gets_every_level_and_loses_yesterdays_rows(database, publish):
     assert publish(database, *today, mirror=True) == counted(*today)
 
 
+def test_refreshed_periods_can_be_published_alone(database, publish):
+    old = [kpi_row(201610), kpi_row(201611), kpi_row(201611, series="中支"), kpi_row(20161201)]
+    publish(database, *old, mirror=True)
+    new = [kpi_row(201610, 2), kpi_row(201611, 2), kpi_row(20161202)]
+    assert publish(database, *new, periods=[201611]) == counted(old[0], new[1], *old[2:])
+    mirrored = publish(database, *new, periods=[201611, 20161202], mirror=True)
+    assert mirrored == counted(old[0], *new[1:])
+
+
+def test_stamps_are_stored_as_wall_clock_times_or_refused(spark, database, publish):
+    publish(database, kpi_row(201601))
+    as_text = '(SELECT CAST("processing_time" AS VARCHAR(30)) AS stamp FROM kpis) stamps'
+    assert database.read(spark, as_text).collect() == [("2016-01-01 00:00:00.0",)]
+
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Shanghai"))
+    try:
+        with pytest.raises(TimeZoneError, match="Asia/Shanghai"):
+            publish(database, kpi_row(201601))
+        with pytest.raises(TimeZoneError):
+            database.read(spark, "kpis")
+    finally:
+        zones.setDefault(usual)
+
+
 def test_rows_that_a_retried_task_loads_again_are_published_once(database, publish, monkeypatch):
     write = Database._write
     monkeypatch.setattr(Database, "_write", lambda *given: [write(*given) for _ in range(2)])
@@ -66,10 +92,11 @@ def test_a_slice_that_cannot_be_inserted_keeps_its_old_rows(spark, database, pub
     assert table_names(spark, database) == {"KPIS"}
 
 
-def test_a_database_can_be_the_source_of_a_query(spark, database, odd_source):
+def test_a_database_can_be_a_source_under_its_own_table_names(spark, database, odd_source):
     history = scan_table(spark, odd_source, "agent_history")
-    database.replace_slices(history, "agent_history", ["mon"])
-    result = queries.supervisor_headcount_yoy(spark, database)
+    database.replace_slices(history, "staff.snapshots", ["mon"])
+    source = replace(database, tables={"agent_history": "staff.snapshots"})
+    result = queries.supervisor_headcount_yoy(spark, source)
     assert_matches_sql(result, "supervisor_headcount_yoy", odd_source)
 
 

@@ -7,8 +7,10 @@ import pytest
 from fieldtally import queries
 from fieldtally.config import DEFAULT_RUN_TIME, SUPERVISORS
 from fieldtally.operators.kpi_rows import kpi_grid
+from fieldtally.operators.rollup import derived_rows
 from fieldtally.periods import month_range
 from fieldtally.plans.kpi.measures import compute_slices
+from fieldtally.sources.tables import scan_table
 
 
 @pytest.fixture
@@ -46,6 +48,13 @@ def test_years_are_compared_in_two_shuffles_without_a_join(spark, odd_source, pl
     assert not [step for step in steps if "Join" in step]
 
 
+def test_all_levels_of_all_channels_come_from_one_roll_up(spark, odd_source, plan_of):
+    stored = scan_table(spark, odd_source, "kpi_store")
+    steps = operators(plan_of(derived_rows(stored, DEFAULT_RUN_TIME)))
+    assert (steps.count("Expand"), steps.count("Scan")) == (1, 2)
+    assert steps.index("Exchange") < steps.index("Expand")
+
+
 def test_a_leaderboard_is_cut_before_its_shuffle(spark, odd_source, plan_of):
     assert "row_number(), 10, Partial" in plan_of(queries.agent_leaderboard(spark, odd_source))
 
