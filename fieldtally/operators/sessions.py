@@ -49,6 +49,18 @@ def visit_spans(visits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def span_reach(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Per viewer and slot, the ``earliest`` and ``latest`` time within the spans' sessions."""
+    return (
+        spans.groupBy("viewer", _slot("session_start", gap))
+        .agg(
+            F.expr(f"min(session_start) - INTERVAL {gap} SECONDS AS earliest"),
+            F.expr(f"max(session_end) + INTERVAL {gap} SECONDS AS latest"),
+        )
+        .drop("slot")
+    )
+
+
 def assign_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Widen each row's ``session_start`` and ``session_end`` to the whole session it belongs to.
 

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +55,11 @@ class Feed:
             return reader.text(path, lineSep="\n").toDF(*TABLES[name].names)
         return reader.format(self.format).schema(TABLES[name]).load(path)
 
+    def clock(self, start: datetime) -> Callable[[], datetime]:
+        """A job's run time: ``start`` if the job stops by itself, otherwise moving on from it."""
+        began = monotonic()
+        return lambda: start + timedelta(seconds=monotonic() - began if self.interval else 0)
+
     def run(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], target: str) -> None:
         """Hand each batch of ``rows`` to ``on_batch``, continuing from the progress in ``target``.
 

@@ -1,34 +1,50 @@
 """Jobs that follow the premium ledger. Each returns its table once the feed has been taken in."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.config import CHANNEL_TEAM, DEFAULT_RUN_TIME, PREMIUM_KPIS, PREMIUM_LIMIT, TIERS
-from fieldtally.functions.amounts import total
+from fieldtally.config import (
+    CHANNEL_TEAM,
+    DEFAULT_RUN_TIME,
+    PREMIUM_KPIS,
+    PREMIUM_LIMIT,
+    TIERS,
+    ProductionKpi,
+)
+from fieldtally.functions.amounts import count_where, tally, total
 from fieldtally.functions.dates import in_periods, is_real_day, month_of_day
 from fieldtally.operators.kpi_rows import (
-    Slice,
     as_slices,
     in_slices,
     is_base_row,
     periods_of,
     touched_slices,
 )
-from fieldtally.operators.naming import leader_names, places_by_name
+from fieldtally.operators.naming import leader_names, places_by_name, require_unique_codes
 from fieldtally.operators.production import (
     dated_entries,
     in_channels,
     in_premium_range,
     premium_totals,
-    production_yoy,
 )
-from fieldtally.periods import history_months, with_prior_year, ytd_months
-from fieldtally.plans.inputs import read_lookups
-from fieldtally.plans.kpi.store import kpi_table, replace_slice
+from fieldtally.operators.yoy import yoy_compare
+from fieldtally.periods import history_months, month_key, with_prior_year, ytd_months
+from fieldtally.plans.kpi.store import PREMIUM_ROWS, kpi_table, replace_slice
+from fieldtally.sources.files import Folder
 from fieldtally.sources.period_table import PeriodTable
-from fieldtally.sources.schemas import FIGURE, INT, LONG, TEAM_FIELDS, TEXT, TIME, schema_of
+from fieldtally.sources.schemas import (
+    FIGURE,
+    INT,
+    LONG,
+    LOOKUP_CODES,
+    TEAM_FIELDS,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from fieldtally.sources.scratch import materialize, new_folder, scratch_scope
 from fieldtally.sources.tables import Source, scan_table
 from fieldtally.streaming.feeds import Feed
@@ -41,7 +57,7 @@ DAILY_PREMIUM = schema_of(
     *TEAM_FIELDS, *schema_of(sale_day=INT), *_PREMIUMS, last_posted=TIME, mon=INT
 )
 TIER_COUNTS = schema_of(channel=TEXT, branch=TEXT, mon=INT, tier=INT, n_agents=LONG)
-AGENT_TOTALS = schema_of(*TEAM_FIELDS, *_PREMIUMS, agntnum=TEXT, period=INT)
+TEAM_SUMS = schema_of(*TEAM_FIELDS, *_PREMIUMS, period=INT)
 
 _AGENT_MONTH = (*CHANNEL_TEAM, "agntnum", "mon")
 
@@ -62,7 +78,8 @@ def stream_daily_team_premium(
     target = target or new_folder(spark, "daily-premium")
     days = daily_premium_table(spark, target)
 
-    def on_batch(entries: DataFrame, batch_id: int) -> None:
+    def on_batch(updates: DataFrame, batch_id: int) -> None:
+        entries = _first_arrivals(updates)
         figures = entries.groupBy(*CHANNEL_TEAM, "sale_day").agg(
             F.count("*").alias("entries"),
             total("gmbf").alias("gmbf"),
@@ -74,24 +91,21 @@ def stream_daily_team_premium(
         days.add(figures.withColumn("mon", month), batch_id)
 
     dated = in_channels(feed.read(spark, source, "premium_entries")).where("sale_day IS NOT NULL")
-    feed.run(_first_arrivals(dated.drop("policy_no", "agntnum")), on_batch, target)
+    arrivals = dated.groupBy("entry_id").agg(F.count("*").alias("arrivals"))
+    updates = arrivals.unionByName(dated.drop("policy_no", "agntnum"), allowMissingColumns=True)
+    feed.run(updates, on_batch, target)
     return days.read().drop("mon")
 
 
-def _first_arrivals(entries: DataFrame) -> DataFrame:
-    """Each entry of a stream once, in the batch that first brings it.
+def _first_arrivals(updates: DataFrame) -> DataFrame:
+    """Each entry once, if all its ``arrivals`` so far are in this batch.
 
-    ``dropDuplicates`` would send all copies of an entry to one task. Copies are identical, so an
-    aggregation by every column collapses them before the shuffle. The current timestamp is that of
-    the batch, and stays the same when a batch is replayed.
+    That count is all that the stream remembers of an entry. ``dropDuplicates`` would send all its
+    copies to one task, whereas these aggregations collapse them before the shuffle.
     """
-    return (
-        entries.withColumn("batch", F.current_timestamp())
-        .groupBy(*entries.columns)
-        .agg(F.expr("min(batch) = max(batch) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    details = (F.max(name).alias(name) for name in updates.drop("entry_id", "arrivals").columns)
+    is_new = F.expr("max(arrivals) = count_if(arrivals IS NULL) AS is_new")
+    return updates.groupBy("entry_id").agg(is_new, *details).where("is_new")
 
 
 def stream_monthly_tier_counts(
@@ -141,33 +155,92 @@ def stream_kpi_slice_upsert(
 ) -> DataFrame:
     """Keep the year's premium slices of the KPI table current, restating months for late entries.
 
-    The premium bounds apply to an agent's whole month, so the agents' totals are kept beside the
-    table and the slices that a batch touches are recomputed from them, not from the ledger. Totals
-    are kept for all months, so nothing is missing when the job is restarted in a later one. A
-    target that was never written starts with the base rows of ``kpi_store``. Placeholders and sums
+    The premium bounds apply to an agent's whole month, so the agents' totals live in Spark's state
+    store. Those that a batch changes move their teams' sums, from which the touched slices are
+    written; the files of the other KPIs are left alone. Sums are kept for all months, and a month
+    is published as soon as a start or a batch finds that it has begun. A target that was never
+    written starts with the base rows of ``kpi_store``. Placeholders and sums of the upper levels
     are left to ``kpi_derived_rebuild``.
     """
     table = kpi_table(spark, target)
     table.start_from(lambda: scan_table(spark, source, "kpi_store").where(is_base_row()))
-    totals = RunningTotals(
-        PeriodTable(spark, f"{table.path}/agent_totals", AGENT_TOTALS, "period"), _PREMIUM_SUMS
-    )
+    slices, now = _PremiumSlices(table, source), feed.clock(run_time)
 
-    def restate(slices: list[Slice]) -> None:
-        agents, branches, areas = read_lookups(spark, source)
-        months = periods_of(slices)
-        figures = production_yoy(totals.read(with_prior_year(months)), months, PREMIUM_KPIS)
-        named = places_by_name(leader_names(figures, agents), branches, areas)
-        with table.change() as draft:
-            replace_slice(draft, as_slices(named, slices, run_time), in_slices(slices), months)
-
-    def on_batch(entries: DataFrame, batch_id: int) -> None:
+    def on_batch(updates: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            added = materialize(premium_totals(entries, *CHANNEL_TEAM, "agntnum", "period"))
-            totals.add(added, batch_id)
-            if slices := touched_slices(added, ytd_months(run_time), PREMIUM_KPIS):
-                restate(slices)
+            moment, moves = now(), materialize(_team_moves(updates))
+            slices.open_months(moment)
+            slices.sums.add(moves, batch_id)
+            slices.restate(moves, ytd_months(moment), moment)
 
-    dated = dated_entries(feed.read(spark, source, "premium_entries"))
-    feed.run(dated.withColumnRenamed("mon", "period"), on_batch, table.path)
+    slices.open_months(run_time)
+    entries = dated_entries(feed.read(spark, source, "premium_entries"))
+    changes = entries.selectExpr(*_AGENT_MONTH, "gmbf AS added_gmbf", "bzbf AS added_bzbf")
+    updates = premium_totals(entries, *_AGENT_MONTH).unionByName(changes, allowMissingColumns=True)
+    feed.run(updates, on_batch, table.path)
     return table.read()
+
+
+def _team_moves(updates: DataFrame) -> DataFrame:
+    """By how much a batch changes each team's sums: what its agents count for now, less before."""
+    amounts = [kpi.amount for kpi in PREMIUM_KPIS]
+    agents = updates.groupBy(*_AGENT_MONTH).agg(
+        count_where("entries IS NULL").alias("entries"),
+        *(F.max(name).alias(f"{name}_now") for name in amounts),
+        *((F.max(name) - total(f"added_{name}")).alias(f"{name}_before") for name in amounts),
+    )
+
+    def counted(kpi: ProductionKpi, when: str) -> Column:
+        within_bounds = in_premium_range(kpi.floor, kpi.ceiling, f"bzbf_{when}")
+        return total(f"{kpi.amount}_{when}", where=within_bounds)
+
+    return agents.groupBy(*CHANNEL_TEAM, F.col("mon").alias("period")).agg(
+        tally("entries").alias("entries"),
+        *((counted(kpi, "now") - counted(kpi, "before")).alias(kpi.amount) for kpi in PREMIUM_KPIS),
+    )
+
+
+class _PremiumSlices:
+    """The premium slices of a KPI table, written from team sums that are kept beside it."""
+
+    _LAST_OPENED = "_last_opened_month"
+
+    def __init__(self, table: PeriodTable, source: Source):
+        self._table, self._source, self._checked_files = table, source, None
+        stored = PeriodTable(table.spark, f"{table.path}/_team_sums", TEAM_SUMS, "period")
+        self.sums = RunningTotals(stored, _PREMIUM_SUMS)
+
+    def open_months(self, run_time: datetime) -> None:
+        """Publish the months that have begun since this was last done."""
+        folder = Folder(self._table.spark, self._table.path)
+        opened = int(folder.read_text(self._LAST_OPENED)) if folder.has(self._LAST_OPENED) else 0
+        if opened != month_key(run_time):
+            months = [month for month in ytd_months(run_time) if month > opened]
+            self.restate(self.sums.table.read(with_prior_year(months)), months, run_time)
+            folder.replace_text(self._LAST_OPENED, str(month_key(run_time)))
+
+    def restate(self, sales: DataFrame, months: Sequence[int], run_time: datetime) -> None:
+        """Write those slices of ``months`` that ``sales`` count for."""
+        if not (slices := touched_slices(sales, months, PREMIUM_KPIS)):
+            return
+        (agents, branches, areas), months = self._lookups(), periods_of(slices)
+        figures = yoy_compare(
+            self.sums.read(with_prior_year(months)),
+            CHANNEL_TEAM,
+            months,
+            amounts={kpi.key: kpi.amount for kpi in PREMIUM_KPIS},
+            unpaired_if_null=CHANNEL_TEAM,
+        )
+        named = places_by_name(leader_names(figures, agents), branches, areas)
+        with self._table.change() as draft:
+            rows = as_slices(named, slices, run_time)
+            replace_slice(draft, rows, in_slices(slices), months, PREMIUM_ROWS)
+
+    def _lookups(self) -> list[DataFrame]:
+        """The lookups as they are now; they are checked again only if their files have changed."""
+        lookups = [scan_table(self._table.spark, self._source, name) for name in LOOKUP_CODES]
+        files = [sorted(lookup.inputFiles()) for lookup in lookups]
+        if files != self._checked_files:
+            require_unique_codes(**dict(zip(LOOKUP_CODES.values(), lookups, strict=True)))
+            self._checked_files = files
+        return lookups

@@ -7,7 +7,7 @@ from fieldtally.config import VISIT_PATTERN
 from fieldtally.functions.amounts import count_where
 from fieldtally.functions.dates import month_of_time
 from fieldtally.operators.directory import report_popularity
-from fieldtally.operators.sessions import SESSION_GAP, assign_sessions, visit_spans
+from fieldtally.operators.sessions import SESSION_GAP, assign_sessions, span_reach, visit_spans
 from fieldtally.operators.visits import viewer_visits, visit_counts, visits_of
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, TEXT, TIME, schema_of
@@ -19,7 +19,8 @@ from fieldtally.streaming.totals import RunningTotals
 VISIT_COUNTS = schema_of(report_id=TEXT, visits=LONG)
 HOURLY_TRAFFIC = schema_of(hour_start=TIME, report_id=TEXT, visits=LONG, anonymous=LONG, mon=INT)
 # A session is a row without a report id. Beside it lies one row for each of its reports, from
-# which the distinct reports are counted anew when a late line joins two sessions.
+# which the distinct reports are counted anew when a late line joins two sessions. It is filed
+# under its month, or under _ACROSS_MONTHS if it spans the end of one.
 SESSIONS = schema_of(
     viewer=TEXT,
     session_start=TIME,
@@ -27,9 +28,10 @@ SESSIONS = schema_of(
     visits=LONG,
     reports=LONG,
     report_id=TEXT,
-    end_mon=INT,
+    mon=INT,
 )
 
+_ACROSS_MONTHS = 0
 _SESSION = ("viewer", "session_start", "session_end")
 
 
@@ -43,7 +45,7 @@ def hourly_traffic_table(spark: SparkSession, target: str) -> RunningTotals:
 
 
 def session_table(spark: SparkSession, target: str) -> RunningTotals:
-    table = PeriodTable(spark, target, SESSIONS, "end_mon")
+    table = PeriodTable(spark, target, SESSIONS, "mon")
     return RunningTotals(table, {"visits": "sum", "reports": "sum"}, exists="visits > 0")
 
 
@@ -110,7 +112,7 @@ def stream_viewer_sessions(
             sessions.add(_sessions_of(reopened, spans, gap).unionByName(withdrawn), batch_id)
 
     feed.run(viewer_visits(feed.read(spark, source, "visit_log")).drop("params"), on_batch, target)
-    return sessions.read().where("report_id IS NULL").drop("report_id", "end_mon")
+    return sessions.read().where("report_id IS NULL").drop("report_id", "mon")
 
 
 def _sessions_near(sessions: RunningTotals, spans: DataFrame, gap: int) -> DataFrame:
@@ -118,26 +120,30 @@ def _sessions_near(sessions: RunningTotals, spans: DataFrame, gap: int) -> DataF
     stored = sessions.table.current()
     if not stored.periods:
         return stored.read()
+    firsts_of_months = "sequence(trunc(date(earliest), 'MM'), date(latest), INTERVAL 1 MONTH)"
+    months = F.expr(f"transform({firsts_of_months}, day -> year(day) * 100 + month(day))")
     reach = materialize(
-        spans.groupBy(F.col("viewer").alias("returning")).agg(
-            F.expr(f"min(session_start) - INTERVAL {gap} SECONDS AS earliest"),
-            F.expr(f"max(session_end) + INTERVAL {gap} SECONDS AS latest"),
-        )
+        span_reach(spans, gap)
+        .withColumnRenamed("viewer", "returning")
+        .withColumn("filed_under", F.explode(F.array_append(months, _ACROSS_MONTHS)))
     )
-    first_month = reach.agg(F.min(month_of_time("earliest"))).first()[0]
-    recent = stored.read([mon for mon in stored.periods if first_month and mon >= first_month])
-    is_near = F.expr("viewer = returning AND session_end >= earliest AND session_start <= latest")
-    return materialize(sessions.combine(recent.join(reach, is_near, "semi")))
+    candidates = stored.read(stored.periods_with(reach.withColumnRenamed("filed_under", "mon")))
+    is_near = F.expr("""
+        viewer = returning AND mon = filed_under
+        AND session_end >= earliest AND session_start <= latest
+    """)
+    return materialize(sessions.combine(candidates.join(reach, is_near, "semi")))
 
 
 def _sessions_of(reopened: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
     """The table rows of the sessions that reopened ones and new visits form together."""
     earlier = reopened.where("report_id IS NOT NULL").select(spans.columns)
+    first, last = month_of_time("session_start"), month_of_time("session_end")
     return (
         assign_sessions(earlier.union(spans), gap)
         .groupBy(*_SESSION, "report_id")
         .agg(F.sum("visits").alias("visits"))
         .groupingSets([_SESSION, [*_SESSION, "report_id"]], *_SESSION, "report_id")
         .agg(F.sum("visits").alias("visits"), F.count("*").alias("reports"))
-        .withColumn("end_mon", month_of_time("session_end"))
+        .withColumn("mon", F.when(first == last, first).otherwise(_ACROSS_MONTHS))
     )

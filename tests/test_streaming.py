@@ -1,21 +1,24 @@
 """Streams give the same result however their input is cut up, stopped and replayed."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldtally import queries
+from fieldtally.plans.kpi.store import COUNT_ROWS, kpi_table
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, schema_of
 from fieldtally.streaming.feeds import Feed
 from fieldtally.streaming.ledger import daily_premium_table
+from fieldtally.streaming.portal import session_table
 from fieldtally.streaming.totals import RunningTotals
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, entry, rows_of, write_rows, write_source
+from tests.support import assert_matches_sql, entry, kpi_row, rows_of, write_rows, write_source
 
 pytestmark = pytest.mark.side_by_side
 
@@ -79,6 +82,7 @@ def test_a_late_line_joins_two_sessions_across_a_month_end(spark, tmp_path):
         ("01:00", "01:00", 1, 1),
         ("23:30", "00:30", 3, 2),
     ]
+    assert sessions_after("later.log", "a##u##2016-02-01 00:45:00") == [("23:30", "01:00", 5, 3)]
 
 
 def test_compaction_bounds_the_parts_of_a_period_and_keeps_the_figures(spark, tmp_path):
@@ -92,14 +96,59 @@ def test_compaction_bounds_the_parts_of_a_period_and_keeps_the_figures(spark, tm
     assert set(rows_of(totals.read())) == {(0, 4, 3), (1, 2, 3)}
 
 
-def test_entries_for_a_later_month_are_kept_for_a_later_run(spark, tmp_path):
-    source, inbox = write_source(tmp_path / "source"), tmp_path / "inbox"
-    for month in (1, 2):
-        write_rows(inbox / f"{month}.parquet", "premium_entries", [entry(20160201, 10)])
-        result = queries.stream_kpi_slice_upsert(
-            spark, source, datetime(2016, month, 1), str(tmp_path / "kpi"), Feed(str(inbox))
-        )
-    assert rows_of(result.select("kpi_mon", "this_mon")) == {(201602, 20): 2}
+def test_lines_that_touch_no_session_write_only_their_own(spark, tmp_path):
+    feed, target = Feed(str(tmp_path / "inbox"), "text"), str(tmp_path / "target")
+    days = (datetime(2016, 1, 1, 12) + timedelta(days=number) for number in range(300))
+    write_lines(tmp_path / "inbox" / "first.log", *(f"a##u##{day}" for day in days))
+    queries.stream_viewer_sessions(spark, {}, target, feed)
+
+    late = ["a##u##2016-01-02 08:00:00", "a##u##2016-10-20 08:00:00"]
+    write_lines(tmp_path / "inbox" / "second.log", *late)
+    assert queries.stream_viewer_sessions(spark, {}, target, feed).count() == 302
+    assert session_table(spark, target).table.read().count() == 600 + 4
+
+
+def test_a_restart_in_a_new_month_publishes_it_without_a_new_file(spark, tmp_path):
+    source = write_source(tmp_path, premium_entries=[entry(20160201, 10)])
+    january, february = (
+        queries.stream_kpi_slice_upsert(spark, source, datetime(2016, month, 1), f"{tmp_path}/kpi")
+        for month in (1, 2)
+    )
+    assert january.isEmpty()
+    assert rows_of(february.select("kpi_mon", "this_mon")) == {(201602, 10): 2}
+
+
+def test_a_running_job_moves_on_to_the_new_month(spark, tmp_path):
+    start, next_day = datetime(2016, 1, 31), datetime(2016, 2, 1)
+    assert Feed().clock(start)() == start
+    moving = Feed(interval="1 minute").clock(start)
+    time.sleep(0.01)
+    assert moving() > start
+
+    class DailyFeed(Feed):
+        def clock(self, start):
+            return iter([start, next_day]).__next__
+
+    for number, day in enumerate([20160201, 20160105]):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "premium_entries", [entry(day)])
+        os.utime(tmp_path / "inbox" / f"{number}.parquet", (number + 1, number + 1))
+    feed = DailyFeed(str(tmp_path / "inbox"), max_files=1)
+    result = queries.stream_kpi_slice_upsert(spark, write_source(tmp_path), start, feed=feed)
+    stamps = rows_of(result.select("kpi_mon", "processing_time"))
+    assert stamps == {(201601, next_day): 2, (201602, next_day): 2}
+
+
+def test_a_batch_moves_agents_across_the_limit_and_leaves_other_kpis_files(spark, tmp_path):
+    source = write_source(tmp_path, kpi_store=[kpi_row(201602, kpi_name="活动人力")])
+    table, files = kpi_table(spark, str(tmp_path / "kpi")), set()
+    batches = {5: [entry(bzbf=4), entry(bzbf=1, agntnum=None)], 1: [entry(bzbf=9_999_997)]}
+    for premium, entries in {**batches, 10_000_001: [entry(bzbf=-1)]}.items():
+        write_rows(tmp_path / "inbox" / f"{premium}.parquet", "premium_entries", entries)
+        feed = Feed(str(tmp_path / "inbox"))
+        result = queries.stream_kpi_slice_upsert(spark, source, target=table.path, feed=feed)
+        assert result.where("kpi_name = '标准保费'").first().this_mon == premium
+        files.update(table.read(sections=COUNT_ROWS).inputFiles())
+    assert len(files) == 1
 
 
 def test_a_job_with_an_interval_keeps_looking_until_it_is_stopped(spark, tmp_path):
