@@ -11,7 +11,7 @@ from fieldtally.functions.dates import day_of_time, is_real_day, month_of_day, m
 from fieldtally.operators.visits import parse_lines
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, PREMIUM_ENTRIES, TEXT, TIME, schema_of
-from fieldtally.sources.scratch import new_folder
+from fieldtally.sources.scratch import materialize, new_folder
 from fieldtally.sources.tables import Source, scan_table
 
 ACCEPTED_ENTRIES = schema_of(*PREMIUM_ENTRIES, copies=LONG, sale_mon=INT)
@@ -58,13 +58,12 @@ def visit_log_ingest(spark: SparkSession, source: Source, target: str | None = N
 
     Equal lines can be separate visits, so the log is loaded whole, in place of the previous load.
     """
-    lines = parse_lines(scan_table(spark, source, "visit_log"))
+    parsed = parse_lines(scan_table(spark, source, "visit_log"))
+    bad_line = F.expr("IF(status = 'ok', NULL, line)")
+    lines = materialize(parsed.withColumn("bad_line", bad_line).drop("line"))
     accepted, quarantine = visit_tables(spark, target or new_folder(spark, "visits"))
-    visits = lines.where("status = 'ok'").withColumn("mon", month_of_time("visit_time"))
-    with accepted.change() as draft:
-        draft.drop()
-        draft.add(copied=visits)
-    quarantine.replace(lines.where("status != 'ok'").withColumnRenamed("line", "bad_line"))
+    accepted.replace(lines.where("status = 'ok'").withColumn("mon", month_of_time("visit_time")))
+    quarantine.replace(lines.where("status != 'ok'").select(REJECTED_LINES.names).hint("rebalance"))
     loaded = _both(accepted, quarantine)
     return loaded.select("status", "report_id", "viewer", "visit_time", "params", "bad_line")
 

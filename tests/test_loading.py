@@ -97,3 +97,11 @@ def test_a_backfill_replaces_just_its_own_months(spark, tmp_path):
 
     stored = PeriodTable(spark, target, result.schema, "kpi_mon").read()
     assert rows_of(stored.select("kpi_mon", "bzbf_this")) == {(201601, 1): 1, (201602, 20): 1}
+
+
+def test_a_log_in_many_files_is_written_as_one_file_per_month(spark, tmp_path):
+    lines = spark.range(640, numPartitions=32).selectExpr(
+        "concat('r##u##2016-0', 1 + id % 4, '-01 08:00:00') AS line"
+    )
+    assert queries.visit_log_ingest(spark, {"visit_log": lines}, str(tmp_path)).count() == 640
+    assert len(list((tmp_path / "accepted").rglob("*.parquet"))) == 4
