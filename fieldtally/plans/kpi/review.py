@@ -3,7 +3,7 @@
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.config import (
@@ -129,7 +129,8 @@ def kpi_prior_year_check(spark: SparkSession, source: Source) -> DataFrame:
     """Where a month's figure for last year differs from what was published for that month.
 
     Refreshes recompute the comparison figures but never the months of earlier years, so the two
-    drift apart as late entries arrive. Branches are compared where both months are stored.
+    drift apart as late entries arrive. A slice is compared if it is stored for both months; a
+    branch that it has in only one of them counts as 0 in the other.
     """
     rows = _stored_base_rows(spark, source).where(is_monthly("kpi_mon"))
     keys = ["category", "branch", "kpi_name"]
@@ -138,10 +139,14 @@ def kpi_prior_year_check(spark: SparkSession, source: Source) -> DataFrame:
         """stack(2, kpi_mon, coalesce(last_mon, 0), NULL,
                     kpi_mon + 100, NULL, coalesce(this_mon, 0)) AS (kpi_mon, quoted, published)""",
     )
+    sides, in_slice = ("published", "quoted"), Window.partitionBy("category", "kpi_name", "kpi_mon")
     return (
         compared.groupBy(*keys, "kpi_mon")
-        .agg(*(F.sum(side).cast(AMOUNT).alias(side) for side in ("published", "quoted")))
-        .where("published != quoted")
+        .agg(*(F.sum(side).cast(AMOUNT).alias(side) for side in sides))
+        .withColumn("stored_twice", F.least(*(F.count(side).over(in_slice) for side in sides)) > 0)
+        .withColumns({side: F.zeroifnull(side) for side in sides})
+        .where("stored_twice AND published != quoted")
+        .drop("stored_twice")
         .withColumn("drift", F.expr(f"CAST(quoted - published AS {AMOUNT})"))
     )
 

@@ -10,7 +10,7 @@ from fieldtally.functions.amounts import count_where, highest_tier, ratio, total
 from fieldtally.functions.dates import in_periods, next_month
 from fieldtally.functions.literals import each_number
 from fieldtally.operators.production import filter_value_range, premium_totals
-from fieldtally.operators.sequences import month_runs, running_sums, top_per_group
+from fieldtally.operators.sequences import MAX_WINDOW_ROWS, month_runs, running_sums, top_per_group
 from fieldtally.periods import history_months
 from fieldtally.plans.inputs import agent_entries, reported_entries
 from fieldtally.sources.tables import Source, scan_table
@@ -88,9 +88,15 @@ def tier_migration_matrix(
 
 
 def tier_attainment_days(
-    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """The entry with which an agent first reached each tier in a month, and if it was ``kept``."""
+    """The entry with which an agent first reached each tier in a month, and if it was ``kept``.
+
+    An agent's month of over ``max_window_rows`` entries is shared by several tasks.
+    """
     entries = agent_entries(spark, source, run_time)
     running = running_sums(
         entries.select("agntnum", "mon", "sale_day", "entry_id", "bzbf"),
@@ -98,6 +104,7 @@ def tier_attainment_days(
         order=["sale_day", "entry_id"],
         values={"premium": F.expr("coalesce(bzbf, 0)")},
         block=F.expr("struct(sale_day, shiftright(entry_id, 16) AS id_range)"),
+        max_window_rows=max_window_rows,
     )
     # After a reversal a tier can be crossed again, so the earliest crossing is picked.
     return (

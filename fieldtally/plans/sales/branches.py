@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.config import (
+    CHANNEL_TEAM,
     DEFAULT_RUN_TIME,
     EVENING_LAG_DAYS,
     PREMIUM_KPIS,
+    STANDARD_PREMIUM,
     TEAM_CODES,
     TIER_KPIS,
 )
@@ -19,6 +21,7 @@ from fieldtally.functions.sketches import distinct_sketch, estimated_distinct
 from fieldtally.operators.production import (
     PREMIUM_COLUMNS,
     agent_period_totals,
+    in_premium_range,
     monthly_entries,
     premium_totals,
     production_yoy,
@@ -54,13 +57,21 @@ def branch_month_to_date_pace(
     """Each branch's standard premium so far this month, beside the same days of last year.
 
     The KPI table sets the unfinished month against the whole of last year's, which always looks
-    like a fall. ``projected`` is where the month ends if it goes on as it did last year.
+    like a fall. ``projected`` is where the month ends if it goes on as it did last year. As
+    in the KPI, an agent whose total over the days in question is beyond the limit does not count.
     """
     month = [month_key(run_time)]
     entries = monthly_entries(scan_table(spark, source, "premium_entries"), with_prior_year(month))
-    amounts = {"so_far": f"IF(sale_day % 100 <= {run_time.day}, bzbf, NULL)", "month": "bzbf"}
+    totals = entries.groupBy(*CHANNEL_TEAM, "agntnum", F.col("mon").alias("period")).agg(
+        total("bzbf", where=f"sale_day % 100 <= {run_time.day}").alias("so_far"),
+        total("bzbf").alias("month"),
+    )
+    bounds = STANDARD_PREMIUM.floor, STANDARD_PREMIUM.ceiling
+    amounts = {
+        span: f"IF({in_premium_range(*bounds, span)}, {span}, NULL)" for span in ("so_far", "month")
+    }
     keys = ["channel", "branch"]
-    return yoy_compare(entries.withColumnRenamed("mon", "period"), keys, month, amounts).select(
+    return yoy_compare(totals, keys, month, amounts).select(
         *keys,
         F.col("kpi_mon").alias("mon"),
         "so_far_this",

@@ -28,7 +28,7 @@ from fieldtally.operators.production import (
     production_yoy,
     team_kpi,
 )
-from fieldtally.operators.sequences import running_sums
+from fieldtally.operators.sequences import MAX_WINDOW_ROWS, running_sums
 from fieldtally.periods import daily_period, history_months, month_range
 from fieldtally.plans.inputs import read_lookups, reported_entries
 from fieldtally.sources.period_table import PeriodTable
@@ -88,9 +88,15 @@ def team_premium_backfill(
 
 
 def team_league_table(
-    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Each team's monthly place in its branch by standard premium, its share and its last place."""
+    """Each team's monthly place in its branch by standard premium, its share and its last place.
+
+    A league of over ``max_window_rows`` teams is shared by several tasks.
+    """
     entries = reported_entries(spark, source, run_time)
     totals = premium_totals(entries, *CHANNEL_TEAM, "mon").drop("entries", "gmbf")
     standings = running_sums(
@@ -100,6 +106,7 @@ def team_league_table(
         values={"teams": F.lit(1), "premium": F.col("bzbf")},
         # Premiums spread over many magnitudes, so each block spans a tenth of a percent.
         block=F.expr("floor(signum(bzbf) * log1p(abs(bzbf)) * 1000)"),
+        max_window_rows=max_window_rows,
     ).select(
         *totals.columns,
         F.expr("int(teams_overall - teams_so_far + 1) AS place"),
