@@ -19,6 +19,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,9 +111,14 @@ class PeriodTable:
 
     def unused_folders(self) -> list[str]:
         """Data that the latest version does not name, for housekeeping while no job runs."""
-        folders = self._folders_below("_data", depth=1 + len(self._split_by()))
-        used = self.current().folders
-        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        used, unused, pending = self.current().folders, [], self._folders_below("_data", 1)
+        while pending:
+            folder = pending.pop()
+            parts = [part for part in self._folders_below(folder, 1) if "=" in basename(part)]
+            pending += parts
+            if not parts and folder not in used:
+                unused.append(f"{self.path}/{folder}")
+        return sorted(unused)
 
     def _split_by(self) -> list[str]:
         return [name for name in (self.section and "section", self.period_column) if name]

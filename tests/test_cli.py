@@ -1,11 +1,12 @@
 from datetime import datetime
 
+import duckdb
 import pytest
 
-from fieldtally import cli, queries
+from fieldtally import cli, folders, queries
 from fieldtally.operators.kpi_rows import Slice
 from fieldtally.streaming.feeds import Feed
-from tests.support import entry, rows_of, write_source
+from tests.support import entry, kpi_row, rows_of, write_source
 
 
 def test_every_command_explains_itself(capsys):
@@ -36,6 +37,17 @@ def test_one_command_reads_the_table_that_another_wrote(spark, tmp_path):
     assert set(rows_of(scorecard)) == {(201601, 5, -2 / 7)}
 
 
+def test_another_tool_reads_the_current_folders(spark, tmp_path, capsys):
+    source = write_source(tmp_path, kpi_store=[kpi_row(201611, 5), kpi_row(20161201, 7)])
+    queries.kpi_purge_daily_rows(spark, source, f"{tmp_path}/kpi")
+
+    for which, expected in (("current", (201611, 5)), ("superseded", (20161201, 7))):
+        folders.main([which, f"{tmp_path}/kpi"])
+        files = [f"{folder}/*.parquet" for folder in capsys.readouterr().out.splitlines()]
+        rows = duckdb.read_parquet(files, hive_partitioning=True)
+        assert rows.select("kpi_mon", "this_mon").fetchall() == [expected]
+
+
 def test_reports_can_run_on_the_loaded_ledger(spark, tmp_path):
     resent = entry(20160105, 5)
     source = write_source(tmp_path, premium_entries=[resent, resent, entry(20160132, 7)])
