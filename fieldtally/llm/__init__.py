@@ -1,7 +1,8 @@
 """Preparing text for language-model training: filtering, deduplication, scoring and tokenising.
 
-The operators take a DataFrame with ``doc_id`` and ``text``. They read no column that they do not
-name, so other columns may have any name; filters hand them on unchanged.
+The operators take a DataFrame with an integer ``doc_id`` and a ``text``. They read no column that
+they do not name, so other columns may have any name; filters hand them on unchanged. Texts of any
+length are processed whole: a task holds a few megabytes of them, or one that is longer.
 """
 
 import sys
