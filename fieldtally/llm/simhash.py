@@ -100,10 +100,12 @@ def hamming_links(nodes: DataFrame, radius: int, tile_rows: int, lane_rows: int)
     )
     others = tiles.toDF("lane", "other_ones", "other_part", "other_members")
     within_radius = F.explode(F.sequence("ones", F.col("ones") + radius))
+    # Tiles are paired by name and get their members afterwards, which spreads a crowded lane.
     tile_pairs = (
         tiles.select("lane", "ones", "part", within_radius.alias("other_ones"))
-        .join(others, ["lane", "other_ones"])
+        .join(others.drop("other_members"), ["lane", "other_ones"])
         .where("ones < other_ones OR part <= other_part")
+        .join(others, ["lane", "other_ones", "other_part"])
         .join(tiles, ["lane", "ones", "part"])
         .select("members", "other_members")
     )
