@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from fieldtally.llm.frames import (
 from fieldtally.llm.qgrams import QGramIndex, longest_q
 
 _MATCH = ["item_id", "passage", "edits", "start", "end"]
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -88,22 +90,48 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """All matches, by ``DOC_KEY``. The corpus is scanned once per part of the benchmark."""
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
+    passages = save_step(
+        items.mapInArrow(
+            partial(_cut_passages, rule=rule),
+            "item_id long, passage long, content string, budget long, q long",
+        )
+    )
     texts = spread(docs).select(*doc_key(), valid_text().alias("text"))
-    parts = parts_for(total(items, F.length("text") + 1), rule.index_chars)
+    parts = parts_for(total(passages, F.length("content")), rule.index_chars)
+    lot = F.pmod(F.xxhash64(*passages.columns), F.lit(parts))
     schema = ", ".join(f"{name} long" for name in DOC_KEY + _MATCH)
     found = []
     for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        searcher = _Searcher(chosen.distinct().toArrow(), rule)
+        searcher = _Searcher(passages.where(lot == part).toArrow())
         found.append(save_step(texts.mapInArrow(searcher.search, schema)))
     return reduce(DataFrame.unionByName, found)
 
 
+def _cut_passages(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
+    """The items' normalised passages, each with its ``budget`` of edits and the ``q`` to use."""
+    for items in sized_batches(batches, "text", _BATCH_BYTES):
+        characters, bounds, _ = _normalised(items["text"])
+        passages = []
+        for item, (start, end) in enumerate(pairwise(bounds.tolist())):
+            for number, part in enumerate(rule.passages(end - start)):
+                content = characters[start:end][part].tobytes().decode("utf-32-le")
+                budget = int(len(content) * rule.max_edit_ratio + 1e-9)
+                q = longest_q(len(content), budget, rule.q)
+                passages.append((item, number, content, budget, q))
+        if passages:
+            owners, *columns = map(pa.array, zip(*passages))
+            names = ["item_id", "passage", "content", "budget", "q"]
+            yield pa.record_batch([items["item_id"].take(owners), *columns], names)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code points to compare, the texts' bounds in them, and where each stood originally."""
-    joined = flat_bytes(pc.utf8_lower(texts)).tobytes().decode()
-    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    characters = _code_points(flat_bytes(pc.utf8_lower(texts)).tobytes().decode())
     characters = np.where(characters - 9 <= 4, np.uint32(32), characters)
     bounds = offsets_of(pc.utf8_length(texts).to_numpy())
     keep = np.ones(len(characters) + 1, bool)
@@ -114,30 +142,21 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class _Searcher:
-    """The passages of some benchmark items, in one index for each q that their lengths call for."""
+    """Some passages, in one index for each q that their lengths call for."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
-        self._item_ids = items["item_id"].combine_chunks()
-        characters, bounds, _ = _normalised(items["text"].combine_chunks())
-        by_q: dict[int, list[tuple]] = {}
-        for item, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            for number, part in enumerate(rule.passages(end - start)):
-                passage = characters[start:end][part]
-                budget = int(len(passage) * rule.max_edit_ratio + 1e-9)
-                q = longest_q(len(passage), budget, rule.q)
-                by_q.setdefault(q, []).append((passage, budget, (item, number)))
+    def __init__(self, passages: pa.Table):
         self._indexes = []
-        for q, entries in by_q.items():
-            passages, budgets, names = zip(*entries)
-            self._indexes.append((QGramIndex(passages, budgets, q), np.array(names)))
+        for q in pc.unique(passages["q"]).to_pylist():
+            (alike,) = passages.filter(pc.equal(passages["q"], q)).combine_chunks().to_batches()
+            contents = list(map(_code_points, alike["content"].to_pylist()))
+            index = QGramIndex(contents, alike["budget"].to_pylist(), q)
+            self._indexes.append((index, alike.select(["item_id", "passage"])))
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", 1 << 20):
+        for batch in sized_batches(batches, "text", _BATCH_BYTES):
             text, bounds, origins = _normalised(batch["text"])
             for index, names in self._indexes:
                 docs, passages, edits, starts, ends = index.search(text, bounds).T
-                items, numbers = names[passages].T
                 starts, ends = origins[[starts, ends]] - origins[bounds[docs]]
-                keys = batch.select(DOC_KEY).take(docs).columns
-                columns = [*keys, self._item_ids.take(items), numbers, edits, starts, ends]
-                yield pa.record_batch(columns, DOC_KEY + _MATCH)
+                keys = batch.select(DOC_KEY).take(docs).columns + names.take(passages).columns
+                yield pa.record_batch([*keys, edits, starts, ends], DOC_KEY + _MATCH)
