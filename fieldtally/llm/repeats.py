@@ -8,10 +8,10 @@ equal anchors, and neighbouring windows mostly share one. So:
 2. Every other anchor gets a *home*, one of the places where it occurs, and each window goes to the
    shard of its anchor's home. Consecutive windows with one home travel as one *piece* of text, so a
    shared passage is sent about once and not once per window.
-3. Identical pieces are merged before the shuffle, so that a passage with a million copies is
-   indexed once. Their other copies are repeats as a whole.
-4. An anchor that is too frequent would crowd its home. Its distinct pieces go through these steps
-   again with whole windows as anchors, which scatters them. No shard then grows with the corpus.
+3. Of identical pieces only the first and the last go on, which is enough for the index to find
+   their repeats. The copies between them go as the last one does, even if there are millions.
+4. An anchor that is too frequent would crowd its home. Its pieces go through these steps again with
+   whole windows as anchors, which scatters them. No shard then grows with the corpus.
 
 Hashes only decide which pieces meet. A collision costs time, and never changes the result.
 """
@@ -55,11 +55,12 @@ class RepeatSearch:
     ``split`` turns bytes into a sequence of symbols, ``join`` turns a stretch of them back, and
     ``codes`` gives them numbers to hash. ``mark`` takes a shard's pieces in corpus order and tells
     for each position of their ``shard_text`` whether the window that starts there is to go.
+    ``rows_are_copies`` says whether identical rows repeat each other or are one document.
     """
 
     window: int
     anchor: int
-    keep_first: bool
+    rows_are_copies: bool
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence], bytes]
     codes: Callable[[Sequence], np.ndarray]
@@ -92,18 +93,18 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, gap: bytes) -> DataFra
 def _repeated_windows(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Stretches of windows to remove: the ``start`` of the first and the number of ``windows``."""
     pieces = _route(texts, search, search.anchor, _HOME_WINDOWS, search.crowd)
-    distinct, copies = _merge_copies(pieces, search.keep_first)
-    crowded = distinct.where("crowded").select(*_PIECE_KEY, "content")
+    chosen, copies = _thin_out(pieces, search.rows_are_copies)
+    crowded = chosen.where("crowded").select(*_PIECE_KEY, "content")
     scattered = _route(crowded, search, search.window, _SCATTERED_HOME_WINDOWS, crowd=None)
-    more_distinct, more_copies = _merge_copies(scattered, search.keep_first)
+    more_chosen, more_copies = _thin_out(scattered, search.rows_are_copies)
 
-    indexed = distinct.where("NOT crowded").unionByName(more_distinct)
+    indexed = chosen.where("NOT crowded").unionByName(more_chosen)
     shards = parts_for(total(indexed, F.col("windows") + search.window), search.shard_symbols)
 
     def search_shard(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, search)
 
-    found = (
+    found = save_step(
         indexed.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(search_shard, f"{_PIECE_KEY_TYPES}, windows int")
@@ -151,15 +152,15 @@ def _route(
     )
 
 
-def _merge_copies(pieces: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of identical pieces, and the pieces that go for having copies."""
-    distinct = save_step(
-        pieces.groupBy("home", "crowded", "windows", "content")
-        .agg(F.min(F.struct(*_PIECE_KEY)).alias("first"), F.count("*").alias("copies"))
-        .select("first.*", "windows", "home", "crowded", "copies", "content")
-    )
-    spared = distinct if keep_first else distinct.where("copies = 1")
-    return distinct, pieces.join(spared, _PIECE_KEY, "anti").select(*_PIECE_KEY, "windows")
+def _thin_out(pieces: DataFrame, rows_are_copies: bool) -> tuple[DataFrame, DataFrame]:
+    """The first and the last of each set of identical pieces, and the windows of all the others."""
+    ends = F.array(F.min(F.struct(*_PIECE_KEY)), F.max(F.struct(*_PIECE_KEY)))
+    twice = F.lit(rows_are_copies) & (F.count("*") > 1)
+    ends = F.when(twice, ends).otherwise(F.array_distinct(ends))
+    sameness = ["home", "crowded", "windows", "content"]
+    grouped = pieces.groupBy(sameness).agg(ends.alias("ends"))
+    chosen = save_step(grouped.select(F.inline("ends"), *sameness))
+    return chosen, pieces.join(chosen, _PIECE_KEY, "anti").select(*_PIECE_KEY, "windows")
 
 
 class _AnchorFinder:

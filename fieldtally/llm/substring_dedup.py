@@ -31,7 +31,7 @@ def remove_repeated_passages(
     search = RepeatSearch(
         window=min_words,
         anchor=max(1, min_words * 2 // 5),
-        keep_first=True,
+        rows_are_copies=False,
         split=bytes.split,
         join=b" ".join,
         codes=_word_hashes,

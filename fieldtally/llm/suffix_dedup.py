@@ -29,7 +29,7 @@ def remove_repeated_bytes(
     search = RepeatSearch(
         window=min_bytes,
         anchor=(min_bytes + 1) // 2,
-        keep_first=False,
+        rows_are_copies=True,
         split=bytes,
         join=bytes,
         codes=partial(np.frombuffer, dtype=np.uint8),
