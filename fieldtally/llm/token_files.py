@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
+from operator import itemgetter
 from pathlib import Path
-from struct import pack
 from uuid import uuid4
 
 import numpy as np
@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fieldtally.llm.arrays import as_lists, byte_lengths, flat_bytes, split_words
+from fieldtally.llm.arrays import as_lists, byte_lengths, flat_bytes, offsets_of, split_words
 from fieldtally.llm.frames import DOC_KEY, doc_key, parts_for, sized_batches, total, valid_text
 from fieldtally.llm.vocabulary import PACKED_ID, PieceCache
 
 _BATCH_BYTES = 4 << 20
+_WORDS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -160,17 +161,30 @@ def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[pa.Array], pa.Arr
     """A function from texts to their packed ids."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        # The library's results are bulky, so few are held at a time.
-        groups = (texts[at : at + 256] for at in range(0, len(texts), 256))
-        results = (tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        return [pack(f"<{len(found)}I", *found.ids) for found in chain.from_iterable(results)]
-
     if by_word:
-        cache = PieceCache(encode)
+        cache = PieceCache(partial(_encode_words, tokenizer))
         return lambda texts: cache.encode(split_words(texts))
-    return lambda texts: pa.array(encode(texts.to_pylist()), pa.binary())
+
+    def encode(texts: pa.Array) -> pa.Array:
+        results = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array((np.array(each.ids, PACKED_ID).tobytes() for each in results), pa.binary())
+
+    return encode
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Words are encoded many to a call, which halves the cost, and told apart by the offsets."""
+    word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+    ids, token_starts = [], []
+    for at in range(0, len(words), _WORDS_PER_CALL):
+        text = " ".join(words[at : at + _WORDS_PER_CALL])
+        found = tokenizer.encode(text, add_special_tokens=False)
+        ids += found.ids
+        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
+        token_starts.append(word_starts[at] + starts)
+    packed = np.array(ids, PACKED_ID).tobytes()
+    bounds = 4 * np.searchsorted(np.concatenate(token_starts), word_starts)
+    return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
 
 class _SequencePacker:

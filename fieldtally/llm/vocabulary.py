@@ -7,10 +7,11 @@ integers, which neither side has to convert one by one.
 import base64
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ from fieldtally.llm.frames import text_udf
 
 PACKED_ID = "<u4"
 
+# Pieces that are held as Python objects at a time.
+_NEW_PIECES = 1 << 15
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
@@ -50,25 +54,28 @@ def unpack_ids(ids: Column | str = "ids") -> Column:
 class PieceCache:
     """Encodes documents that come as lists of pieces, and each distinct piece only once.
 
-    It remembers the first ``capacity`` short pieces of a task, which include all frequent ones.
+    It remembers a task's pieces until their ids take up ``capacity`` bytes; by then it has met all
+    the frequent ones. ``encode`` gives the packed ids of each of a list of pieces.
     """
 
-    _LONGEST_KEPT = 64
-
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 1_000_000):
-        self._encode = encode
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 24 << 20):
+        self._encode, self._capacity = encode, capacity
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, documents: pa.ListArray) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         pieces = documents.flatten().dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._encode([distinct[at] for at in new])):
-            encoded[at] = ids
-        short = (at for at in new if len(distinct[at]) <= self._LONGEST_KEPT)
-        for at in islice(short, self._capacity - len(self._known)):
-            self._known[distinct[at]] = encoded[at]
-        in_order = pa.array(encoded, pa.binary()).take(pieces.indices)
-        return join_bytes(in_order, list_lengths(documents))
+        distinct = pieces.dictionary.cast(pa.string())
+        # Looking the known pieces up among the batch's needs the smaller hash table.
+        met = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[met[met >= 0]] = np.flatnonzero(met >= 0)
+
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(met) + np.arange(len(new))
+        groups = (new[at : at + _NEW_PIECES] for at in range(0, len(new), _NEW_PIECES))
+        encoded = (self._encode(group.to_numpy(zero_copy_only=False).tolist()) for group in groups)
+        ids = pa.concat_arrays([self._ids, *(pa.array(group, pa.binary()) for group in encoded)])
+        if ids.nbytes <= self._capacity:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
+        return join_bytes(ids.take(rows).take(pieces.indices), list_lengths(documents))
