@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.arrays import byte_lengths, list_lengths, portions, split_words
+from fieldtally.llm.arrays import list_lengths, split_words
 from fieldtally.llm.frames import save_step, sized_batches, spread, text_udf, valid_text, whole_row
-from fieldtally.llm.segmentation import Lattice, PieceTrie
+from fieldtally.llm.segmentation import Lattice, PieceTrie, word_log_likelihoods
 from fieldtally.llm.vocabulary import read_ranks
 
 UNDETERMINED = "und"
@@ -54,9 +54,8 @@ class LanguageModel:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log-likelihood of each whole text under each language: languages by texts."""
         words, occurrences, counts = _words(texts)
-        by_word = np.zeros((len(self.languages), len(words)))
-        for part in portions(byte_lengths(words), _LATTICE_CELLS // max(4, len(self.languages))):
-            by_word[:, part] = Lattice(words[part], self.trie).log_likelihoods(self.log_probs)
+        lattice_bytes = _LATTICE_CELLS // max(4, len(self.languages))
+        by_word = word_log_likelihoods(words, self.trie, self.log_probs, lattice_bytes)
         owners = np.repeat(np.arange(len(texts)), counts)
         return np.array([np.bincount(owners, row[occurrences], len(texts)) for row in by_word])
 
@@ -137,7 +136,9 @@ def _sample_words(labelled: DataFrame, sizes: dict[str, int], docs_per_language:
         "text",
     )
     lot = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), "language"))
-    sample = numbered.where(lot < docs_per_language).distinct().withColumn("text", valid_text())
+    # Learning holds a word's whole lattice, so an unbroken stretch counts as several words here.
+    spaced = F.regexp_replace(valid_text(), r"\S{1000}", "$0 ")
+    sample = numbered.where(lot < docs_per_language).distinct().withColumn("text", spaced)
     counts = sample.mapInArrow(_count_words, "language long, word string, count long")
     return save_step(counts.groupBy("language", "word").agg(F.sum("count").alias("count")))
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from fieldtally.llm.arrays import BitVector, byte_lengths, flat_bytes, offsets_of, ranges
+from fieldtally.llm.arrays import BitVector, byte_lengths, flat_bytes, offsets_of, portions, ranges
 
 
 class PieceTrie:
@@ -18,7 +18,7 @@ class PieceTrie:
         nodes = {path: node for node, path in enumerate(paths)}
         children = np.zeros(256 * len(paths), bool)
         children[[256 * nodes[path[:-1]] + path[-1] for path in paths[1:]]] = True
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), len(paths[-1])
         self._children = BitVector(children)
         self._pieces = np.array([numbers.get(path, -1) for path in paths])
 
@@ -66,11 +66,11 @@ class Lattice:
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """For each model (a row of ``log_probs``) and word, the log of its summed segmentations."""
-        return self._forward(log_probs)[:, self._finals]
+        return self.forward(log_probs)[:, self._finals]
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often one model expects each piece in the words, over all their segmentations."""
-        forward = self._forward(log_probs[None])[0]
+        forward = self.forward(log_probs[None])[0]
         flow = np.exp(forward[self._sources] + log_probs[self._pieces] - forward[self._targets])
         passing = np.zeros(len(forward))
         passing[self._finals] = word_counts
@@ -80,9 +80,12 @@ class Lattice:
             np.add.at(passing, self._sources[edges], flow[edges])
         return np.bincount(self._pieces, flow, len(log_probs))
 
-    def _forward(self, log_probs: np.ndarray) -> np.ndarray:
+    def forward(self, log_probs: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """The log of the summed paths to each state. A lone word's first may be ``known``."""
         forward = np.zeros((len(log_probs), self._steps[-1]))
         steps = self._steps.tolist()
+        if known is not None:
+            forward[:, : known.shape[1]], steps = known, steps[known.shape[1] - 1 :]
         for previous, start, stop in zip(steps, steps[1:], steps[2:]):
             edges = slice(self._first_edges[start], self._first_edges[stop])
             # Sums are taken relative to the state one byte back, which keeps them within range.
@@ -93,3 +96,20 @@ class Lattice:
             firsts = self._first_edges[start:stop] - edges.start
             forward[:, start:stop] = scale + np.log(np.add.reduceat(np.exp(terms), firsts, axis=1))
         return forward
+
+
+def word_log_likelihoods(
+    words: pa.Array, trie: PieceTrie, log_probs: np.ndarray, lattice_bytes: int
+) -> np.ndarray:
+    """``Lattice.log_likelihoods``, over about ``lattice_bytes`` at a time, even within a word."""
+    lengths, results = byte_lengths(words), np.zeros((len(log_probs), len(words)))
+    for part in portions(lengths, lattice_bytes):
+        if lengths[part.start] <= lattice_bytes:
+            results[:, part] = Lattice(words[part], trie).log_likelihoods(log_probs)
+            continue
+        word, known = flat_bytes(words[part]), np.zeros((len(log_probs), 1))
+        for start in range(0, len(word), lattice_bytes):
+            stretch = word[start + 1 - known.shape[1] : start + lattice_bytes].tobytes()
+            known = Lattice(pa.array([stretch]), trie).forward(log_probs, known)[:, -trie.longest :]
+        results[:, part] = known[:, -1:]
+    return results

@@ -7,7 +7,7 @@ import pytest
 
 from fieldtally.llm import reports
 from fieldtally.llm.language_id import fit_language_model, identify_languages, keep_languages
-from fieldtally.llm.segmentation import Lattice, PieceTrie
+from fieldtally.llm.segmentation import Lattice, PieceTrie, word_log_likelihoods
 from fieldtally.llm.vocabulary import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, sample_rows
 from tests.support import rows_of
@@ -40,9 +40,13 @@ def model(spark):
 
 def test_the_lattice_sums_over_every_segmentation():
     probs = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2)
-    lattice, counts = Lattice(pa.array(WORDS), PieceTrie(PIECES)), np.arange(1, 6)
+    trie = PieceTrie(PIECES)
+    lattice, counts = Lattice(pa.array(WORDS), trie), np.arange(1, 6)
     sums = [[sum(p[cut].prod() for cut in segmentations(word)) for word in WORDS] for p in probs]
     assert np.allclose(lattice.log_likelihoods(np.log(probs)), np.log(sums))
+    for lattice_bytes in (1, 3, 6):
+        parts = word_log_likelihoods(pa.array(WORDS), trie, np.log(probs), lattice_bytes)
+        assert np.allclose(parts, np.log(sums))
 
     expected = np.zeros(len(PIECES))
     for word, count, total in zip(WORDS, counts, sums[0]):
@@ -67,7 +71,7 @@ def test_held_out_accuracy(spark, sample):
 
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, model):
     mostly_yy = f"{prose(2000, 1, SYLLABLES['xx'])} {prose(60_000, 2, SYLLABLES['yy'])}"
-    rows = numbered([mostly_yy, "KALOMI", *ODD_TEXTS])
+    rows = numbered([mostly_yy, "KALOMI", "kalo" * 35_000, *ODD_TEXTS])
     found = {row.text: row for row in identify_languages(documents(spark, rows), model).collect()}
     assert model.languages == ["xx", "yy"]
     assert (found[mostly_yy].lang_pred, found["KALOMI"].lang_pred) == ("yy", "xx")
