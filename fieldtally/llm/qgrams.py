@@ -107,9 +107,11 @@ class QGramIndex:
     ) -> np.ndarray:
         """Edit distances within the bands, with a free start and end in the text.
 
-        A cell holds ``edits * width + the diagonal on which its alignment began``.
+        A band begins with a stride that has shared q-grams, so an alignment may also use the one
+        below. A cell holds ``edits * width + the diagonal on which its alignment began``.
         """
-        width, lengths = 2 * self._stride, self._lengths[passages]
+        diagonals, width = diagonals - self._stride, 3 * self._stride
+        lengths = self._lengths[passages]
         low, high = bounds[docs], bounds[docs + 1]
         reading = diagonals[:, None] + np.arange(lengths.max() + width)
         inside = (reading >= low[:, None]) & (reading < high[:, None])

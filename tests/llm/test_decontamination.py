@@ -67,6 +67,17 @@ def test_the_filter_and_the_bands_lose_no_match(alphabet, ratio):
         assert fewest_edits(passages[passage], "".join(texts)[start:end]) == edits
 
 
+@pytest.mark.parametrize("step", [1, -1])
+@pytest.mark.parametrize("change", ["{0}{1}#", "{0}"])
+def test_edits_at_one_end_may_leave_the_diagonals_of_the_shared_qgrams(change, step):
+    passage = "".join(map(chr, range(0x4E00, 0x4E00 + 100)))
+    planted = "".join(change.format(*passage[at : at + 2]) for at in range(0, 20, 2)) + passage[20:]
+    texts = ["." * margin + planted[::step] for margin in range(40)]
+    index = QGramIndex([code_points(passage[::step])], [10], 8)
+    found = index.search(code_points("".join(texts)), offsets_of(list(map(len, texts))))
+    assert found[:, 2].tolist() == [10] * 40
+
+
 def test_repetitive_text_is_searched_in_parts():
     passage = "-" * 50 + "the only real words in it" + "-" * 10
     text = "-" * 30_000 + passage + "-" * 30_000
