@@ -49,9 +49,10 @@ def remove_boilerplate(
     if with_counts:
         row = row.withField("n_lines", line_count.cast("long"))
         row = row.withField("n_lines_removed", F.zeroifnull(F.array_size("removed")).cast("long"))
+    # Removals grow with the corpus, so they are never broadcast. Hashing spares sorting the texts.
     return (
         docs.select(*doc_key("text", host), whole_row())
-        .join(removals, DOC_KEY, "left")
+        .join(removals.hint("shuffle_hash"), DOC_KEY, "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .select(row.alias("row"))
         .select("row.*")
