@@ -42,7 +42,10 @@ class LanguageModel:
     trie: PieceTrie
 
     def predict(self, text: Column | str = "text") -> Column:
-        """A struct of ``lang_pred``, the most probable language, and ``score``, its probability.
+        """A struct of ``lang_pred``, the most probable language of the whole text, and ``score``.
+
+        ``score`` is that language's mean probability over the single words with a letter. It is low
+        for mixed text and junk, whereas the whole text's probability is nearly always 1.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no
         language was learned. Of tied languages, the first by name wins.
@@ -51,24 +54,32 @@ class LanguageModel:
         result = "struct<lang_pred: string, score: double>"
         return text_udf(self._predict, result, batch_bytes)(valid_text(text))
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The log-likelihood of each whole text under each language: languages by texts."""
-        words, occurrences, counts = _words(texts)
-        lattice_bytes = _LATTICE_CELLS // max(4, len(self.languages))
-        by_word = word_log_likelihoods(words, self.trie, self.log_probs, lattice_bytes)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        return np.array([np.bincount(owners, row[occurrences], len(texts)) for row in by_word])
-
     def _predict(self, texts: pa.Array) -> pa.Array:
-        names = pa.array([*self.languages, UNDETERMINED])
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         if self.languages:
-            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            joint = (self.log_likelihoods(texts) + self.log_priors[:, None])[:, lettered]
-            best[lettered] = joint.argmax(axis=0)
-            score[lettered] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            best, score = self._classify(texts)
+        names = pa.array([*self.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
+    def _classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each text's language, or the one after the last, and its score."""
+        words, occurrences, counts = _words(texts)
+        owners = np.repeat(np.arange(len(texts)), counts)
+
+        def per_text(by_word: np.ndarray) -> np.ndarray:
+            return np.array([np.bincount(owners, row[occurrences], len(texts)) for row in by_word])
+
+        lattice_bytes = _LATTICE_CELLS // max(4, len(self.languages))
+        likelihoods = word_log_likelihoods(words, self.trie, self.log_probs, lattice_bytes)
+        best = (per_text(likelihoods) + self.log_priors[:, None]).argmax(axis=0)
+
+        lettered = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
+        odds = np.exp(likelihoods - likelihoods.max(axis=0))
+        support = per_text(odds / odds.sum(axis=0) * lettered)
+        evidence = support.sum(axis=0)
+        score = support[best, np.arange(len(texts))] / np.where(evidence > 0, evidence, 1)
+        return np.where(evidence > 0, best, len(self.languages)), score
+
 
 def fit_language_model(
     docs: DataFrame, rank_file: Path | str, docs_per_language: int = 2000, iterations: int = 3

@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "one",
     "  Two  WORDS\n",
     "12345 ... !!!",
-    "no break em\x1cfield\x85next\x00nul",
-    "İstanbul ΟΔΟΣ Straße é ́ 漢字かな 😀👍🏽",
+    "no\u00a0break\u2003em\x1cfield\x85next\x00nul",
+    "İstanbul ΟΔΟΣ Straße e\u0301 \u0301 漢字かな 😀👍🏽",
     "it's we'll I'M <|endoftext|> x<|startoftext|>y",
 ]
 

@@ -59,7 +59,7 @@ def test_null_and_unknown_ids_and_an_empty_table(spark):
     rank_file = tokenizer_file(reports.BYTE_RANKS)
     given = [F.lit(None).cast("binary"), F.lit(packed([64, 60_000]))]
     decoded = spark.range(1).select(*(byte_bpe.decode(ids, rank_file) for ids in given))
-    assert decoded.first() == (b"", "a�".encode())
+    assert decoded.first() == (b"", "a\ufffd".encode())
     assert documents(spark, []).select(byte_bpe.encode("text", rank_file)).collect() == []
 
 

@@ -77,7 +77,15 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
     assert (found[mostly_yy].lang_pred, found["KALOMI"].lang_pred) == ("yy", "xx")
     for text, row in found.items():
         has_letter = any(map(str.isalpha, text or ""))
-        assert (row.lang_pred != "und") == (0.5 <= row.score <= 1) == has_letter
+        assert (row.lang_pred != "und") == (0 < row.score <= 1) == has_letter
+    assert found[mostly_yy].score > 0.9 and found["KALOMI"].score > 0.99
+
+
+def test_the_score_is_the_share_of_the_words_in_the_language(spark, model):
+    docs = documents(spark, [(1, "kalo 12 mika -- lomi verung")])
+    row = identify_languages(docs, model).first()
+    assert (row.lang_pred, row.score) == ("xx", pytest.approx(0.75, abs=0.01))
+    assert keep_languages(docs, model, min_score=0.8).isEmpty()
 
 
 def test_the_filter_hands_rows_on_unchanged(spark, model):

@@ -38,7 +38,7 @@ def assert_scores(found, expected: list[tuple]) -> None:
 
 @pytest.mark.parametrize(("order", "block_bytes"), [(3, 300), (5, 1 << 20), (1, 1)])
 def test_each_document_is_scored_by_all_the_others(spark, order, block_bytes):
-    texts = [None, "", " \n", "Ka", "ÖN ka  unseen\tunseen", prose(30_000, 0)]
+    texts = [None, "", " \n", "Ka", "ÖN\u00a0ka  unseen\tunseen", prose(30_000, 0)]
     rows = numbered([*texts, *(prose(n, n, ["ka", "lo"]) for n in range(30))])
     rows += [(None, "a b c d"), (7, "x y z"), (7, "x y z")]
     counts = sum((ngrams_of(text, order) for _, text in reversed(rows)), Counter())
