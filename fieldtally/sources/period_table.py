@@ -14,9 +14,8 @@ hidden from tools that read a whole folder: they fail instead of counting rows t
 
 import json
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import reduce
 from posixpath import basename
@@ -32,6 +31,8 @@ from fieldtally.sources.schemas import TEXT, conform, schema_of
 
 _NOTICE = "NOT_PLAIN_PARQUET.txt"
 _NOTICE_TEXT = "The last file in _versions names the folders that hold the current rows.\n"
+# Spark starts a job just to list more paths than this, which pays only if there are many more.
+_PATHS_WITHOUT_JOB = 32
 
 Periods = Collection[int] | None
 Sections = Collection[str] | None
@@ -102,12 +103,10 @@ class PeriodTable:
         """Swap ``rows`` in for the given periods, or for the whole table, and read them back."""
         with self.change() as draft:
             draft.drop(periods)
-            kept = set(draft.folders)
-            written = draft.add(rows)
-            added = {period for folder, period in draft.folders.items() if folder not in kept}
+            added = draft.add(rows)
             if periods is not None and not added.issubset(periods):
                 raise ValueError(f"rows outside the replaced periods: {added - set(periods)}")
-        return written
+        return draft.read(periods)
 
     def unused_folders(self) -> list[str]:
         """Data that the latest version does not name, for housekeeping while no job runs."""
@@ -136,7 +135,8 @@ class PeriodTable:
         number = draft.number + 1
         content = {"number": number, "folders": draft.folders, "last_batch": draft.last_batch}
         if number == 1:
-            Folder(self.spark, self.path).replace_text(_NOTICE, _NOTICE_TEXT)
+            with suppress(FileExistsError):
+                Folder(self.spark, self.path).create_text(_NOTICE, _NOTICE_TEXT)
         try:
             self._versions().create_text(_version_file(number), json.dumps(content, indent=1))
         except FileExistsError as error:
@@ -177,8 +177,8 @@ class Version:
         self.drop(periods, sections)
         return rows
 
-    def add(self, rows: DataFrame | None = None, copied: DataFrame | None = None) -> DataFrame:
-        """Write ``rows`` and ``copied`` into this version, and return both as read back.
+    def add(self, rows: DataFrame | None = None, copied: DataFrame | None = None) -> set[int]:
+        """Write ``rows`` and ``copied`` into this version, and return their periods.
 
         Computed ``rows`` are scattered, so they are first regrouped by period, with a large period
         spread over many tasks. Rows ``copied`` straight from files already make good files.
@@ -190,7 +190,7 @@ class Version:
             parts.append(computed.hint("rebalance", column) if column else computed)
         written = self._write(reduce(DataFrame.union, parts))
         self.folders.update(written)
-        return self._scan(written)
+        return set(written.values())
 
     def claim_batch(self, batch_id: int) -> bool:
         """Record a stream batch with this version; false if the table holds it already."""
@@ -231,12 +231,10 @@ class Version:
             return table.spark.range(0).select(*nulls).limit(0)
         schema = schema_of(*table.schema, load=TEXT, section=TEXT)
         reader = table.spark.read.schema(schema).option("basePath", f"{table.path}/_data")
-        # Sections are scanned apart, as Spark starts a job just to list a few dozen folders.
-        paths = defaultdict(list)
-        for folder in folders:
-            paths[table.section and _section_of(folder)].append(f"{table.path}/{folder}")
-        scans = (reader.parquet(*section).select(*table.schema.names) for section in paths.values())
-        return reduce(DataFrame.union, scans)
+        paths = [f"{table.path}/{folder}" for folder in folders]
+        parts = 2 if _PATHS_WITHOUT_JOB < len(paths) <= 2 * _PATHS_WITHOUT_JOB else 1
+        scans = (reader.parquet(*paths[part::parts]) for part in range(parts))
+        return conform(reduce(DataFrame.union, scans), table.schema)
 
 
 def _version_file(number: int) -> str:
