@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm import byte_bpe
 from fieldtally.llm.decontamination import drop_contaminated
-from fieldtally.llm.frames import save_step, spread
+from fieldtally.llm.frames import save_step, spread, text_bytes
 from fieldtally.llm.language_id import fit_language_model, keep_languages
 from fieldtally.llm.line_dedup import remove_boilerplate
 from fieldtally.llm.reports import BYTE_RANKS, MULTILINGUAL_RANKS, read_table
 from fieldtally.llm.simhash import drop_near_duplicates
-from fieldtally.llm.vocabulary import count_ids, tokenizer_file, unpack_ids
+from fieldtally.llm.vocabulary import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +55,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one.
     """
-    ranks = tokenizer_file(BYTE_RANKS)
-    encoded = spread(docs).select("doc_id", "text", byte_bpe.encode("text", ranks).alias("ids"))
-    original = F.coalesce("text", F.lit("")).cast("binary")
+    coded = byte_bpe.encode_and_decode("text", tokenizer_file(BYTE_RANKS), packed=False)
+    encoded = spread(docs).select("doc_id", "text", coded.alias("coded"))
     return encoded.select(
         "doc_id",
-        count_ids().alias("n_tokens"),
-        unpack_ids().alias("token_ids"),
-        (byte_bpe.decode("ids", ranks) == original).alias("round_trips"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.decoded") == text_bytes()).alias("round_trips"),
     )
 
 

@@ -6,6 +6,7 @@ the leftmost pair of the lowest rank. A merge changes three leaves and the paths
 makes a piece of n bytes cost O(n log n), however long it is.
 """
 
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import byte_lengths, flat_bytes, join_bytes, offsets_of
 from fieldtally.llm.frames import text_udf, valid_text
-from fieldtally.llm.vocabulary import PACKED_ID, PieceCache, read_ranks
+from fieldtally.llm.vocabulary import PACKED_ID, PieceCache, id_lists, read_ranks
 
 # Cuts text into contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_BATCH_BYTES = 2 << 20
 # Trees of one size are worked in lockstep, with this many leaves in all at a time.
 _LOCKSTEP_LEAVES = 1 << 16
 # Fewer trees than this are faster one by one.
@@ -35,26 +37,54 @@ def encode(text: Column | str, rank_file: Path | str, pattern: str = SPLIT_PATTE
     no special tokens. A null or empty text has no ids. Rows are independent, so nothing is
     shuffled, and repeated rows and other columns play no part.
     """
-    matches = regex.compile(pattern).findall
-    cache = PieceCache(PairMerger(read_ranks(rank_file)).encode)
+    encoder = text_udf(_encoder(read_ranks(rank_file), pattern), "binary", _BATCH_BYTES)
+    return encoder(valid_text(text))
+
+
+def decode(ids: Column | str, rank_file: Path | str) -> Column:
+    """The bytes that packed ids stand for. Null gives none; an unknown id gives U+FFFD."""
+    decoder = text_udf(_decoder(read_ranks(rank_file)), "binary", _BATCH_BYTES)
+    return decoder(F.coalesce(ids, F.lit(b"")))
+
+
+def encode_and_decode(
+    text: Column | str, rank_file: Path | str, pattern: str = SPLIT_PATTERN, packed: bool = True
+) -> Column:
+    """A struct of a text's ``ids``, ``packed`` or as an array, and the bytes ``decoded`` from them.
+
+    It gives what ``encode`` and ``decode`` give, with one Python process per task instead of two.
+    """
+    ranks = read_ranks(rank_file)
+    encoder, decoder = _encoder(ranks, pattern), _decoder(ranks)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        fields = [ids if packed else id_lists(ids), decoder(ids)]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+    result = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+    return text_udf(both, result, _BATCH_BYTES)(valid_text(text))
+
+
+def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
+    matches, cache = regex.compile(pattern).findall, PieceCache(PairMerger(ranks).encode)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         return cache.encode(pa.array(map(matches, texts.to_pylist()), pa.list_(pa.string())))
 
-    return text_udf(encode_texts, "binary", batch_bytes=2 << 20)(valid_text(text))
+    return encode_texts
 
 
-def decode(ids: Column | str, rank_file: Path | str) -> Column:
-    """The bytes that packed ids stand for. Null gives none; an unknown id gives U+FFFD."""
-    by_rank = {rank: token for token, rank in read_ranks(rank_file).items()}
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    by_rank = {rank: token for token, rank in ranks.items()}
     unknown = max(by_rank) + 1
-    tokens = pa.array([by_rank.get(rank, "�".encode()) for rank in range(unknown + 1)])
+    tokens = pa.array([by_rank.get(rank, "\ufffd".encode()) for rank in range(unknown + 1)])
 
     def decode_ids(packed: pa.Array) -> pa.Array:
         known = np.minimum(flat_bytes(packed).view(PACKED_ID), unknown)
         return join_bytes(tokens.take(known), byte_lengths(packed) // 4)
 
-    return text_udf(decode_ids, "binary", batch_bytes=8 << 20)(F.coalesce(ids, F.lit(b"")))
+    return decode_ids
 
 
 class PairMerger:

@@ -45,8 +45,7 @@ def text_udf(compute: Callable[[pa.Array], pa.Array], result: str, batch_bytes:
     """A column function that hands ``compute`` about ``batch_bytes`` of non-null text at a time."""
 
     def in_portions(texts: pa.Array) -> pa.Array:
-        parts = portions(byte_lengths(texts), batch_bytes)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+        return pa.concat_arrays([compute(texts[part]) for part in _portions(texts, batch_bytes)])
 
     # Marked so that Spark never copies the call into filters or projections.
     return F.arrow_udf(in_portions, result).asNondeterministic()
@@ -57,10 +56,17 @@ def sized_batches(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about ``batch_bytes`` in a non-null text column."""
     for batch in batches:
-        for part in portions(byte_lengths(batch[column]), batch_bytes):
+        for part in _portions(batch[column], batch_bytes):
             yield batch[part]
 
 
+def _portions(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
+    for part in portions(byte_lengths(texts), batch_bytes):
+        yield part
+        # Python workers outlive their tasks, and would keep all the memory that they ever used.
+        pa.default_memory_pool().release_unused()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give all cores a share of a small input, which would otherwise be read by one or two."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -31,7 +31,7 @@ _POOLED, _UNIFORM = 0.02, 0.001
 # Bytes of words, times languages, in one lattice.
 _LATTICE_CELLS = 1 << 19
 # Bytes of text, times languages, that are scored at a time.
-_BATCH_CELLS = 48 << 20
+_BATCH_CELLS = 24 << 20
 
 
 @dataclass(frozen=True)

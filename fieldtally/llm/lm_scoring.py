@@ -2,7 +2,7 @@
 
 The model is one count table per order, partitioned by the n-grams' 64-bit hashes. Documents are
 exploded into n-grams, those are joined to the table partition by partition, and the counts return
-to their documents to be summed into a score. No task and no driver ever holds the model.
+to their documents to be summed into a score. No one process holds the model.
 
 A row of these relations holds arrays: all that one block of documents has for one partition. A
 block lists each of its n-grams once, so the most frequent word weighs no more than any other, and
@@ -23,8 +23,10 @@ from xxhash import xxh3_64_intdigest
 from fieldtally.llm.arrays import (
     GOLDEN,
     as_lists,
+    flat_bytes,
     list_lengths,
     list_values,
+    offsets_of,
     ranges,
     runs,
     split_words,
@@ -34,6 +36,9 @@ from fieldtally.llm.frames import parts_for, save_step, sized_batches, spread, t
 BLOCK_BYTES = 2 << 20
 PARTITION_NGRAMS = 400_000
 
+# Joined counts travel as one byte each. This value says that the count is in a list beside them.
+_LARGE = 255
+
 
 @dataclass(frozen=True)
 class NgramCounts:
@@ -191,7 +196,7 @@ def _count(ngrams: DataFrame, min_count: int) -> DataFrame:
 
 
 def _join(ngrams: DataFrame, table: DataFrame) -> DataFrame:
-    """A left join: per ``block`` and ``partition``, the table's ``counts``, 0 where it has none."""
+    """A left join: per ``block`` and ``partition``, the table's counts, 0 where it has none."""
 
     def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
         wanted, hashes = list_values(asked["ngrams"]), list_values(known["ngrams"])
@@ -199,11 +204,27 @@ def _join(ngrams: DataFrame, table: DataFrame) -> DataFrame:
         if len(hashes):
             at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
             counts = list_values(known["counts"])[at] * (hashes[at] == wanted)
-        answers = as_lists(counts, list_lengths(asked["ngrams"]))
-        return asked.select(["block", "partition"]).append_column("counts", answers)
+        packed = _pack_counts(counts, list_lengths(asked["ngrams"]))
+        return pa.table({"block": asked["block"], "partition": asked["partition"], **packed})
 
     joined = ngrams.groupBy("partition").cogroup(table.groupBy("partition"))
-    return save_step(joined.applyInArrow(look_up, "block long, partition long, counts array<long>"))
+    schema = "block long, partition long, small binary, large array<long>"
+    return save_step(joined.applyInArrow(look_up, schema))
+
+
+def _pack_counts(counts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
+    offsets, large = offsets_of(lengths).astype(np.int32), counts >= _LARGE
+    buffers = map(pa.py_buffer, (offsets, np.minimum(counts, _LARGE).astype(np.uint8)))
+    return {
+        "small": pa.Array.from_buffers(pa.binary(), len(lengths), [None, *buffers]),
+        "large": as_lists(counts[large], np.diff(offsets_of(large)[offsets])),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = flat_bytes(rows["small"].combine_chunks()).astype(np.int64)
+    counts[counts == _LARGE] = list_values(rows["large"])
+    return counts
 
 
 def _sum_scores(
@@ -243,7 +264,7 @@ def _score_block(
         ends, hashes = words.ngrams(n)
         by_hash = np.argsort(hashes, kind="stable")
         ends, hashes = ends[by_hash], hashes[by_hash]
-        found = np.repeat(list_values(answered["counts"]), runs(hashes)[1])
+        found = np.repeat(_unpack_counts(answered), runs(hashes)[1])
         if leave_out:
             own = runs(hashes, owners[ends])[1]
             found = np.maximum(found - np.repeat(own, own), 0)

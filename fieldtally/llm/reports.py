@@ -110,11 +110,11 @@ def byte_bpe_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    docs = spread(read_table(spark, folder))
-    return docs.select("doc_id", byte_bpe.encode("text", ranks).alias("ids")).select(
+    coded = byte_bpe.encode_and_decode("text", tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    encoded = spread(read_table(spark, folder)).select("doc_id", coded.alias("coded"))
+    return encoded.select(
         "doc_id",
-        count_ids().alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        count_ids("coded.ids").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -44,11 +44,11 @@ def count_ids(ids: Column | str = "ids") -> Column:
 
 def unpack_ids(ids: Column | str = "ids") -> Column:
     """Packed ids as an array of integers; null gives an empty one."""
+    return text_udf(id_lists, "array<int>", batch_bytes=16 << 20)(F.coalesce(ids, F.lit(b"")))
 
-    def unpack(packed: pa.Array) -> pa.Array:
-        return as_lists(flat_bytes(packed).view("<i4"), byte_lengths(packed) // 4)
 
-    return text_udf(unpack, "array<int>", batch_bytes=16 << 20)(F.coalesce(ids, F.lit(b"")))
+def id_lists(packed: pa.Array) -> pa.ListArray:
+    return as_lists(flat_bytes(packed).view("<i4"), byte_lengths(packed) // 4)
 
 
 class PieceCache:
@@ -63,7 +63,6 @@ class PieceCache:
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, documents: pa.ListArray) -> pa.Array:
-        pa.default_memory_pool().release_unused()
         pieces = documents.flatten().dictionary_encode()
         distinct = pieces.dictionary.cast(pa.string())
         # Looking the known pieces up among the batch's needs the smaller hash table.
