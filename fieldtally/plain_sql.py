@@ -17,5 +17,9 @@ def has_plain_sql(name: str) -> bool:
 
 def plain_sql(name: str) -> str:
     """One self-contained statement over the source tables."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    return expand_sql(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand_sql(text: str) -> str:
+    """``text`` with a subquery in place of each ``${name}``."""
     return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{plain_sql(found[1])})", text)

@@ -1,6 +1,6 @@
 """Reading from a SQL database and replacing slices of a table in it, over JDBC."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -51,34 +51,52 @@ class Database:
         shares = [f"{share} = {n}" for n in range(self.connections)]
         return spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
+    def ensure_table(self, rows: DataFrame, table: str) -> None:
+        """Create an empty table with the columns of ``rows``, unless it exists."""
+        _require_utc(rows)
+        self._write(rows.limit(0), table)
+
+    def replace_table(self, rows: DataFrame, table: str) -> None:
+        """Replace all rows of a table in one commit, creating it if need be."""
+        with self._staged(rows, table) as (session, staging):
+            session.commit_each(_swap_sql(session, rows, table, staging, ()), [()])
+
     def replace_slices(
-        self, rows: DataFrame, table: str, slice_columns: Sequence[str], clear: Column | None = None
+        self,
+        rows: DataFrame,
+        table: str,
+        slice_columns: Sequence[str],
+        clear: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Replace each slice that ``rows`` hold, creating the table if need be.
 
         A slice is the rows that agree in ``slice_columns``, none of which may be null. Executors
         load a staging table in parallel. The database then swaps each slice in with one commit, so
         that reports never see half of it and no row passes through this process. The table's other
-        slices stay, except those whose labels meet the condition ``clear``.
+        slices stay, except those that ``clear`` picks from the labels of all that it holds.
         """
-        _require_utc(rows)
         spark = rows.sparkSession
-        staging = f"{table}_{uuid4().hex[:12]}"
-        staged = _staging_rows(rows)
-        self._write(rows.limit(0), table)
+        with self._staged(rows, table) as (session, staging):
+            session.ensure_index(table, slice_columns)
+            session.ensure_index(staging, slice_columns)
+            labels = f"SELECT DISTINCT {session.quote(*slice_columns)}"
+            slices = self.read(spark, f"({labels} FROM {staging}) labels")
+            if clear is not None:
+                present = self.read(spark, f"({labels} FROM {table}) labels")
+                slices = materialize(slices.union(clear(present)).distinct())
+            swap = _swap_sql(session, rows, table, staging, slice_columns)
+            session.commit_each(swap, slices.toLocalIterator())
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str) -> Iterator[tuple["_Session", str]]:
+        """A connection, and a table beside ``table`` that holds ``rows`` until the block ends."""
+        self.ensure_table(rows, table)
+        staging, staged = f"{table}_{uuid4().hex[:12]}", _staging_rows(rows)
         self._write(staged.limit(0), staging)
-        with self._connect(spark) as session:
+        with self._connect(rows.sparkSession) as session:
             try:
                 self._write(staged, staging)
-                session.ensure_index(table, slice_columns)
-                session.ensure_index(staging, slice_columns)
-                labels = f"SELECT DISTINCT {session.quote(*slice_columns)}"
-                slices = self.read(spark, f"({labels} FROM {staging}) labels")
-                if clear is not None:
-                    present = self.read(spark, f"({labels} FROM {table}) labels")
-                    slices = materialize(slices.union(present.where(clear)).distinct())
-                swap = _swap_sql(session, rows, table, staging, slice_columns)
-                session.commit_each(swap, slices.toLocalIterator())
+                yield session, staging
             finally:
                 session.discard(staging)
 
@@ -124,7 +142,7 @@ class _Session:
                     return
         self._run(f"CREATE INDEX slices_{uuid4().hex[:12]} ON {table} ({self.quote(*columns)})")
 
-    def commit_each(self, statements: Sequence[str], arguments: Iterator[Sequence]) -> None:
+    def commit_each(self, statements: Sequence[str], arguments: Iterable[Sequence]) -> None:
         """Run ``statements`` as one transaction for each tuple of ``arguments``."""
         prepared = [self._connection.prepareStatement(sql) for sql in statements]
         for values in arguments:
@@ -182,7 +200,7 @@ def _swap_sql(
 ) -> tuple[str, str]:
     """The delete and the insert for one slice, both taking its labels as parameters."""
     quote, texts = session.quote, _text_columns(rows)
-    in_slice = " AND ".join(f"{quote(name)} = ?" for name in slice_columns)
+    in_slice = " AND ".join(f"{quote(name)} = ?" for name in slice_columns) or "1 = 1"
     values = ", ".join(
         f"CASE WHEN {quote(name + '_known')} = 1 THEN {quote(name)} END"
         if name in texts

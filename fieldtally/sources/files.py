@@ -53,6 +53,10 @@ class Folder:
                 with parts._open(part) as content:
                     content.transferTo(stream)
 
+    def replace_with(self, name: str, drafts: "Folder", draft: str) -> None:
+        """Publish a finished file from another folder of the same file system under ``name``."""
+        self._rename_over(drafts._child(draft), self._child(name))
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

@@ -158,7 +158,20 @@ class Version:
 
     def read(self, periods: Periods = None, sections: Sections = None) -> DataFrame:
         """The rows of the given periods and sections, or all. Later changes do not affect them."""
-        return self._scan(self._folders_of(periods, sections))
+        return self.scan(self._folders_of(periods, sections))
+
+    def scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        table = self.table
+        if not folders:
+            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema)
+            return table.spark.range(0).select(*nulls).limit(0)
+        schema = schema_of(*table.schema, load=TEXT, section=TEXT)
+        reader = table.spark.read.schema(schema).option("basePath", f"{table.path}/_data")
+        paths = [f"{table.path}/{folder}" for folder in folders]
+        parts = 2 if _PATHS_WITHOUT_JOB < len(paths) <= 2 * _PATHS_WITHOUT_JOB else 1
+        scans = (reader.parquet(*paths[part::parts]) for part in range(parts))
+        return conform(reduce(DataFrame.union, scans), table.schema)
 
     def periods_with(self, rows: DataFrame) -> list[int]:
         """Those of the table's periods that occur in ``rows``."""
@@ -208,7 +221,7 @@ class Version:
             folder
             for folder, period in self.folders.items()
             if periods is None or period in periods
-            if sections is None or _section_of(folder) in sections
+            if sections is None or section_of(folder) in sections
         ]
 
     def _write(self, rows: DataFrame) -> Mapping[str, int | None]:
@@ -224,22 +237,10 @@ class Version:
             raise ValueError(f"{table.period_column} must not be null in rows for {table.path}")
         return dict(zip(folders, map(int, values), strict=True))
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        table = self.table
-        if not folders:
-            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema)
-            return table.spark.range(0).select(*nulls).limit(0)
-        schema = schema_of(*table.schema, load=TEXT, section=TEXT)
-        reader = table.spark.read.schema(schema).option("basePath", f"{table.path}/_data")
-        paths = [f"{table.path}/{folder}" for folder in folders]
-        parts = 2 if _PATHS_WITHOUT_JOB < len(paths) <= 2 * _PATHS_WITHOUT_JOB else 1
-        scans = (reader.parquet(*paths[part::parts]) for part in range(parts))
-        return conform(reduce(DataFrame.union, scans), table.schema)
-
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _section_of(folder: str) -> str:
+def section_of(folder: str) -> str:
     return folder.split("/section=")[1].partition("/")[0]

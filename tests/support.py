@@ -105,8 +105,12 @@ def rows_of(result: DataFrame | pa.Table) -> Counter:
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     """The same columns, types and rows as the plain SQL gives; doubles agree to nine digits."""
+    assert_matches_statement(result, plain_sql(name), folder)
+
+
+def assert_matches_statement(result: DataFrame, sql: str, folder: str) -> None:
     database = connect(folder)
-    expected, actual = pa.table(database.sql(plain_sql(name))), result.toArrow()
+    expected, actual = pa.table(database.sql(sql)), result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
 
     doubles = [f.name for f in actual.schema if pa.types.is_floating(f.type)]
