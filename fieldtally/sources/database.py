@@ -1,11 +1,11 @@
 """Reading from a SQL database and replacing slices of a table in it, over JDBC."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.sources.scratch import materialize
@@ -66,26 +66,24 @@ class Database:
         rows: DataFrame,
         table: str,
         slice_columns: Sequence[str],
-        clear: Callable[[DataFrame], DataFrame] | None = None,
+        clear: DataFrame | None = None,
     ) -> None:
         """Replace each slice that ``rows`` hold, creating the table if need be.
 
         A slice is the rows that agree in ``slice_columns``, none of which may be null. Executors
         load a staging table in parallel. The database then swaps each slice in with one commit, so
         that reports never see half of it and no row passes through this process. The table's other
-        slices stay, except those that ``clear`` picks from the labels of all that it holds.
+        slices stay, except those whose labels occur in ``clear``.
         """
-        spark = rows.sparkSession
+        labels = rows.select(*slice_columns)
+        if clear is not None:
+            labels = labels.union(clear.select(*slice_columns))
+        slices = materialize(labels.distinct())
         with self._staged(rows, table) as (session, staging):
             session.ensure_index(table, slice_columns)
             session.ensure_index(staging, slice_columns)
-            labels = f"SELECT DISTINCT {session.quote(*slice_columns)}"
-            slices = self.read(spark, f"({labels} FROM {staging}) labels")
-            if clear is not None:
-                present = self.read(spark, f"({labels} FROM {table}) labels")
-                slices = materialize(slices.union(clear(present)).distinct())
             swap = _swap_sql(session, rows, table, staging, slice_columns)
-            session.commit_each(swap, slices.toLocalIterator())
+            session.commit_each(swap, map(_slice_arguments, slices.toLocalIterator()))
 
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[tuple["_Session", str]]:
@@ -195,12 +193,25 @@ def _staging_rows(rows: DataFrame) -> DataFrame:
     return numbered.withColumns(flags).fillna("", texts)
 
 
+def _slice_arguments(labels: Sequence) -> list:
+    return [*labels, *(f"{label}." for label in labels if isinstance(label, str))]
+
+
 def _swap_sql(
     session: _Session, rows: DataFrame, table: str, staging: str, slice_columns: Sequence[str]
 ) -> tuple[str, str]:
-    """The delete and the insert for one slice, both taking its labels as parameters."""
+    """The delete and the insert for one slice, both taking its ``_slice_arguments``.
+
+    Many databases ignore trailing spaces in ``=``, so text labels must also end in the same place.
+    """
     quote, texts = session.quote, _text_columns(rows)
-    in_slice = " AND ".join(f"{quote(name)} = ?" for name in slice_columns) or "1 = 1"
+    equal = [f"{quote(name)} = ?" for name in slice_columns]
+    same_end = [
+        f"{{fn LOCATE(?, {{fn CONCAT({quote(name)}, '.')}})}} = 1"
+        for name in slice_columns
+        if name in texts
+    ]
+    in_slice = " AND ".join(equal + same_end) or "1 = 1"
     values = ", ".join(
         f"CASE WHEN {quote(name + '_known')} = 1 THEN {quote(name)} END"
         if name in texts

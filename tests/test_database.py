@@ -44,6 +44,12 @@ def test_publishing_replaces_only_the_slices_that_it_brings(spark, database, pub
     assert table_names(spark, database) == {"KPIS"}
 
 
+def test_a_label_with_a_trailing_space_names_another_slice(database, publish):
+    padded = kpi_row(201601, category="营销 ")
+    publish(database, kpi_row(201601), padded)
+    assert publish(database, kpi_row(201601, 2)) == counted(kpi_row(201601, 2), padded)
+
+
 def test_a_mirror_gets_every_level_and_loses_yesterdays_rows(database, publish):
     publish(database, kpi_row(20161201), kpi_row(201612))
     today = [kpi_row(20161202), kpi_row(20161202, branch="合计"), kpi_row(201612, series="中支")]
