Build viewer sessions day by day in one shuffle

Symptom: stream_viewer_sessions shuffled 278 MB for a log of 0.02 GB.
Evidence: The 1.2 million visit spans were moved again at every step: 76 MB to find and join on their sessions, 103 MB to count them and 56 MB to file them by month.
Fix: Spans are range-partitioned once by day and viewer, counted there and written in that order. Only sessions near midnight still go through the join, the grouping sets and the regrouping by month. Nothing is broadcast, and a busy viewer is spread over their days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 519 -> 432 s, shuffle 2.97 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1846 -> 1415 s, shuffle 18.20 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 6.79 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 738 -> 906 MB; with hot keys, at 1 GB of input CPU 527 -> 432 s, shuffle 2.97 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -4,7 +4,7 @@ One login, such as a wallboard, can hold a large share of the log and never paus
 here sorts all visits of a viewer in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import clock_seconds
@@ -13,6 +13,8 @@ from fieldtally.functions.dates import clock_seconds
 SESSION_GAP = 1800
 # The length of the stretches of time that are sorted apart, in gaps.
 _GAPS_PER_STRETCH = 8
+# Sessions are put together within longer stretches, so that few of them come near a border.
+_GAPS_PER_SESSION_STRETCH = 48
 
 
 def report_transitions(visits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -61,6 +63,61 @@ def span_reach(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def session_pieces(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """The sessions that ``spans`` form within each stretch of time, a day for half-hour gaps.
+
+    A piece has one row for each report, and one without a report id for its totals. It ``is_whole``
+    if nothing in another stretch can continue it; :func:`assign_sessions` joins up the others.
+    A span without a report id is a session found earlier. It adds no visits, but holds together
+    what falls into it in every stretch that it covers.
+
+    Each task gets consecutive stretches, so the pieces can be filed by time without a shuffle.
+    """
+    length = gap * _GAPS_PER_SESSION_STRETCH
+
+    def stretch_of(time: str, shift: int = 0) -> Column:
+        return F.floor((clock_seconds(time) + shift) / length)
+
+    last = F.when(F.isnull("report_id"), stretch_of("ends")).otherwise(stretch_of("starts"))
+    stretches = (
+        spans.withColumnsRenamed({"session_start": "starts", "session_end": "ends"})
+        .withColumn("stretch", F.explode(F.sequence(stretch_of("starts"), last)))
+        .repartitionByRange("stretch", "viewer")
+    )
+    in_order = Window.partitionBy("stretch", "viewer").orderBy("starts")
+    started = _with_session_start(stretches, in_order, gap).where("report_id IS NOT NULL")
+    is_whole = stretch_of("session_start", -gap) == stretch_of("session_end", gap)
+    return _tally_pieces(started).withColumn("is_whole", is_whole)
+
+
+def _tally_pieces(spans: DataFrame) -> DataFrame:
+    """The ``visits`` and ``reports`` of each piece, by report and in all.
+
+    Grouping sets would shuffle the rows again, whereas a window only sorts them where they are.
+    """
+    by_report = Window.partitionBy("stretch", "viewer", "session_start").orderBy("report_id")
+    same_piece = by_report.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_report = by_report.rangeBetween(Window.currentRow, Window.currentRow)
+    figures = {
+        "session_end": F.max("ends").over(same_piece),
+        "all_visits": F.sum("visits").over(same_piece),
+        "report_visits": F.sum("visits").over(same_report),
+        "reports_so_far": F.dense_rank().over(by_report),
+        "next_report": F.lead("report_id").over(by_report),
+    }
+    own_row_and_totals = """
+        stack(2, report_id, report_visits, 1, NULL, all_visits, reports_so_far)
+        AS (report_id, visits, reports)"""
+    return (
+        spans.withColumns(figures)
+        .where("next_report IS DISTINCT FROM report_id")
+        .selectExpr("viewer", "session_start", "session_end", "next_report", own_row_and_totals)
+        # The totals are complete at a piece's last report.
+        .where("report_id IS NOT NULL OR next_report IS NULL")
+        .drop("next_report")
+    )
+
+
 def assign_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Widen each row's ``session_start`` and ``session_end`` to the whole session it belongs to.
 
@@ -72,17 +129,22 @@ def assign_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     slotted = spans.select("*", _slot("session_start", gap))
     in_order = Window.partitionBy("viewer").orderBy("slot")
     in_session = Window.partitionBy("viewer", "session_start")
-    opening = F.expr(f"IF(starts <= reached + INTERVAL {gap} SECONDS, NULL, starts)")
-    sessions = (
-        slotted.groupBy(*slot)
-        .agg(F.min("session_start").alias("starts"), F.max("session_end").alias("ends"))
-        .withColumn(
-            "reached", F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        )
-        .withColumn("session_start", F.max(opening).over(in_order))
-        .withColumn("session_end", F.max("ends").over(in_session))
+    slots = slotted.groupBy(*slot).agg(
+        F.min("session_start").alias("starts"), F.max("session_end").alias("ends")
     )
-    return slotted.drop(*bounds).join(sessions.select(*slot, *bounds), slot).drop("slot")
+    started = _with_session_start(slots, in_order, gap)
+    sessions = started.withColumn("session_end", F.max("ends").over(in_session))
+    # Both sides grow with the log, so neither is broadcast.
+    widened = slotted.drop(*bounds).join(sessions.select(*slot, *bounds).hint("merge"), slot)
+    return widened.drop("slot")
+
+
+def _with_session_start(rows: DataFrame, in_order: WindowSpec, gap: int) -> DataFrame:
+    """Add the start of its session to each row, which lasts from ``starts`` to ``ends``."""
+    reached = F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.expr(f"IF(starts <= reached + INTERVAL {gap} SECONDS, NULL, starts)")
+    latest_opening = F.max(opening).over(in_order)
+    return rows.withColumn("reached", reached).withColumn("session_start", latest_opening)
 
 
 def _slot(time: str, gap: int) -> Column:

@@ -7,7 +7,13 @@ from fieldtally.config import VISIT_PATTERN
 from fieldtally.functions.amounts import count_where
 from fieldtally.functions.dates import month_of_time
 from fieldtally.operators.directory import report_popularity
-from fieldtally.operators.sessions import SESSION_GAP, assign_sessions, span_reach, visit_spans
+from fieldtally.operators.sessions import (
+    SESSION_GAP,
+    assign_sessions,
+    session_pieces,
+    span_reach,
+    visit_spans,
+)
 from fieldtally.operators.visits import viewer_visits, visit_counts, visits_of
 from fieldtally.sources.period_table import PeriodTable
 from fieldtally.sources.schemas import INT, LONG, TEXT, TIME, schema_of
@@ -109,7 +115,10 @@ def stream_viewer_sessions(
             spans = materialize(visit_spans(batch, gap))
             reopened = _sessions_near(sessions, spans, gap)
             withdrawn = reopened.withColumns({name: -F.col(name) for name in sessions.figures})
-            sessions.add(_sessions_of(reopened, spans, gap).unionByName(withdrawn), batch_id)
+            pieces = materialize(session_pieces(reopened.select(spans.columns).union(spans), gap))
+            whole = _with_month(pieces.where("is_whole"))
+            joined = _with_month(_sessions_of(pieces.where("NOT is_whole"), gap))
+            sessions.add(joined.unionByName(withdrawn), batch_id, copied=whole)
 
     feed.run(viewer_visits(feed.read(spark, source, "visit_log")).drop("params"), on_batch, target)
     return sessions.read().where("report_id IS NULL").drop("report_id", "mon")
@@ -135,15 +144,17 @@ def _sessions_near(sessions: RunningTotals, spans: DataFrame, gap: int) -> DataF
     return materialize(sessions.combine(candidates.join(reach, is_near, "semi")))
 
 
-def _sessions_of(reopened: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
-    """The table rows of the sessions that reopened ones and new visits form together."""
-    earlier = reopened.where("report_id IS NOT NULL").select(spans.columns)
-    first, last = month_of_time("session_start"), month_of_time("session_end")
+def _sessions_of(pieces: DataFrame, gap: int) -> DataFrame:
+    """The rows of the sessions that ``pieces`` form together."""
     return (
-        assign_sessions(earlier.union(spans), gap)
+        assign_sessions(materialize(pieces.where("report_id IS NOT NULL")), gap)
         .groupBy(*_SESSION, "report_id")
         .agg(F.sum("visits").alias("visits"))
         .groupingSets([_SESSION, [*_SESSION, "report_id"]], *_SESSION, "report_id")
         .agg(F.sum("visits").alias("visits"), F.count("*").alias("reports"))
-        .withColumn("mon", F.when(first == last, first).otherwise(_ACROSS_MONTHS))
     )
+
+
+def _with_month(sessions: DataFrame) -> DataFrame:
+    first, last = month_of_time("session_start"), month_of_time("session_end")
+    return sessions.withColumn("mon", F.when(first == last, first).otherwise(_ACROSS_MONTHS))

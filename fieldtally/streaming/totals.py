@@ -26,14 +26,17 @@ class RunningTotals:
     exists: str = "true"
     max_parts: int = 16
 
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add one batch, with one row for each new key. Sending it again changes nothing."""
+    def add(self, changes: DataFrame, batch_id: int, copied: DataFrame | None = None) -> None:
+        """Add one batch, with one row for each new key. Sending it again changes nothing.
+
+        ``copied`` are further rows of the batch, from files in which they lie together by period.
+        """
         with self.table.change() as draft:
             if not draft.claim_batch(batch_id):
                 # Stateful operators upstream save their state only if the batch is computed.
                 changes.write.format("noop").mode("append").save()
                 return
-            draft.add(changes)
+            draft.add(changes, copied)
             if crowded := _periods_in_parts(draft, self.max_parts):
                 draft.add(self.combine(draft.take(crowded)))
 

@@ -10,7 +10,9 @@ from fieldtally.operators.kpi_rows import kpi_grid
 from fieldtally.operators.rollup import derived_rows
 from fieldtally.periods import month_range
 from fieldtally.plans.kpi.measures import compute_slices
+from fieldtally.sources.period_table import Version
 from fieldtally.sources.tables import scan_table
+from tests.support import log, write_source
 
 
 @pytest.fixture
@@ -22,6 +24,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def regrouped(monkeypatch) -> list:
+    """The rows that are shuffled once more on their way into a table."""
+    found, add = [], Version.add
+
+    def note_and_add(draft, rows=None, copied=None):
+        found.extend([] if rows is None else rows.collect())
+        return add(draft, rows, copied)
+
+    monkeypatch.setattr(Version, "add", note_and_add)
+    return found
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -55,6 +70,13 @@ def test_all_levels_of_all_channels_come_from_one_roll_up(spark, odd_source, pla
     assert steps.index("Exchange") < steps.index("Expand")
 
 
+def test_only_sessions_near_midnight_are_shuffled_again(spark, tmp_path, regrouped):
+    visits = log("a##day##2016-01-05 12:00:00", "a##night##2016-01-05 23:50:00")
+    source = write_source(tmp_path, visit_log=visits)
+    assert queries.stream_viewer_sessions(spark, source).count() == 2
+    assert {row.viewer for row in regrouped} == {"night"}
+
+
 def test_a_leaderboard_is_cut_before_its_shuffle(spark, odd_source, plan_of):
     assert "row_number(), 10, Partial" in plan_of(queries.agent_leaderboard(spark, odd_source))
 

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut up, stopped and replayed."""
 
 import os
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -18,7 +19,7 @@ from fieldtally.streaming.ledger import daily_premium_table
 from fieldtally.streaming.portal import session_table
 from fieldtally.streaming.totals import RunningTotals
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, entry, kpi_row, rows_of, write_rows, write_source
+from tests.support import assert_matches_sql, entry, kpi_row, log, rows_of, write_rows, write_source
 
 pytestmark = pytest.mark.side_by_side
 
@@ -85,6 +86,37 @@ def test_a_late_line_joins_two_sessions_across_a_month_end(spark, tmp_path):
     assert sessions_after("later.log", "a##u##2016-02-01 00:45:00") == [("23:30", "01:00", 5, 3)]
 
 
+def test_a_late_line_inside_a_session_of_several_days_counts_for_it(spark, tmp_path):
+    feed, target = Feed(str(tmp_path / "inbox"), "text"), str(tmp_path / "target")
+    times = [datetime(2016, 1, 30, 12) + timedelta(minutes=30 * number) for number in range(200)]
+    write_lines(tmp_path / "inbox" / "first.log", *(f"a##u##{moment}" for moment in times))
+    queries.stream_viewer_sessions(spark, {}, target, feed)
+
+    write_lines(tmp_path / "inbox" / "late.log", "b##u##2016-02-01 12:10:00")
+    result = queries.stream_viewer_sessions(spark, {}, target, feed)
+    assert rows_of(result) == {("u", times[0], times[-1], 201, 2): 1}
+
+
+def test_sessions_around_midnight_do_not_depend_on_the_batches(spark, tmp_path):
+    # Made up for the test: visits just within and beyond a gap, some repeated or without a name.
+    draw = random.Random(0)
+    seconds = [1800 * gaps + off for gaps in range(-3, 4) for off in (-1, 0, 1)]
+    lines = [
+        f"{draw.choice(['a', 'b', 'c', ''])}##{viewer}##{midnight + timedelta(seconds=second)}"
+        for viewer in ["", *range(200)]
+        for midnight in (datetime(2016, 1, 31), datetime(2016, 2, 1))
+        for second in draw.choices(seconds, k=5)
+    ]
+    rows = log(*lines, *lines[::7], "", "a##u")
+    for part in range(2):
+        write_rows(tmp_path / "inbox" / f"{part}.parquet", "visit_log", rows[part::2])
+    write_rows(tmp_path / "inbox" / "empty.parquet", "visit_log", [])
+
+    feed = Feed(str(tmp_path / "inbox"), max_files=1)
+    result = queries.stream_viewer_sessions(spark, {}, feed=feed)
+    assert_matches_sql(result, "stream_viewer_sessions", write_source(tmp_path, visit_log=rows))
+
+
 def test_compaction_bounds_the_parts_of_a_period_and_keeps_the_figures(spark, tmp_path):
     table = PeriodTable(spark, str(tmp_path), schema_of(mon=INT, n=LONG, top=LONG), "mon")
     totals = RunningTotals(table, {"n": "sum", "top": "max"}, max_parts=3)
