@@ -12,7 +12,8 @@ from fieldtally.periods import month_range
 from fieldtally.plans.kpi.measures import compute_slices
 from fieldtally.sources.period_table import Version
 from fieldtally.sources.tables import scan_table
-from tests.support import log, write_source
+from fieldtally.streaming import ledger
+from tests.support import assert_rows, entry, log, write_source
 
 
 @pytest.fixture
@@ -77,6 +78,30 @@ def test_only_sessions_near_midnight_are_shuffled_again(spark, tmp_path, regroup
     assert {row.viewer for row in regrouped} == {"night"}
 
 
+def test_only_resent_entries_are_shuffled_by_id(spark, tmp_path, monkeypatch, plan_of):
+    first_arrivals, copies_of, shuffled, plans = ledger._first_arrivals, ledger._copies_of, [], []
+
+    def note_rows(updates):
+        shuffled.extend(row.entry_id for row in updates.collect())
+        return first_arrivals(updates)
+
+    def note_plan(resent, arrived):
+        copies = copies_of(resent, arrived)
+        plans.append(plan_of(copies))
+        return copies
+
+    monkeypatch.setattr(ledger, "_first_arrivals", note_rows)
+    monkeypatch.setattr(ledger, "_copies_of", note_plan)
+    entries = [entry(bzbf=1) for _ in range(50)]
+    source = write_source(tmp_path, premium_entries=[*entries, entries[0]])
+    assert_rows(queries.stream_daily_team_premium(spark, source), "entries bzbf", [(50, 50)])
+
+    (plan,) = plans
+    assert shuffled == [entries[0]["entry_id"]]
+    assert plan.index("might_contain") < plan.index(") Exchange") and "Broadcast" not in plan
+    assert not [key for key in spark.conf.getAll if "bloomFilter" in key]
+
+
 def test_a_leaderboard_is_cut_before_its_shuffle(spark, odd_source, plan_of):
     assert "row_number(), 10, Partial" in plan_of(queries.agent_leaderboard(spark, odd_source))
 

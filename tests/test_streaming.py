@@ -19,7 +19,16 @@ from fieldtally.streaming.ledger import daily_premium_table
 from fieldtally.streaming.portal import session_table
 from fieldtally.streaming.totals import RunningTotals
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, entry, kpi_row, log, rows_of, write_rows, write_source
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    entry,
+    kpi_row,
+    log,
+    rows_of,
+    write_rows,
+    write_source,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -65,6 +74,40 @@ def test_a_restarted_stream_neither_loses_nor_recounts(spark, odd_source, tmp_pa
     assert_matches_sql(result, name, odd_source)
 
 
+@pytest.mark.parametrize("others", [1, 100])
+def test_resent_entries_count_once_whether_they_are_few_or_many(spark, tmp_path, others):
+    feed, target = Feed(str(tmp_path / "inbox")), str(tmp_path / "target")
+    large, blank = entry(20160105, 99_999_999_999_999), entry(20160106, None, teamnum=None)
+    alone, new = entry(20160107, -3), entry(20160105, 5)
+    for number, rows in enumerate([[large] * 3 + [blank] * 2 + [alone], [large, alone, new, new]]):
+        rows += [entry(20160108, 1) for _ in range(others)]
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "premium_entries", rows)
+        result = queries.stream_daily_team_premium(spark, {}, target, feed)
+
+    expected = [
+        (20160105, "T1", 2, 100_000_000_000_004),
+        (20160106, None, 1, 0),
+        (20160107, "T1", 1, -3),
+        (20160108, "T1", 2 * others, 2 * others),
+    ]
+    assert_rows(result, "sale_day teamnum entries bzbf", expected)
+    assert daily_premium_table(spark, target).table.read().count() == 4 + 2
+
+
+@pytest.mark.parametrize("entry_id", [-1, None])
+def test_different_rows_under_one_id_count_as_one_entry(spark, tmp_path, entry_id):
+    # Made up for the test: a sound ledger has an id in every row, and repeats it only in copies.
+    early, late = datetime(2016, 1, 6), datetime(2016, 1, 9)
+    rows = [
+        entry(20160105, 7, entry_id=entry_id, posted_at=late),
+        entry(20160106, 2, entry_id=entry_id, posted_at=early),
+        *(entry(20160105, 1, posted_at=early) for _ in range(50)),
+    ]
+    result = queries.stream_daily_team_premium(spark, write_source(tmp_path, premium_entries=rows))
+    expected = [(20160105, 50, 50, early), (20160106, 1, 7, late)]
+    assert_rows(result, "sale_day entries bzbf last_posted", expected)
+
+
 def test_a_late_line_joins_two_sessions_across_a_month_end(spark, tmp_path):
     feed, target = Feed(str(tmp_path / "inbox"), "text"), str(tmp_path / "target")
 
