Sum merged teams and departments in one shuffle

Symptom: kpi_cube_build shuffled 309 MB for sources of 0.09 GB.
Evidence: The derived rows took 185 MB of it: 41 MB to merge teams, 16 MB to sum departments, 51 MB to roll those up and 78 MB to regroup all of them by period for writing.
Fix: Base rows are range-partitioned once by period, department and KPI, over a number of tasks that follows their files. Merged teams and departments are summed there and written as they lie. Only the far fewer area sums go through the roll-up and are regrouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 659 s, shuffle 3.05 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.96 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 419 -> 453 MB; at 6 GB of input CPU 3300 -> 2609 s, shuffle 18.85 -> 10.98 GB, spill 1.19 -> 0.00 GB, read 5.86 -> 5.76 GB, longest task 54 -> 24 s, peak JVM execution memory of a task 1040 -> 1141 MB; with hot keys, at 1 GB of input CPU 750 -> 714 s, shuffle 3.52 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.02 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -194,7 +194,8 @@ class Version:
         """Write ``rows`` and ``copied`` into this version, and return their periods.
 
         Computed ``rows`` are scattered, so they are first regrouped by period, with a large period
-        spread over many tasks. Rows ``copied`` straight from files already make good files.
+        spread over many tasks. Rows ``copied`` straight from files, or grouped by period in some
+        other way, already make good files.
         """
         schema, column = self.table.schema, self.table.period_column
         parts = [] if copied is None else [conform(copied, schema)]

@@ -13,7 +13,7 @@ from fieldtally.plans.kpi.measures import compute_slices
 from fieldtally.sources.period_table import Version
 from fieldtally.sources.tables import scan_table
 from fieldtally.streaming import ledger
-from tests.support import assert_rows, entry, log, write_source
+from tests.support import assert_matches_sql, assert_rows, entry, kpi_row, log, write_source
 
 
 @pytest.fixture
@@ -71,6 +71,27 @@ def test_all_levels_of_all_channels_come_from_one_roll_up(spark, odd_source, pla
     assert steps.index("Exchange") < steps.index("Expand")
 
 
+def test_teams_and_departments_are_summed_in_one_shuffle(spark, odd_source, plan_of):
+    derived = derived_rows(scan_table(spark, odd_source, "kpi_store"), DEFAULT_RUN_TIME, 2)
+    # The second scan is the one for teams and departments.
+    lower = " ".join(operators(plan_of(derived))).rpartition("Scan")[2].split()
+    assert lower.count("Exchange") == 1 and lower.index("Exchange") < lower.index("Generate")
+
+
+def test_sums_of_odd_rows_are_written_without_another_shuffle(spark, tmp_path, regrouped):
+    rows = [
+        *[kpi_row(201601, 2)] * 2,
+        kpi_row(201601, 3, category="收展", processing_time=DEFAULT_RUN_TIME),
+        kpi_row(201601, 4, processing_time=DEFAULT_RUN_TIME),
+        kpi_row(201601, 5, teamname=""),
+        kpi_row(201601, 6, branch="", aracde="", partname=""),
+        kpi_row(201602, None, None, branch=None, aracde=None, partname=None, teamname=None),
+    ]
+    source = write_source(tmp_path, kpi_store=rows)
+    assert_matches_sql(queries.kpi_derived_rebuild(spark, source), "kpi_derived_rebuild", source)
+    assert not regrouped
+
+
 def test_only_sessions_near_midnight_are_shuffled_again(spark, tmp_path, regrouped):
     visits = log("a##day##2016-01-05 12:00:00", "a##night##2016-01-05 23:50:00")
     source = write_source(tmp_path, visit_log=visits)
